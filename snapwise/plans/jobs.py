@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapwise.plans import analyses
+from snapwise.plans import analyses, latest_measures, profiling, quality_checks, rejections, reports
 from snapwise.plans.pipeline import Pipeline
 from snapwise.session import warehouse_root
 from snapwise.sources.sinks import read_table, write_table
@@ -135,3 +135,227 @@ def state_cost_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
 def top_charging_providers_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest-charging providers of each state."""
     return analyses.top_charging_providers_by_state(Pipeline(spark, folder).mart_cost_vs_quality)
+
+
+# checks ---------------------------------------------------------------------
+
+
+def _suite_tables(p: Pipeline, dim: DataFrame, fact: DataFrame, mart: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "stg_provider": p.stg_provider,
+        "stg_complications_deaths": p.stg_complications_deaths,
+        "stg_unplanned_visits": p.stg_unplanned_visits,
+        "stg_infections": p.stg_infections,
+        "stg_spending_per_patient": p.stg_spending_per_patient,
+        "stg_hcahps": p.stg_hcahps,
+        "stg_footnotes": p.stg_footnotes,
+        "int_quality_measures": p.int_quality_measures,
+        "int_provider_costs": p.int_provider_costs,
+        "dim_provider": dim,
+        "fct_quality": fact,
+        "mart_cost_vs_quality": mart,
+    }
+
+
+def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the 33 declared checks over freshly computed results."""
+    p = Pipeline(spark, folder)
+    return quality_checks.run_suite(_suite_tables(p, p.dim_provider, p.fct_quality, p.mart_cost_vs_quality))
+
+
+def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Full rebuild: write the three marts, then check everything built.
+
+    Staging and intermediate results stay views; the marts are written
+    (replacing earlier versions) and read back, so the checks and any later
+    analysis see exactly the stored tables. A rerun rebuilds from scratch.
+    """
+    p = Pipeline(spark, folder)
+    dim = _written(spark, folder, "dim_provider", p.dim_provider)
+    fact = _written(spark, folder, "fct_quality", p.fct_quality, ["vintage"])
+    mart = _written(spark, folder, "mart_cost_vs_quality", p.mart_cost_vs_quality)
+    return quality_checks.run_suite(_suite_tables(p, dim, fact, mart))
+
+
+def payment_ratio_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    """Provider-years whose Medicare payment exceeds billed charges."""
+    return quality_checks.payment_ratio_warnings(Pipeline(spark, folder).int_provider_costs)
+
+
+def orphan_quality_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality fact rows whose provider is not in the current dimension."""
+    p = Pipeline(spark, folder)
+    return quality_checks.orphan_quality_facts(p.fct_quality, p.dim_provider)
+
+
+def duplicate_provider_vintages(spark: SparkSession, folder: str) -> DataFrame:
+    """Provider-release pairs staged more than once."""
+    return quality_checks.duplicate_provider_vintages(Pipeline(spark, folder).stg_provider)
+
+
+def conflicting_footnote_definitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Footnote codes with several definitions in one release."""
+    return quality_checks.conflicting_footnote_definitions(Pipeline(spark, folder).stg_footnotes)
+
+
+def duplicate_measure_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality keys repeated by restated or duplicated rows."""
+    return quality_checks.duplicate_measure_keys(Pipeline(spark, folder).int_quality_measures)
+
+
+def star_rating_out_of_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster rows whose star rating lies outside one to five."""
+    return quality_checks.star_rating_out_of_range(Pipeline(spark, folder).stg_provider)
+
+
+def unexpected_vintages(spark: SparkSession, folder: str) -> DataFrame:
+    """Release labels other than the four expected releases."""
+    return quality_checks.unexpected_vintages(Pipeline(spark, folder).stg_provider)
+
+
+def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return every raw row staging drops, with its reason."""
+    raw = Pipeline(spark, folder).raw
+    return _written(spark, folder, "quarantine", rejections.rejected_rows(raw), ["table_name"])
+
+
+def ccn_normalization_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw provider ids whose strict and lenient normal forms differ."""
+    return rejections.ccn_normalization_conflicts(Pipeline(spark, folder).raw)
+
+
+# profiling ------------------------------------------------------------------
+
+
+def key_roster(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct leniently normalised provider ids per release."""
+    return profiling.key_roster(Pipeline(spark, folder).raw.hospital_info)
+
+
+def snapshot_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster size and new and dropped providers per release."""
+    return profiling.snapshot_churn(Pipeline(spark, folder).raw.hospital_info)
+
+
+def roster_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """Providers present in every, any and only some releases."""
+    return profiling.roster_stability(Pipeline(spark, folder).raw.hospital_info)
+
+
+def join_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the newest charges release matches the newest roster."""
+    raw = Pipeline(spark, folder).raw
+    return profiling.join_coverage(raw.hospital_info, raw.inpatient_charges)
+
+
+def provider_presence_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive releases in which each provider is listed."""
+    return profiling.provider_presence_spells(Pipeline(spark, folder).raw.hospital_info)
+
+
+# reports --------------------------------------------------------------------
+
+
+def suppression_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Suppressed and missing measure values per release and domain."""
+    return reports.suppression_rates(Pipeline(spark, folder).int_quality_measures)
+
+
+def drg_weighted_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Discharge-weighted charges per billing group and year."""
+    return reports.drg_weighted_charges(Pipeline(spark, folder).stg_inpatient_charges)
+
+
+def provider_charge_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-over-year change of each provider's weighted charge."""
+    return reports.provider_charge_trend(Pipeline(spark, folder).int_provider_costs)
+
+
+def measure_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact score distribution per measure and release."""
+    return reports.measure_benchmarks(Pipeline(spark, folder).int_quality_measures)
+
+
+def measure_percentile_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentile rank of each newest-release score within its measure."""
+    return reports.measure_percentile_ranks(Pipeline(spark, folder).int_quality_measures)
+
+
+def safety_net_payment_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Pooled payment-to-charge ratio per year, safety-net against others."""
+    p = Pipeline(spark, folder)
+    return reports.safety_net_payment_ratio(p.int_provider_costs, p.dim_provider)
+
+
+def charge_quartile_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves between charge quartiles from year to year."""
+    p = Pipeline(spark, folder)
+    return reports.charge_quartile_transitions(p.int_provider_costs, p.dim_provider)
+
+
+def compared_to_national_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Comparison-to-national categories per release and domain."""
+    return reports.compared_to_national_distribution(Pipeline(spark, folder).int_quality_measures)
+
+
+def estimate_interval_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores outside their confidence interval, or swapped bounds."""
+    return reports.estimate_interval_violations(Pipeline(spark, folder).int_quality_measures)
+
+
+def survey_coverage_by_vintage(spark: SparkSession, folder: str) -> DataFrame:
+    """Survey rows, providers, items and the busiest provider per release."""
+    return reports.survey_coverage_by_vintage(Pipeline(spark, folder).stg_hcahps)
+
+
+def late_arrival_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows loaded after the next release was published, per table and release."""
+    return reports.late_arrival_summary(Pipeline(spark, folder).raw)
+
+
+def measure_retirement_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Survey items tracked across releases, with retirement."""
+    return reports.measure_retirement_drift(Pipeline(spark, folder).stg_hcahps)
+
+
+def footnote_definition_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Footnote codes whose definitions changed between adjacent releases."""
+    return reports.footnote_definition_changes(Pipeline(spark, folder).stg_footnotes)
+
+
+def provider_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the versioned provider attribute history."""
+    history = reports.provider_attribute_history(Pipeline(spark, folder).stg_provider)
+    return _written(spark, folder, "provider_attribute_history", history)
+
+
+def quality_trend_by_provider(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of each provider's measure score from its previous scored release."""
+    return reports.quality_trend_by_provider(Pipeline(spark, folder).int_quality_measures)
+
+
+def approx_distinct_providers(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct providers per raw table and release."""
+    return reports.approx_distinct_providers(Pipeline(spark, folder).raw)
+
+
+def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate score percentiles per measure and release."""
+    return reports.approx_score_quantiles(Pipeline(spark, folder).int_quality_measures)
+
+
+def approx_charge_quartile_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate weighted-charge quartile boundaries of the mart."""
+    return reports.approx_charge_quartile_bounds(Pipeline(spark, folder).mart_cost_vs_quality)
+
+
+def charge_quality_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares fits of quality outcomes on log weighted charge."""
+    return reports.charge_quality_regression(Pipeline(spark, folder).mart_cost_vs_quality)
+
+
+def upsert_latest_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all staged measure rows into the current-value measure table."""
+    p = Pipeline(spark, folder)
+    target = f"{warehouse_root(spark, folder)}/latest_measures"
+    return latest_measures.upsert(spark, p.raw, target)
