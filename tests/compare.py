@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return round(v, 6) + 0.0
+    if isinstance(v, float) and math.isnan(v):
+        return ("nan",)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -20,8 +18,16 @@ def _norm(v):
     return v
 
 
+def _sortable(x):
+    if isinstance(x, float):
+        return round(x, 4) + 0.0
+    if isinstance(x, tuple):
+        return tuple(_sortable(v) for v in x)
+    return x
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), _sortable(x) if x is not None else 0) for x in row)
 
 
 def _close(a, b) -> bool:
@@ -29,6 +35,8 @@ def _close(a, b) -> bool:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     return a == b
 
 
