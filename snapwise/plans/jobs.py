@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapwise.plans import analyses, latest_measures, profiling, quality_checks, rejections, reports
+from snapwise.plans import analyses, ingest, latest_measures, profiling, quality_checks, rejections, reports
 from snapwise.plans.pipeline import Pipeline
 from snapwise.session import warehouse_root
 from snapwise.sources.sinks import read_table, write_table
@@ -359,3 +359,51 @@ def upsert_latest_measures(spark: SparkSession, folder: str) -> DataFrame:
     p = Pipeline(spark, folder)
     target = f"{warehouse_root(spark, folder)}/latest_measures"
     return latest_measures.upsert(spark, p.raw, target)
+
+
+# ingest of delivered files --------------------------------------------------
+
+
+def _raw_root(spark: SparkSession, folder: str) -> str:
+    return f"{warehouse_root(spark, folder)}/raw"
+
+
+def detect_file_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """UTF-8 or Latin-1, and byte-order mark, for every delivered file."""
+    return ingest.detect_file_encodings(Pipeline(spark, folder).raw.source_files)
+
+
+def normalize_file_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Header fields of every delivered CSV with their raw-table column names."""
+    return ingest.normalize_file_headers(Pipeline(spark, folder).raw.source_files)
+
+
+def load_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one stacked all-text raw table per snapshot file type."""
+    return ingest.load_snapshot_files(spark, Pipeline(spark, folder).raw.source_files, _raw_root(spark, folder))
+
+
+def load_charge_releases(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the stacked all-text inpatient charges raw table."""
+    return ingest.load_charge_releases(spark, Pipeline(spark, folder).raw.source_files, _raw_root(spark, folder))
+
+
+def load_new_vintage(spark: SparkSession, folder: str) -> DataFrame:
+    """Reload the newest delivered release into existing raw tables.
+
+    The raw tables are first built from all delivered files when this
+    folder has none yet; then only the newest release's partitions are
+    replaced.
+    """
+    source = Pipeline(spark, folder).raw.source_files
+    root = _raw_root(spark, folder)
+    try:
+        read_table(spark, root)
+    except Exception:
+        ingest.load_snapshot_files(spark, source, root)
+    return ingest.load_new_vintage(spark, source, root)
+
+
+def profile_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, columns, key column, distinct ids and worst missing share per file."""
+    return ingest.profile_snapshot_files(Pipeline(spark, folder).raw.source_files)
