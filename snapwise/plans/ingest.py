@@ -78,14 +78,17 @@ def normalize_file_headers(source_files: DataFrame) -> DataFrame:
     )
 
 
-def _parsed(files: DataFrame, tag: str) -> DataFrame:
+def _parsed(files: DataFrame, tag: str, file_id: str | None = None) -> DataFrame:
     """Records of the files, checkpointed once so each table write reuses them."""
     checkpoint_root(files.sparkSession)
-    recs = d.records(d.decoded(files).select("path", "table_name", F.col(tag).alias("_tag"), "text"))
+    extra = [file_id] if file_id else []
+    recs = d.records(d.decoded(files).select("path", "table_name", F.col(tag).alias("_tag"), *extra, "text"))
     return recs.checkpoint(eager=True)
 
 
-def _stack(recs: DataFrame, tag_name: str) -> tuple[dict[str, list[str]], DataFrame, int]:
+def _stack(
+    recs: DataFrame, tag_name: str, file_id: str | None = None
+) -> tuple[dict[str, list[str]], DataFrame, int]:
     """Header metadata per table and the data rows as name -> text maps."""
     width = d.header_width(recs)
     headers = d.header_table(recs, width).join(recs.select("path", "table_name", "_tag").distinct(), "path")
@@ -99,25 +102,38 @@ def _stack(recs: DataFrame, tag_name: str) -> tuple[dict[str, list[str]], DataFr
     data = data.select(
         "table_name",
         F.col("_tag").alias(tag_name),
+        *([F.col(file_id)] if file_id else []),
         F.map_from_arrays("column_names", F.slice(cells, 1, F.size("column_names"))).alias("_cells"),
     )
     return columns, data, width
 
 
-def _table_rows(data: DataFrame, table: str, names: list[str], tag_name: str) -> DataFrame:
+def _table_rows(data: DataFrame, table: str, names: list[str], partitions: list[str]) -> DataFrame:
     return data.where(F.col("table_name") == table).select(
         *[d.as_missing(F.try_element_at("_cells", F.lit(n))).alias(n) for n in names],
-        F.col(tag_name),
+        *[F.col(p) for p in partitions],
     )
 
 
-def _load(
-    spark: SparkSession, files: DataFrame, root: str, tag: str, tag_name: str, only_partitions: bool = False
+def load_files(
+    spark: SparkSession,
+    files: DataFrame,
+    root: str,
+    tag: str,
+    tag_name: str,
+    only_partitions: bool = False,
+    file_id: str | None = None,
 ) -> tuple[dict[str, list[str]], DataFrame]:
-    recs = _parsed(files, tag)
-    columns, data, _ = _stack(recs, tag_name)
+    """Parse ``files`` and write one raw table per file type under ``root``.
+
+    Tables are partitioned by ``tag_name`` (and ``file_id`` when given);
+    ``only_partitions`` replaces just the partitions written.
+    """
+    recs = _parsed(files, tag, file_id)
+    columns, data, _ = _stack(recs, tag_name, file_id)
+    partitions = [tag_name] + ([file_id] if file_id else [])
     for table, names in columns.items():
-        write_table(_table_rows(data, table, names, tag_name), f"{root}/{table}", [tag_name], only_partitions)
+        write_table(_table_rows(data, table, names, partitions), f"{root}/{table}", partitions, only_partitions)
     counts = recs.where(F.col("record_no") > 0).groupBy("table_name", F.col("_tag").alias(tag_name)).agg(
         F.count(F.lit(1)).alias("n_rows")
     )
@@ -131,7 +147,7 @@ def load_snapshot_files(spark: SparkSession, source_files: DataFrame, root: str)
     replacing earlier contents; file types without files are skipped.
     Returns one row per table written: rows and distinct columns.
     """
-    columns, counts = _load(spark, snapshot_files(source_files), root, "vintage", "VINTAGE")
+    columns, counts = load_files(spark, snapshot_files(source_files), root, "vintage", "VINTAGE")
     widths = spark.createDataFrame(
         [(t, len(c) + 1) for t, c in columns.items()], "table_name string, n_cols long"
     )
@@ -151,7 +167,7 @@ def load_charge_releases(spark: SparkSession, source_files: DataFrame, root: str
     missing = [r["path"] for r in files.where(F.col("release_year") == "").select("path").collect()]
     if missing:
         raise ValueError(f"charges file names without a release year: {missing}")
-    _, counts = _load(spark, files, root, "release_year", "RELEASE_YEAR")
+    _, counts = load_files(spark, files, root, "release_year", "RELEASE_YEAR")
     per_file = files.groupBy("release_year").agg(F.count(F.lit(1)).alias("n_files"))
     rows = counts.select(F.col("RELEASE_YEAR").alias("release_year"), "n_rows")
     return per_file.join(rows, "release_year", "left").select(
@@ -176,7 +192,7 @@ def load_new_vintage(
     """
     vintage = vintage or newest_vintage(source_files)
     files = snapshot_files(source_files).where(F.col("vintage") == F.lit(vintage))
-    columns, _ = _load(spark, files, root, "vintage", "VINTAGE", only_partitions=True)
+    columns, _ = load_files(spark, files, root, "vintage", "VINTAGE", only_partitions=True)
     parts = []
     for table in columns:
         stored = read_table(spark, f"{root}/{table}", merge_schema=True).where(F.col("VINTAGE") == vintage)

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapwise.plans import analyses, ingest, latest_measures, profiling, quality_checks, rejections, reports
 from snapwise.plans.pipeline import Pipeline
-from snapwise.session import warehouse_root
+from snapwise.session import scratch_dir, warehouse_root
+from snapwise.sources.raw import RAW_ALL_TABLES, RawTables
+from snapwise.streaming import files as files_stream
+from snapwise.streaming import measures as measures_stream
 from snapwise.sources.sinks import read_table, write_table
 
 
@@ -407,3 +410,41 @@ def load_new_vintage(spark: SparkSession, folder: str) -> DataFrame:
 def profile_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, columns, key column, distinct ids and worst missing share per file."""
     return ingest.profile_snapshot_files(Pipeline(spark, folder).raw.source_files)
+
+
+# streaming ------------------------------------------------------------------
+
+
+def _stream_run(spark: SparkSession, name: str) -> tuple[str, str]:
+    run = scratch_dir(spark, name)
+    return f"{run}/table", f"{run}/checkpoint"
+
+
+def _raw_paths(spark: SparkSession, folder: str) -> dict[str, str]:
+    raw = RawTables(spark, folder)
+    return {t: raw.path(t) for t in RAW_ALL_TABLES}
+
+
+def stream_latest_measure_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the raw measure tables and keep the current value per key."""
+    target, checkpoint = _stream_run(spark, "latest-measures")
+    return measures_stream.stream_latest_measure_values(spark, _raw_paths(spark, folder), target, checkpoint)
+
+
+def stream_suppression_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the raw measure tables and keep suppression counts."""
+    target, checkpoint = _stream_run(spark, "suppression")
+    return measures_stream.stream_suppression_counts(spark, _raw_paths(spark, folder), target, checkpoint)
+
+
+def stream_daily_load_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream all raw tables and count loads per table and UTC day."""
+    target, checkpoint = _stream_run(spark, "load-volume")
+    return measures_stream.stream_daily_load_volume(spark, _raw_paths(spark, folder), target, checkpoint)
+
+
+def stream_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the delivered files into raw tables; rows and columns per table."""
+    root, checkpoint = _stream_run(spark, "snapshot-files")
+    source = RawTables(spark, folder).path("source_files")
+    return files_stream.stream_snapshot_files(spark, source, root, checkpoint)
