@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapwise.plans import analyses, ingest, latest_measures, profiling, quality_checks, rejections, reports
+from snapwise.plans import analyses, ingest, latest_measures, models, profiling, quality_checks, rejections, reports
 from snapwise.plans.pipeline import Pipeline
 from snapwise.session import scratch_dir, warehouse_root
 from snapwise.sources.raw import RAW_ALL_TABLES, RawTables
@@ -448,3 +448,29 @@ def stream_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     root, checkpoint = _stream_run(spark, "snapshot-files")
     source = RawTables(spark, folder).path("source_files")
     return files_stream.stream_snapshot_files(spark, source, root, checkpoint)
+
+
+# models ---------------------------------------------------------------------
+
+
+def provider_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Provider ids that appear to be one facility (shared phone or address)."""
+    return models.provider_identity_clusters(Pipeline(spark, folder).stg_provider)
+
+
+def star_rating_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Five k-means star groups over providers' summary quality scores."""
+    p = Pipeline(spark, folder)
+    return models.star_rating_clusters(p.int_quality_measures, p.stg_hcahps)
+
+
+def impute_missing_star_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted star ratings for current providers without one."""
+    p = Pipeline(spark, folder)
+    return models.impute_missing_star_ratings(p.stg_provider, p.int_quality_measures, p.stg_hcahps)[0]
+
+
+def provider_measure_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Wide scorecard: current providers by newest-release measures."""
+    p = Pipeline(spark, folder)
+    return models.provider_measure_scorecard(p.dim_provider, p.int_quality_measures, p.stg_hcahps)
