@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapwise.operators.lookup import bounded_broadcast
 from snapwise.session import checkpoint_root
 
 # Target number of rows ranked by one task.
@@ -107,7 +108,7 @@ def ntile_buckets(
             F.lit(0),
         ),
     ).withColumn("_total", F.sum("_n").over(Window.partitionBy(*parts)))
-    joined = local.join(F.broadcast(sizes.drop("_n")), parts + ["_range"])
+    joined = local.join(bounded_broadcast(sizes.drop("_n")), parts + ["_range"])
     return joined.withColumn(
         out, bucket_of(F.col("_offset") + F.col("_local"), F.col("_total"), k)
     ).drop("_range", "_local", "_offset", "_total")

@@ -1,8 +1,8 @@
 """Key rosters across ordered releases: churn, stability, coverage, runs.
 
 A roster is a distinct ``(release, key)`` table. Releases are numbered in
-text order by a window over the distinct releases (a handful of rows), and
-every per-key computation is a window or aggregate over one key's rows,
+text order from their collected labels (see :mod:`snapwise.operators.releases`),
+and every per-key computation is a window or aggregate over one key's rows,
 which are at most one per release.
 """
 
@@ -11,16 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def release_index(roster: DataFrame, release: str) -> DataFrame:
-    """Distinct releases numbered 0.. in text order, with the next label."""
-    releases = roster.select(release).distinct()
-    w = Window.orderBy(release)
-    return releases.select(
-        release,
-        (F.row_number().over(w) - 1).alias("_idx"),
-        F.lead(release).over(w).alias("_next"),
-    )
+from snapwise.operators.releases import with_position
 
 
 def snapshot_churn(roster: DataFrame, release: str, key: str) -> DataFrame:
@@ -30,23 +21,23 @@ def snapshot_churn(roster: DataFrame, release: str, key: str) -> DataFrame:
     when it was present at i - 1 but is absent at i. The earliest release has
     NULL new and dropped counts.
     """
-    idx = release_index(roster, release)
-    numbered = roster.join(F.broadcast(idx.select(release, "_idx")), release)
+    numbered, _ = with_position(roster, release)
     w = Window.partitionBy(key).orderBy("_idx")
     marked = numbered.select(
         key,
+        release,
         "_idx",
         (F.coalesce(F.lag("_idx").over(w), F.lit(-2)) != F.col("_idx") - 1).alias("_new"),
         (F.coalesce(F.lead("_idx").over(w), F.lit(-2)) != F.col("_idx") + 1).alias("_gone_next"),
     )
-    present = marked.groupBy("_idx").agg(
+    present = marked.groupBy("_idx", release).agg(
         F.count(F.lit(1)).alias("n_providers"), F.count_if("_new").alias("_n_new")
     )
     # A key present at i with no row at i + 1 is dropped at release i + 1.
     gone = marked.where("_gone_next").groupBy((F.col("_idx") + 1).alias("_idx")).agg(
         F.count(F.lit(1)).alias("_n_dropped")
     )
-    out = idx.join(present, "_idx", "left").join(gone, "_idx", "left")
+    out = present.join(gone, "_idx", "left")
     first = F.col("_idx") == 0
     return out.select(
         F.col(release),
@@ -73,9 +64,7 @@ def roster_stability(roster: DataFrame, release: str, key: str) -> DataFrame:
 
 def presence_spells(roster: DataFrame, release: str, key: str) -> DataFrame:
     """Maximal runs of consecutive releases in which each key is present."""
-    idx = release_index(roster, release)
-    last = idx.agg(F.max("_idx").alias("m")).scalar()
-    numbered = roster.join(F.broadcast(idx.select(release, "_idx")), release)
+    numbered, last = with_position(roster, release)
     w = Window.partitionBy(key).orderBy("_idx")
     islands = numbered.withColumn("_island", F.col("_idx") - F.row_number().over(w))
     runs = islands.groupBy(key, "_island").agg(

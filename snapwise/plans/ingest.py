@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapwise.functions import ccn_lenient, round_half_away
+from snapwise.operators.lookup import bounded_broadcast
 from snapwise.session import checkpoint_root
 from snapwise.sources import delivered as d
 from snapwise.sources.sinks import read_table, write_table
@@ -97,6 +98,7 @@ def _stack(
     for row in meta:
         names = columns.setdefault(row["table_name"], [])
         names.extend(n for n in row["column_names"] if n not in names)
+    # One row per file, already collected above, so its size is known.
     data = recs.where(F.col("record_no") > 0).join(F.broadcast(headers.select("path", "column_names")), "path")
     cells = d.parse_fields(F.col("record"), width)
     data = data.select(
@@ -228,7 +230,7 @@ def profile_snapshot_files(source_files: DataFrame) -> DataFrame:
         F.when(key.isNotNull(), F.array_position("_raw", key)).alias("_key_pos"),
     )
     cells = F.transform(d.parse_fields(F.col("record"), width), d.as_missing)
-    data = recs.where(F.col("record_no") > 0).join(F.broadcast(head.select("path", "_key_pos")), "path").select(
+    data = recs.where(F.col("record_no") > 0).join(bounded_broadcast(head.select("path", "_key_pos")), "path").select(
         "path", cells.alias("_cells"), "_key_pos"
     )
     key_value = F.when(F.col("_key_pos").isNotNull(), F.try_element_at("_cells", F.col("_key_pos").cast("int")))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapwise.functions import is_safety_net, quality_tier, round_half_away
 from snapwise.operators.lookup import versioned_lookup
 from snapwise.operators.ntile import ntile_buckets
-from snapwise.operators.snapshot import latest_snapshot
+from snapwise.operators.snapshot import first_seen, latest_snapshot
 
 DIM_COLUMNS = [
     "provider_ccn",
@@ -78,14 +78,13 @@ MART_COLUMNS = [
 def dim_provider(stg_provider: DataFrame) -> DataFrame:
     """Providers of the newest roster release with derived attributes.
 
-    ``first_seen_date`` is the provider's earliest release over all history,
-    computed with a window over the provider's own rows (a handful per
-    provider), so the roster is shuffled once.
+    ``first_seen_date`` is the provider's earliest release over all history:
+    a grouped ``min`` (partially aggregated, so a provider with very many
+    rows costs one row per task) joined to the newest rows.
     """
-    seen = stg_provider.withColumn(
-        "first_seen_date", F.min("vintage_date").over(Window.partitionBy("provider_ccn"))
+    latest = latest_snapshot(stg_provider, "vintage").join(
+        first_seen(stg_provider, "provider_ccn", "vintage_date"), "provider_ccn", "left"
     )
-    latest = latest_snapshot(seen, "vintage")
     return latest.select(
         "provider_ccn",
         "provider_name",

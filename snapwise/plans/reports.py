@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from snapwise.functions import ccn, safe_ratio
 from snapwise.operators.ntile import ntile_buckets
-from snapwise.operators.runs import release_table, validity_intervals
+from snapwise.operators.releases import next_label_of, release_labels, with_position
+from snapwise.operators.runs import validity_intervals
 from snapwise.operators.snapshot import latest_snapshot
 from snapwise.plans.intermediate import weighted_sum
 from snapwise.plans.marts import QUARTILE_TIEBREAK
@@ -142,8 +143,7 @@ def charge_quartile_transitions(costs: DataFrame, dim: DataFrame) -> DataFrame:
         pairs, 4, "weighted_avg_charge", QUARTILE_TIEBREAK, "quartile", partition_by=["release_year"]
     )
     counted = ranked.groupBy("release_year", "provider_ccn", "quartile").agg(F.count(F.lit(1)).alias("_n"))
-    years = release_table(counted, "release_year")
-    numbered = counted.join(F.broadcast(years), "release_year")
+    numbered, _ = with_position(counted, "release_year")
     a = numbered.select(
         F.col("_idx").alias("_i"),
         F.col("release_year").alias("from_year"),
@@ -225,19 +225,20 @@ def late_arrival_summary(raw: RawTables) -> DataFrame:
     parts = []
     for table in RAW_SNAPSHOT_TABLES:
         df = raw.read(table).select("vintage", "loaded_at")
-        releases = df.select("vintage").distinct()
-        bounds = releases.select(
-            "vintage",
-            F.lead("vintage").over(Window.orderBy("vintage")).alias("_next"),
-        ).select(
-            "vintage",
-            (F.unix_date(F.try_to_date("_next", "yyyy-MM-dd")).cast("long") * DAY_MICROS).alias("_late_from"),
-            (F.unix_date(F.try_to_date("vintage", "yyyy-MM-dd")).cast("long") * DAY_MICROS).alias("_start"),
-        )
+        labels = release_labels(df, "vintage")
+        if labels is not None:
+            bounded = df.withColumn("_next", next_label_of("vintage", labels))
+        else:
+            nexts = df.select("vintage").distinct().select(
+                "vintage", F.lead("vintage").over(Window.orderBy("vintage")).alias("_next")
+            )
+            bounded = df.join(nexts, "vintage")
+        bounded = bounded.withColumn(
+            "_late_from", F.unix_date(F.try_to_date("_next", "yyyy-MM-dd")).cast("long") * DAY_MICROS
+        ).withColumn("_start", F.unix_date(F.try_to_date("vintage", "yyyy-MM-dd")).cast("long") * DAY_MICROS)
         loaded = F.unix_micros("loaded_at")
         agg = (
-            df.join(F.broadcast(bounds), "vintage")
-            .groupBy("vintage")
+            bounded.groupBy("vintage")
             .agg(
                 F.count(F.lit(1)).alias("n_rows"),
                 F.count_if(F.col("_late_from").isNotNull() & (loaded >= F.col("_late_from"))).alias("n_late"),
@@ -278,8 +279,7 @@ def footnote_definition_changes(footnotes: DataFrame) -> DataFrame:
     sets = footnotes.groupBy("footnote_code", "vintage").agg(
         F.array_sort(F.collect_set("footnote_text")).alias("_texts")
     )
-    releases = release_table(footnotes, "vintage")
-    numbered = sets.join(F.broadcast(releases), "vintage")
+    numbered, _ = with_position(sets, "vintage")
     old = numbered.select(
         "footnote_code", F.col("_idx").alias("_i"), F.col("vintage").alias("from_vintage"), F.col("_texts").alias("old_texts")
     )
