@@ -26,11 +26,17 @@ def versioned_lookup(
     lookup: DataFrame,
     keys: Sequence[str],
     rows: int = BROADCAST_ROW_LIMIT,
+    lookup_rows: int | None = None,
 ) -> DataFrame:
     """Decode ``fact`` with the lookup row of the same code *and* version.
 
     An exact left equi-join: unmatched fact rows keep NULL lookup columns, and
     a code with two definitions in one version yields two rows. The lookup
-    is broadcast when its size check passes, so the fact side never shuffles.
+    is broadcast when its size check passes (``lookup_rows``, when the caller
+    has counted it already), so the fact side never shuffles.
     """
-    return fact.join(bounded_broadcast(lookup, rows), list(keys), "left")
+    if lookup_rows is None:
+        small = bounded_broadcast(lookup, rows)
+    else:
+        small = F.broadcast(lookup) if lookup_rows <= rows else lookup
+    return fact.join(small, list(keys), "left")

@@ -108,7 +108,9 @@ def ntile_buckets(
             F.lit(0),
         ),
     ).withColumn("_total", F.sum("_n").over(Window.partitionBy(*parts)))
-    joined = local.join(bounded_broadcast(sizes.drop("_n")), parts + ["_range"])
+    # Without partitions the size table has at most len(cuts) + 2 rows.
+    small = F.broadcast(sizes.drop("_n")) if not parts else bounded_broadcast(sizes.drop("_n"))
+    joined = local.join(small, parts + ["_range"])
     return joined.withColumn(
         out, bucket_of(F.col("_offset") + F.col("_local"), F.col("_total"), k)
     ).drop("_range", "_local", "_offset", "_total")

@@ -117,7 +117,9 @@ def safety_net_quality_gap(spark: SparkSession, folder: str) -> DataFrame:
 def patient_experience_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Survey star items ranked by their quartile 4 minus quartile 1 gap."""
     p = Pipeline(spark, folder)
-    return analyses.patient_experience_breakdown(p.mart_cost_vs_quality, p.stg_hcahps)
+    return analyses.patient_experience_breakdown(
+        p.mart_cost_vs_quality, p.stg_hcahps, p.newest.get("survey_vintage")
+    )
 
 
 def quartile_experience_summary(spark: SparkSession, folder: str) -> DataFrame:

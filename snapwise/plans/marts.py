@@ -75,14 +75,14 @@ MART_COLUMNS = [
 ]
 
 
-def dim_provider(stg_provider: DataFrame) -> DataFrame:
+def dim_provider(stg_provider: DataFrame, newest_vintage: str | None = None) -> DataFrame:
     """Providers of the newest roster release with derived attributes.
 
     ``first_seen_date`` is the provider's earliest release over all history:
     a grouped ``min`` (partially aggregated, so a provider with very many
     rows costs one row per task) joined to the newest rows.
     """
-    latest = latest_snapshot(stg_provider, "vintage").join(
+    latest = latest_snapshot(stg_provider, "vintage", newest_vintage).join(
         first_seen(stg_provider, "provider_ccn", "vintage_date"), "provider_ccn", "left"
     )
     return latest.select(
@@ -103,19 +103,21 @@ def dim_provider(stg_provider: DataFrame) -> DataFrame:
     )
 
 
-def fct_quality(int_quality: DataFrame, footnotes: DataFrame) -> DataFrame:
+def fct_quality(int_quality: DataFrame, footnotes: DataFrame, footnote_rows: int | None = None) -> DataFrame:
     """Every measure row decoded with its own release's footnote text."""
     lookup = footnotes.select("footnote_code", "vintage", "footnote_text")
-    return versioned_lookup(int_quality, lookup, ["footnote_code", "vintage"]).select(*FACT_COLUMNS)
+    return versioned_lookup(
+        int_quality, lookup, ["footnote_code", "vintage"], lookup_rows=footnote_rows
+    ).select(*FACT_COLUMNS)
 
 
-def quality_metrics(fact: DataFrame) -> DataFrame:
+def quality_metrics(fact: DataFrame, newest_vintage: str | None = None) -> DataFrame:
     """Per provider, readmission and mortality means and the spending ratio.
 
     One grouped pass over the newest release of the fact computes all three
     metrics with conditional aggregates.
     """
-    latest = latest_snapshot(fact, "vintage")
+    latest = latest_snapshot(fact, "vintage", newest_vintage)
     domain, mid, score = F.col("measure_domain"), F.col("measure_id"), F.col("score")
     return latest.groupBy("provider_ccn").agg(
         F.avg(F.when((domain == "Unplanned Visits") & mid.ilike("READM%"), score)).alias(
@@ -128,13 +130,13 @@ def quality_metrics(fact: DataFrame) -> DataFrame:
     )
 
 
-def survey_metrics(hcahps: DataFrame) -> DataFrame:
+def survey_metrics(hcahps: DataFrame, newest_vintage: str | None = None) -> DataFrame:
     """Per provider, the survey figures of the newest survey release, pivoted.
 
     The grouped ``max`` is partially aggregated inside each task, so a
     provider that resubmits many survey rows does not overload one reducer.
     """
-    latest = latest_snapshot(hcahps, "vintage")
+    latest = latest_snapshot(hcahps, "vintage", newest_vintage)
     mid = F.col("measure_id")
     return latest.groupBy("provider_ccn").agg(
         F.max(F.when(mid == "H_STAR_RATING", F.col("star_rating"))).alias("patient_experience_stars"),
@@ -162,6 +164,7 @@ def mart_cost_vs_quality(
     fact: DataFrame,
     hcahps: DataFrame,
     rows_per_range: int | None = None,
+    newest: dict | None = None,
 ) -> DataFrame:
     """One wide row per provider with newest-year costs and a current record.
 
@@ -169,11 +172,12 @@ def mart_cost_vs_quality(
     are on ``provider_ccn`` and quartiles are assigned after the joins by the
     distributed NTILE.
     """
-    latest_costs = latest_snapshot(costs, "release_year")
+    newest = newest or {}
+    latest_costs = latest_snapshot(costs, "release_year", newest.get("release_year"))
     joined = (
         latest_costs.join(dim, "provider_ccn", "inner")
-        .join(quality_metrics(fact), "provider_ccn", "left")
-        .join(survey_metrics(hcahps), "provider_ccn", "left")
+        .join(quality_metrics(fact, newest.get("fact_vintage")), "provider_ccn", "left")
+        .join(survey_metrics(hcahps, newest.get("survey_vintage")), "provider_ccn", "left")
         .withColumn(
             "weighting_gap",
             round_half_away(F.col("unweighted_avg_charge") - F.col("weighted_avg_charge"), 2),

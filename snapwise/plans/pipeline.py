@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapwise.plans import intermediate, marts, staging
 from snapwise.sources.raw import RawTables
@@ -75,14 +78,37 @@ class Pipeline:
     def int_provider_costs(self) -> DataFrame:
         return intermediate.int_provider_costs(self.stg_inpatient_charges)
 
+    @cached_property
+    def newest(self) -> dict:
+        """Newest release label of each input the marts filter on, and the
+        footnote lookup's row count, computed together in one job."""
+        parts = [
+            self.stg_inpatient_charges.agg(F.max("release_year").cast("string").alias("v")).select(
+                F.lit("release_year").alias("k"), "v"
+            ),
+            self.stg_provider.agg(F.max("vintage").alias("v")).select(F.lit("provider_vintage").alias("k"), "v"),
+            self.int_quality_measures.agg(F.max("vintage").alias("v")).select(F.lit("fact_vintage").alias("k"), "v"),
+            self.stg_hcahps.agg(F.max("vintage").alias("v")).select(F.lit("survey_vintage").alias("k"), "v"),
+            self.stg_footnotes.agg(F.count(F.lit(1)).cast("string").alias("v")).select(
+                F.lit("footnote_rows").alias("k"), "v"
+            ),
+        ]
+        found = {r["k"]: r["v"] for r in reduce(DataFrame.unionByName, parts).collect()}
+        if found.get("release_year") is not None:
+            found["release_year"] = int(found["release_year"])
+        found["footnote_rows"] = int(found["footnote_rows"])
+        return found
+
     # marts
     @cached_property
     def dim_provider(self) -> DataFrame:
-        return marts.dim_provider(self.stg_provider)
+        return marts.dim_provider(self.stg_provider, self.newest.get("provider_vintage"))
 
     @cached_property
     def fct_quality(self) -> DataFrame:
-        return marts.fct_quality(self.int_quality_measures, self.stg_footnotes)
+        return marts.fct_quality(
+            self.int_quality_measures, self.stg_footnotes, footnote_rows=self.newest["footnote_rows"]
+        )
 
     @cached_property
     def mart_cost_vs_quality(self) -> DataFrame:
@@ -92,4 +118,5 @@ class Pipeline:
             self.fct_quality,
             self.stg_hcahps,
             rows_per_range=self.rows_per_range,
+            newest=self.newest,
         )

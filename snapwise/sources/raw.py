@@ -29,9 +29,55 @@ RAW_MEASURE_TABLES = [
 RAW_SNAPSHOT_TABLES = RAW_PROVIDER_TABLES + ["footnote_crosswalk"]
 RAW_ALL_TABLES = RAW_SNAPSHOT_TABLES + ["inpatient_charges"]
 
+_LOCATION = "facility_id, facility_name, address, city_town, state, zip_code, county_parish, telephone_number"
+_MEASURE_TAIL = "footnote, start_date, end_date, vintage"
+
+
+def _text(columns: str) -> str:
+    return ", ".join(f"{c.strip()} STRING" for c in columns.split(","))
+
+
+# Layout of each raw table: every released value is text; loads are stamped.
+RAW_SCHEMAS = {
+    "hospital_info": _text(
+        "facility_id, facility_name, address, city, city_town, state, zip_code, county_name, county_parish, "
+        "phone_number, telephone_number, hospital_type, hospital_ownership, emergency_services, "
+        "meets_criteria_for_birthing_friendly_designation, hospital_overall_rating, "
+        "hospital_overall_rating_footnote, vintage"
+    ),
+    "complications_deaths": _text(
+        f"{_LOCATION}, measure_id, measure_name, compared_to_national, denominator, score, lower_estimate, "
+        f"higher_estimate, {_MEASURE_TAIL}"
+    ),
+    "unplanned_visits": _text(
+        f"{_LOCATION}, measure_id, measure_name, compared_to_national, denominator, score, lower_estimate, "
+        f"higher_estimate, number_of_patients, number_of_patients_returned, {_MEASURE_TAIL}"
+    ),
+    "infections": _text(f"{_LOCATION}, measure_id, measure_name, compared_to_national, score, {_MEASURE_TAIL}"),
+    "spending_per_patient": _text(f"{_LOCATION}, measure_id, measure_name, score, {_MEASURE_TAIL}"),
+    "hcahps": _text(
+        f"{_LOCATION}, hcahps_measure_id, hcahps_question, hcahps_answer_description, "
+        "patient_survey_star_rating, patient_survey_star_rating_footnote, hcahps_answer_percent, "
+        "hcahps_answer_percent_footnote, hcahps_linear_mean_value, number_of_completed_surveys, "
+        "number_of_completed_surveys_footnote, survey_response_rate_percent, "
+        "survey_response_rate_percent_footnote, start_date, end_date, vintage"
+    ),
+    "footnote_crosswalk": _text("footnote, footnote_text, vintage"),
+    "inpatient_charges": _text(
+        "rndrng_prvdr_ccn, rndrng_prvdr_org_name, rndrng_prvdr_city, rndrng_prvdr_st, drg_cd, drg_desc, "
+        "tot_dschrgs, avg_submtd_cvrd_chrg, avg_tot_pymt_amt, avg_mdcr_pymt_amt, release_year"
+    ),
+}
+RAW_SCHEMAS = {name: f"{ddl}, loaded_at TIMESTAMP" for name, ddl in RAW_SCHEMAS.items()}
+RAW_SCHEMAS["source_files"] = "path STRING, modification_time TIMESTAMP, length BIGINT, content BINARY"
+
 
 class RawTables:
-    """Lazy readers for the raw tables stored as ``<folder>/<name>.parquet``."""
+    """Lazy readers for the raw tables stored as ``<folder>/<name>.parquet``.
+
+    Known tables are read with their declared layout, so no job is spent on
+    schema inference and a column a release lacks reads as NULL.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -41,7 +87,10 @@ class RawTables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        reader = self.spark.read
+        if name in RAW_SCHEMAS:
+            reader = reader.schema(RAW_SCHEMAS[name])
+        return reader.parquet(self.path(name))
 
     @cached_property
     def hospital_info(self) -> DataFrame:
