@@ -476,3 +476,13 @@ def provider_measure_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Wide scorecard: current providers by newest-release measures."""
     p = Pipeline(spark, folder)
     return models.provider_measure_scorecard(p.dim_provider, p.int_quality_measures, p.stg_hcahps)
+
+
+def footnote_usage_by_release(spark: SparkSession, folder: str) -> DataFrame:
+    """How many measure values cite each footnote code, per release."""
+    return reports.footnote_usage_by_release(Pipeline(spark, folder).fct_quality)
+
+
+def provider_peer_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Each provider's charge and quality against its state-and-quartile peers."""
+    return reports.provider_peer_comparison(Pipeline(spark, folder).mart_cost_vs_quality)

@@ -428,3 +428,50 @@ def charge_quality_regression(mart: DataFrame) -> DataFrame:
             )
         )
     return wide.select(F.explode(F.array(*fits)).alias("f")).select("f.*")
+
+
+def footnote_usage_by_release(fact: DataFrame) -> DataFrame:
+    """Per release and footnote code, how many measure values cite it.
+
+    Shows which missing-data reasons dominate each release: rows citing the
+    code (as written, so multi-code cells count as their own code), how many
+    of them are suppressed, how many providers they cover, and the code's
+    definition in that release (NULL when the crosswalk lacks it; a code
+    with two definitions appears once per definition).
+    """
+    cited = fact.where(F.col("footnote_code").isNotNull())
+    return cited.groupBy("vintage", "footnote_code", "footnote_text").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if("is_suppressed").alias("n_suppressed"),
+        F.count_distinct("provider_ccn").alias("n_providers"),
+    )
+
+
+PEER_METRICS = ["weighted_avg_charge", "overall_star_rating", "avg_readmission_rate", "avg_mortality_rate"]
+
+
+def provider_peer_comparison(mart: DataFrame) -> DataFrame:
+    """Each mart provider against peers in the same state and charge quartile.
+
+    Peer means are aggregated per (state, quartile) and joined back, so a
+    large state is reduced inside each task instead of being windowed in one.
+    Differences are the provider's value minus the peer mean (NULL when
+    either is missing); ``n_peers`` counts the group's rows.
+    """
+    keys = ["state", "charge_quartile"]
+    peers = mart.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_peers"),
+        *[F.avg(m).alias(f"peer_{m}") for m in PEER_METRICS],
+    )
+    # NULL states and quartiles are peers of each other, as in the grouping.
+    joined = mart.join(peers, [mart[k].eqNullSafe(peers[k]) for k in keys], "left").drop(
+        *[peers[k] for k in keys]
+    )
+    return joined.select(
+        "provider_ccn",
+        "state",
+        "charge_quartile",
+        "n_peers",
+        *[F.col(f"peer_{m}") for m in PEER_METRICS],
+        *[(F.col(m) - F.col(f"peer_{m}")).alias(f"diff_{m}") for m in PEER_METRICS],
+    )
