@@ -1,10 +1,12 @@
-"""Keyed merge into a versioned Parquet table.
-
-Each merge that changes something appends one complete new version under
-``version=<n>``; readers take the greatest version. A merge keeps, per key,
-the row with the greatest ordering tuple over the current version and the
-incoming rows, so replaying the same input yields no new version, and a
-merge that failed before its commit leaves the previous version current.
+"""Keyed merge into a partitioned Parquet table.
+
+A merge keeps, per key, the row with the greatest ordering tuple over the
+stored rows and the incoming rows. The table is partitioned by a column that
+is part of the key (the release), and only the partitions an update touches
+are read, merged and replaced (dynamic partition overwrite); all other
+partitions stay byte-for-byte as they were. The merged rows are checkpointed
+before the write, so the job never overwrites files it is still reading.
+Replaying the same input finds nothing to change and writes nothing.
 """
 
 from __future__ import annotations
@@ -16,20 +18,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapwise.operators.latest import latest_by_key
-from snapwise.sources.sinks import read_table
+from snapwise.operators.releases import release_labels
+from snapwise.session import checkpoint_root
+from snapwise.sources.sinks import read_table, write_table
 
 
-def current_version(spark: SparkSession, path: str) -> tuple[int, DataFrame | None]:
-    """The greatest committed version number and its rows (0, None if empty)."""
+def stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None when nothing has been written yet."""
     try:
-        table = read_table(spark, path)
+        return read_table(spark, path)
     except AnalysisException:
-        return 0, None
-    newest = table.agg(F.max(F.col("version").cast("long"))).first()[0]
-    if newest is None:
-        return 0, None
-    rows = table.where(F.col("version") == str(newest)).drop("version")
-    return int(newest), rows
+        return None
 
 
 def merge_latest(
@@ -38,22 +37,25 @@ def merge_latest(
     path: str,
     keys: Sequence[str],
     order: Sequence[Column],
+    partition_by: str,
 ) -> DataFrame:
-    """Merge ``updates`` into the table at ``path`` and return its current rows.
+    """Merge ``updates`` into the table at ``path``; return the table.
 
     New keys are inserted; an existing key's row is replaced only by a row
     that sorts later on ``order`` (for example a later load time).
+    ``partition_by`` must be determined by the key.
     """
+    checkpoint_root(spark)
     columns = updates.columns
-    version, current = current_version(spark, path)
-    combined = updates if current is None else current.select(*columns).unionByName(updates)
-    merged = latest_by_key(combined, keys, order, columns).select(*columns)
-    merged = merged.checkpoint(eager=True)
+    touched = release_labels(updates, partition_by)
+    current = stored_rows(spark, path)
     if current is not None:
-        changed = merged.exceptAll(current.select(*columns)).limit(1).count()
-        if changed == 0:
-            return current.select(*columns)
-    merged.withColumn("version", F.lit(str(version + 1))).write.mode("append").partitionBy(
-        "version"
-    ).parquet(path)
-    return current_version(spark, path)[1].select(*columns)
+        current = current.select(*columns)
+        if touched is not None:
+            current = current.where(F.col(partition_by).isin(touched))
+    combined = updates if current is None else current.unionByName(updates)
+    merged = latest_by_key(combined, keys, order, columns).select(*columns).checkpoint(eager=True)
+    if current is not None and merged.exceptAll(current).limit(1).count() == 0:
+        return read_table(spark, path).select(*columns)
+    write_table(merged, path, [partition_by], replace_partitions_only=True)
+    return read_table(spark, path).select(*columns)

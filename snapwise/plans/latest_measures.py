@@ -30,4 +30,4 @@ def staged_with_load_time(frames: dict[str, DataFrame]) -> DataFrame:
 def upsert(spark: SparkSession, raw: RawTables, target: str) -> DataFrame:
     """Merge every staged measure row into the keyed table at ``target``."""
     updates = staged_with_load_time({t: raw.read(t) for t in MEASURE_SOURCES})
-    return merge_latest(spark, updates.select(*LATEST_COLUMNS), target, KEY, restatement_order())
+    return merge_latest(spark, updates.select(*LATEST_COLUMNS), target, KEY, restatement_order(), "vintage")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,3 +108,22 @@ def test_newest_release_missing_a_domain_gives_null(spark, small_dir):
     from snapwise.plans.marts import quality_metrics
 
     assert quality_metrics(fact).where(F.col("medicare_spending_ratio").isNotNull()).count() == 0
+
+
+def test_keyed_merge_replaces_only_later_rows_and_touched_partitions(spark, tmp_path):
+    from snapwise.operators.merge import merge_latest
+
+    path = str(tmp_path / "current")
+    order = [F.col("t")]
+    first = spark.createDataFrame([("k1", "v1", 1, 10.0), ("k2", "v2", 1, 20.0)], "k string, v string, t int, x double")
+    merge_latest(spark, first, path, ["k"], order, "v")
+    untouched = sorted(os.listdir(os.path.join(path, "v=v2")))
+    # An older restatement of k1 is ignored, a newer one replaces it, k3 is new.
+    later = spark.createDataFrame([("k1", "v1", 0, 99.0), ("k1", "v1", 2, 11.0), ("k3", "v1", 1, 30.0)], first.schema)
+    out = {r.k: (r.t, r.x) for r in merge_latest(spark, later, path, ["k"], order, "v").collect()}
+    assert out == {"k1": (2, 11.0), "k2": (1, 20.0), "k3": (1, 30.0)}
+    assert sorted(os.listdir(os.path.join(path, "v=v2"))) == untouched
+    # Replaying the same input writes nothing.
+    stamp = sorted(os.listdir(os.path.join(path, "v=v1")))
+    merge_latest(spark, later, path, ["k"], order, "v")
+    assert sorted(os.listdir(os.path.join(path, "v=v1"))) == stamp
