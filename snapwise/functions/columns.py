@@ -52,9 +52,14 @@ def space_trim(c: Column | str) -> Column:
     return F.trim(_col(c))
 
 
+# Whitespace removed around numbers and lenient ids: space, tab, line feed,
+# vertical tab, form feed, carriage return.
+WHITESPACE = " \t\n\u000b\f\r"
+
+
 def whitespace_strip(c: Column | str) -> Column:
     """Remove all outer whitespace (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def to_number(c: Column | str) -> Column:
@@ -72,15 +77,27 @@ def to_whole(c: Column | str) -> Column:
     return F.round(to_number(c), 0).try_cast("long")
 
 
+ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+US_DAY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+
+
 def to_day(c: Column | str) -> Column:
-    """Measurement dates: ISO ``yyyy-MM-dd`` or US ``M/d/yyyy``, else NULL."""
+    """Measurement dates: ISO ``yyyy-MM-dd`` or US ``M/d/yyyy``, else NULL.
+
+    The text's shape picks the format before parsing, so well-formed values
+    never go through a failing parse (which is slow) and other text is NULL
+    without parsing at all.
+    """
     c = _col(c)
-    return F.coalesce(F.try_to_date(c, "yyyy-MM-dd"), F.try_to_date(c, "M/d/yyyy"))
+    return F.when(c.rlike(ISO_DAY), F.try_to_date(c, "yyyy-MM-dd")).when(
+        c.rlike(US_DAY), F.try_to_date(c, "M/d/yyyy")
+    )
 
 
 def to_vintage_date(c: Column | str) -> Column:
     """A release label read strictly as ``yyyy-MM-dd``; other labels are NULL."""
-    return F.try_to_date(_col(c), "yyyy-MM-dd")
+    c = _col(c)
+    return F.when(c.rlike(ISO_DAY), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def ccn(c: Column | str) -> Column:
