@@ -8,6 +8,8 @@ tagged with its release. Only file names and header rows reach the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,8 +136,14 @@ def load_files(
     recs = _parsed(files, tag, file_id)
     columns, data, _ = _stack(recs, tag_name, file_id)
     partitions = [tag_name] + ([file_id] if file_id else [])
-    for table, names in columns.items():
+
+    def write(item: tuple[str, list[str]]) -> None:
+        table, names = item
         write_table(_table_rows(data, table, names, partitions), f"{root}/{table}", partitions, only_partitions)
+
+    # The tables are independent; their write jobs run side by side.
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(columns)))) as pool:
+        list(pool.map(write, columns.items()))
     counts = recs.where(F.col("record_no") > 0).groupBy("table_name", F.col("_tag").alias(tag_name)).agg(
         F.count(F.lit(1)).alias("n_rows")
     )

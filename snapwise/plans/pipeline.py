@@ -78,10 +78,15 @@ class Pipeline:
     def int_provider_costs(self) -> DataFrame:
         return intermediate.int_provider_costs(self.stg_inpatient_charges)
 
+    @cached_property
+    def footnote_rows(self) -> int:
+        """Rows of the footnote lookup, counted once to decide its broadcast."""
+        return self.stg_footnotes.count()
+
     @cached_property
     def newest(self) -> dict:
-        """Newest release label of each input the marts filter on, and the
-        footnote lookup's row count, computed together in one job."""
+        """Newest release label of each input the marts filter on, computed
+        together in one job."""
         parts = [
             self.stg_inpatient_charges.agg(F.max("release_year").cast("string").alias("v")).select(
                 F.lit("release_year").alias("k"), "v"
@@ -89,14 +94,10 @@ class Pipeline:
             self.stg_provider.agg(F.max("vintage").alias("v")).select(F.lit("provider_vintage").alias("k"), "v"),
             self.int_quality_measures.agg(F.max("vintage").alias("v")).select(F.lit("fact_vintage").alias("k"), "v"),
             self.stg_hcahps.agg(F.max("vintage").alias("v")).select(F.lit("survey_vintage").alias("k"), "v"),
-            self.stg_footnotes.agg(F.count(F.lit(1)).cast("string").alias("v")).select(
-                F.lit("footnote_rows").alias("k"), "v"
-            ),
         ]
         found = {r["k"]: r["v"] for r in reduce(DataFrame.unionByName, parts).collect()}
         if found.get("release_year") is not None:
             found["release_year"] = int(found["release_year"])
-        found["footnote_rows"] = int(found["footnote_rows"])
         return found
 
     # marts
@@ -107,7 +108,7 @@ class Pipeline:
     @cached_property
     def fct_quality(self) -> DataFrame:
         return marts.fct_quality(
-            self.int_quality_measures, self.stg_footnotes, footnote_rows=self.newest["footnote_rows"]
+            self.int_quality_measures, self.stg_footnotes, footnote_rows=self.footnote_rows
         )
 
     @cached_property
