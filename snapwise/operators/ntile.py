@@ -1,10 +1,12 @@
 """Exact equal-count buckets (SQL ``NTILE``) computed without one global task.
 
-``ntile(k) over (order by x)`` puts every row in a single task. Here rows are
-split into value ranges at approximate quantiles, each range is ranked in its
-own task, and the per-range row counts (one row per range) turn local ranks
-into global ones. The result equals ``F.ntile`` exactly; the approximate
-quantiles only decide where the work is split.
+``ntile(k) over (order by x)`` puts every row in a single task. Here the rows
+are range-partitioned on the full sort key (value, then the tie-breaking
+columns, so ties and NULLs are split like any other key), sorted inside each
+range, and numbered locally with ``monotonically_increasing_id`` (partition
+number in the upper bits, position within the partition in the lower 33
+bits). A table with one row per range turns local positions into global
+ones. The result equals ``F.ntile``.
 """
 
 from __future__ import annotations
@@ -20,8 +22,9 @@ from snapwise.session import checkpoint_root
 
 # Target number of rows ranked by one task.
 ROWS_PER_RANGE = 2_000_000
-# Quantile grid the range boundaries are picked from (1/GRID steps).
-GRID = 1024
+# Most ranges one call creates.
+MAX_RANGES = 4096
+_LOW_BITS = 33
 
 
 def bucket_of(position: Column, total: Column, k: int) -> Column:
@@ -40,26 +43,6 @@ def bucket_of(position: Column, total: Column, k: int) -> Column:
     )
 
 
-def range_cuts(df: DataFrame, value: str, rows_per_range: int) -> list[float]:
-    """Boundaries that split ``value`` into ranges of about ``rows_per_range``.
-
-    A row count decides how many ranges are needed; only when there is more
-    than one does an aggregate job compute a fine grid of approximate
-    quantiles, of which the driver keeps every few points (at most ``GRID``
-    numbers, never rows).
-    """
-    n = df.count()
-    ranges = min(GRID, max(1, math.ceil(n / rows_per_range)))
-    if ranges == 1:
-        return []
-    fractions = [i / GRID for i in range(1, GRID)]
-    grid = df.agg(F.percentile_approx(value, fractions, 10_000).alias("grid")).first()["grid"]
-    if not grid:
-        return []
-    step = GRID / ranges
-    return sorted({grid[int(round(i * step)) - 1] for i in range(1, ranges)})
-
-
 def ntile_buckets(
     df: DataFrame,
     k: int,
@@ -68,37 +51,38 @@ def ntile_buckets(
     out: str,
     partition_by: Sequence[str] = (),
     rows_per_range: int = ROWS_PER_RANGE,
-    cuts: Sequence[float] | None = None,
 ) -> DataFrame:
     """Add column ``out`` = NTILE(``k``) over ``partition_by`` ordered by
     ``value`` ascending with NULLs last, then ``tiebreak`` ascending.
 
     The input is checkpointed once (to the session's checkpoint folder) so
-    the statistics job and the ranking job read it instead of recomputing
-    its lineage. ``cuts`` may fix the range boundaries; by default they come
-    from :func:`range_cuts`.
+    the row count, the range sampling and the ranking read it instead of
+    recomputing its lineage.
     """
     parts = list(partition_by)
     checkpoint_root(df.sparkSession)
     base = df.checkpoint(eager=True)
-    if cuts is None:
-        cuts = range_cuts(base, value, rows_per_range)
-    v = F.col(value)
-    if cuts:
-        boundary = F.array(*[F.lit(float(c)) for c in cuts])
-        range_id = F.when(v.isNull(), F.lit(len(cuts) + 1)).otherwise(
-            F.size(F.filter(boundary, lambda c: v >= c))
-        )
-    else:
-        range_id = F.lit(0)
-    ranged = base.withColumn("_range", range_id)
-
-    order = [v.asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tiebreak]
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*parts, "_range").orderBy(*order)) - 1
+    ranges = max(1, min(MAX_RANGES, math.ceil(base.count() / rows_per_range)))
+    order = (
+        [F.col(p).asc_nulls_last() for p in parts]
+        + [F.col(value).asc_nulls_last()]
+        + [F.col(c).asc_nulls_last() for c in tiebreak]
+    )
+    local = (
+        base.repartitionByRange(ranges, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_id", F.monotonically_increasing_id())
+        .withColumn("_range", F.shiftright("_id", _LOW_BITS))
+        .withColumn("_local", F.col("_id").bitwiseAND((1 << _LOW_BITS) - 1))
+        .drop("_id")
+        .checkpoint(eager=True)
+    )
+    # One row per (partition, range): at most `ranges` rows per partition key.
+    # Rows of one partition key are contiguous inside a sorted range, so a
+    # row's position within its (key, range) is its local id minus the first.
+    sizes = local.groupBy(*parts, "_range").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
     )
-    # One row per (partition, range): at most len(cuts) + 2 rows per partition.
-    sizes = ranged.groupBy(*parts, "_range").agg(F.count(F.lit(1)).alias("_n"))
     sizes = sizes.withColumn(
         "_offset",
         F.coalesce(
@@ -108,9 +92,9 @@ def ntile_buckets(
             F.lit(0),
         ),
     ).withColumn("_total", F.sum("_n").over(Window.partitionBy(*parts)))
-    # Without partitions the size table has at most len(cuts) + 2 rows.
     small = F.broadcast(sizes.drop("_n")) if not parts else bounded_broadcast(sizes.drop("_n"))
     joined = local.join(small, parts + ["_range"])
-    return joined.withColumn(
-        out, bucket_of(F.col("_offset") + F.col("_local"), F.col("_total"), k)
-    ).drop("_range", "_local", "_offset", "_total")
+    position = F.col("_offset") + F.col("_local") - F.col("_first")
+    return joined.withColumn(out, bucket_of(position, F.col("_total"), k)).drop(
+        "_range", "_local", "_first", "_offset", "_total"
+    )

@@ -78,7 +78,7 @@ def test_ntile_matches_builtin_across_ranges(spark):
         rows.append((f"p{i:04d}", v, i % 3))
     df = spark.createDataFrame(rows, "k string, v double, g int")
     expected = {r.k: r.q for r in _reference_ntile(df).collect()}
-    for rows_per_range in (50, 10_000):
+    for rows_per_range in (7, 50, 10_000):
         got = {r.k: r.q for r in ntile_buckets(df, 4, "v", ["k"], "q", rows_per_range=rows_per_range).collect()}
         assert got == expected
     expected_g = {r.k: r.q for r in _reference_ntile(df, ["g"]).collect()}
@@ -123,3 +123,24 @@ def test_latest_by_key_rules(spark):
     out = latest_by_key(df, ["k"], [F.col("t"), F.col("s"), F.col("f")], ["k", "t", "s", "f"])
     got = {r.k: (r.t, r.s, r.f) for r in out.collect()}
     assert got == {"a": (2, 5.0, "y"), "b": (1, None, None)}
+
+
+def test_ntile_splits_a_hot_value_across_ranges(spark):
+    # A third of the rows share one charge and a tenth have none.
+    rows = []
+    for i in range(900):
+        v = 100.0 if i % 3 == 0 else (None if i % 10 == 1 else float(i))
+        rows.append((f"p{i:04d}", v))
+    df = spark.createDataFrame(rows, "k string, v double")
+    expected = {r.k: r.q for r in _reference_ntile(df).collect()}
+    got = ntile_buckets(df, 4, "v", ["k"], "q", rows_per_range=60)
+    assert {r.k: r.q for r in got.collect()} == expected
+    # The range partitioner splits the tied value by the tie-break key.
+    per_range = (
+        df.repartitionByRange(15, F.col("v").asc_nulls_last(), F.col("k").asc_nulls_last())
+        .groupBy(F.spark_partition_id().alias("p"))
+        .count()
+        .agg(F.max("count"))
+        .first()[0]
+    )
+    assert per_range < 300
