@@ -486,3 +486,8 @@ def footnote_usage_by_release(spark: SparkSession, folder: str) -> DataFrame:
 def provider_peer_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Each provider's charge and quality against its state-and-quartile peers."""
     return reports.provider_peer_comparison(Pipeline(spark, folder).mart_cost_vs_quality)
+
+
+def provider_quality_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread of each provider's measure scores across releases."""
+    return reports.provider_quality_volatility(Pipeline(spark, folder).int_quality_measures)

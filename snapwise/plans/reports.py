@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from snapwise.functions import ccn, safe_ratio
 from snapwise.operators.ntile import ntile_buckets
-from snapwise.operators.releases import next_label_of, release_labels, with_position
+from snapwise.operators.releases import next_label_of, position_of, release_labels, with_position
 from snapwise.operators.runs import validity_intervals
 from snapwise.operators.snapshot import latest_snapshot
 from snapwise.plans.intermediate import weighted_sum
@@ -316,14 +316,26 @@ def provider_attribute_history(stg_provider: DataFrame) -> DataFrame:
     )
 
 
-def quality_trend_by_provider(int_quality: DataFrame) -> DataFrame:
-    """Change of each provider's mean score from the previous scored release."""
-    keys = ["provider_ccn", "measure_domain", "measure_id"]
-    means = (
+MEASURE_KEYS = ["provider_ccn", "measure_domain", "measure_id"]
+
+
+def release_means(int_quality: DataFrame) -> DataFrame:
+    """Mean score per provider, measure and release, over scored rows only.
+
+    Partial aggregation runs before the shuffle, so a provider holding many
+    rows sends at most one partial row per release from each task.
+    """
+    return (
         int_quality.where(F.col("score").isNotNull())
-        .groupBy(*keys, "vintage")
+        .groupBy(*MEASURE_KEYS, "vintage")
         .agg(F.avg("score").alias("mean_score"))
     )
+
+
+def quality_trend_by_provider(int_quality: DataFrame) -> DataFrame:
+    """Change of each provider's mean score from the previous scored release."""
+    keys = MEASURE_KEYS
+    means = release_means(int_quality)
     w = Window.partitionBy(*keys).orderBy("vintage")
     out = means.select(
         *keys,
@@ -475,3 +487,56 @@ def provider_peer_comparison(mart: DataFrame) -> DataFrame:
         *[F.col(f"peer_{m}") for m in PEER_METRICS],
         *[(F.col(m) - F.col(f"peer_{m}")).alias(f"diff_{m}") for m in PEER_METRICS],
     )
+
+
+def provider_quality_volatility(int_quality: DataFrame) -> DataFrame:
+    """How much each provider's score on each measure moves across releases.
+
+    Flags unstable reporting: per provider and measure, the number of scored
+    releases, the first and last of them, and the lowest, highest, mean and
+    sample standard deviation of the per-release mean scores.
+    ``score_range`` is highest minus lowest; ``relative_spread`` is the
+    standard deviation over the absolute mean (NULL for one release or a
+    zero mean). Both steps are ordinary aggregates, so a provider with a
+    large share of the rows is reduced map-side before each shuffle. With a
+    bounded number of releases, first and last are taken over the release's
+    integer position, which keeps the second step a hash aggregate.
+    """
+    means = release_means(int_quality)
+    # Labels of every release in the input (a superset of the scored ones).
+    labels = release_labels(int_quality, "vintage")
+    if labels is not None:
+        means = means.withColumn("_idx", position_of("vintage", labels))
+        label_at = F.array(*[F.lit(v) for v in labels])
+        first = F.min("_idx").alias("_first")
+        last = F.max("_idx").alias("_last")
+    else:
+        first = F.min("vintage").alias("first_vintage")
+        last = F.max("vintage").alias("last_vintage")
+    out = means.groupBy(*MEASURE_KEYS).agg(
+        F.count(F.lit(1)).alias("n_releases"),
+        first,
+        last,
+        F.min("mean_score").alias("min_score"),
+        F.max("mean_score").alias("max_score"),
+        F.avg("mean_score").alias("mean_score"),
+        F.stddev_samp("mean_score").alias("stddev_score"),
+    )
+    if labels is not None:
+        out = out.withColumn("first_vintage", F.get(label_at, F.col("_first"))).withColumn(
+            "last_vintage", F.get(label_at, F.col("_last"))
+        )
+    return out.select(
+        *MEASURE_KEYS,
+        "n_releases",
+        "first_vintage",
+        "last_vintage",
+        "min_score",
+        "max_score",
+        (F.col("max_score") - F.col("min_score")).alias("score_range"),
+        "mean_score",
+        "stddev_score",
+        F.when(F.col("mean_score") != 0, F.col("stddev_score") / F.abs(F.col("mean_score"))).alias(
+            "relative_spread"
+        ),
+    )
