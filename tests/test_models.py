@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from snapwise.plans import jobs, models
@@ -157,3 +158,12 @@ def test_scorecard_cells(spark, sf_dir, duck):
             assert (v is None and s is None) or abs(v - s) < 1e-9
             seen += 1
     assert seen > 0
+
+
+def test_scorecard_refuses_more_measures_than_pivot_allows(spark, sf_dir):
+    spark.conf.set("spark.sql.pivotMaxValues", "3")
+    try:
+        with pytest.raises(ValueError, match="distinct measures"):
+            jobs.provider_measure_scorecard(spark, sf_dir)
+    finally:
+        spark.conf.unset("spark.sql.pivotMaxValues")
