@@ -162,9 +162,13 @@ def _suite_tables(p: Pipeline, dim: DataFrame, fact: DataFrame, mart: DataFrame)
     }
 
 
+# Stages the check suite reads many times, checkpointed once per run.
+SUITE_SHARED = ("stg_provider", "int_quality_measures")
+
+
 def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Run the 33 declared checks over freshly computed results."""
-    p = Pipeline(spark, folder)
+    p = Pipeline(spark, folder).materialize(*SUITE_SHARED)
     return quality_checks.run_suite(_suite_tables(p, p.dim_provider, p.fct_quality, p.mart_cost_vs_quality))
 
 
@@ -175,7 +179,7 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     (replacing earlier versions) and read back, so the checks and any later
     analysis see exactly the stored tables. A rerun rebuilds from scratch.
     """
-    p = Pipeline(spark, folder)
+    p = Pipeline(spark, folder).materialize(*SUITE_SHARED)
     dim = _written(spark, folder, "dim_provider", p.dim_provider)
     fact = _written(spark, folder, "fct_quality", p.fct_quality, ["vintage"])
     mart = _written(spark, folder, "mart_cost_vs_quality", p.mart_cost_vs_quality)

@@ -7,14 +7,13 @@ analyses, so Catalyst sees one plan and can reuse exchanges.
 
 from __future__ import annotations
 
-from functools import cached_property
-
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapwise.plans import intermediate, marts, staging
+from snapwise.session import checkpoint_root
 from snapwise.sources.raw import RawTables
 
 
@@ -27,6 +26,19 @@ class Pipeline:
         self.raw = RawTables(spark, folder)
         self.rows_per_range = rows_per_range
 
+    def materialize(self, *names: str) -> "Pipeline":
+        """Checkpoint the named stages once; every plan built afterwards reads them.
+
+        For jobs that consume a stage many times (the check suite reads the
+        quality measures in a dozen aggregates), this replaces repeated scans
+        and parsing of the raw text with one write to the shared checkpoint
+        folder. Call it before touching any stage built on the named ones.
+        """
+        checkpoint_root(self.spark)
+        for name in names:
+            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+        return self
+
     # staging
     @cached_property
     def stg_provider(self) -> DataFrame:

@@ -127,3 +127,12 @@ def test_keyed_merge_replaces_only_later_rows_and_touched_partitions(spark, tmp_
     stamp = sorted(os.listdir(os.path.join(path, "v=v1")))
     merge_latest(spark, later, path, ["k"], order, "v")
     assert sorted(os.listdir(os.path.join(path, "v=v1"))) == stamp
+
+
+def test_check_suite_parses_each_measure_source_at_most_twice(spark, small_dir):
+    """The shared stages are checkpointed, so only each source's own checks rescan it."""
+    import re
+
+    plan = jobs.run_quality_checks(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    for table in ("complications_deaths", "unplanned_visits", "infections", "spending_per_patient"):
+        assert len(re.findall(rf"/{table}\.parquet", plan)) <= 2, table
