@@ -495,3 +495,9 @@ def provider_peer_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def provider_quality_volatility(spark: SparkSession, folder: str) -> DataFrame:
     """Spread of each provider's measure scores across releases."""
     return reports.provider_quality_volatility(Pipeline(spark, folder).int_quality_measures)
+
+
+def state_measure_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each state's providers with scored measures, per release and domain."""
+    p = Pipeline(spark, folder)
+    return reports.state_measure_coverage(p.stg_provider, p.int_quality_measures)

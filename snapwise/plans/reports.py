@@ -540,3 +540,41 @@ def provider_quality_volatility(int_quality: DataFrame) -> DataFrame:
             "relative_spread"
         ),
     )
+
+
+def state_measure_coverage(stg_provider: DataFrame, int_quality: DataFrame) -> DataFrame:
+    """Share of each state's roster with scored measures, per release and domain.
+
+    Shows where quality data is thin: for every state and release, the
+    roster's distinct providers (``n_roster``), and per measure domain how
+    many of them have at least one scored value in that release
+    (``n_scored``) and the share (``coverage``). Domains no roster provider of
+    the state scored in do not appear; providers scored but absent from the
+    release's roster are not counted. A provider listed under two states in
+    one release counts in both. Both sides are reduced to distinct provider
+    and release rows before the join, so a provider with many measure rows is
+    collapsed map-side.
+    """
+    roster = stg_provider.where(F.col("provider_ccn").isNotNull()).select("provider_ccn", "state", "vintage").distinct()
+    sizes = roster.groupBy("state", "vintage").agg(F.count(F.lit(1)).alias("n_roster"))
+    scored = (
+        int_quality.where(F.col("score").isNotNull())
+        .select("provider_ccn", "measure_domain", "vintage")
+        .distinct()
+    )
+    covered = (
+        roster.join(scored, ["provider_ccn", "vintage"])
+        .groupBy("state", "vintage", "measure_domain")
+        .agg(F.count(F.lit(1)).alias("n_scored"))
+    )
+    joined = covered.join(
+        sizes, [covered["state"].eqNullSafe(sizes["state"]), covered["vintage"] == sizes["vintage"]]
+    ).drop(sizes["state"], sizes["vintage"])
+    return joined.select(
+        "state",
+        "vintage",
+        "measure_domain",
+        "n_roster",
+        "n_scored",
+        (F.col("n_scored") / F.col("n_roster")).alias("coverage"),
+    )
