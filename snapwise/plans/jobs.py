@@ -501,3 +501,8 @@ def state_measure_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each state's providers with scored measures, per release and domain."""
     p = Pipeline(spark, folder)
     return reports.state_measure_coverage(p.stg_provider, p.int_quality_measures)
+
+
+def drg_charge_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Providers charging far above the median for a DRG, per release year."""
+    return reports.drg_charge_outliers(Pipeline(spark, folder).stg_inpatient_charges)

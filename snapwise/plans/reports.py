@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapwise.functions import ccn, safe_ratio
+from snapwise.operators.lookup import bounded_broadcast
 from snapwise.operators.ntile import ntile_buckets
 from snapwise.operators.releases import next_label_of, position_of, release_labels, with_position
 from snapwise.operators.runs import validity_intervals
 from snapwise.operators.snapshot import latest_snapshot
 from snapwise.plans.intermediate import weighted_sum
 from snapwise.plans.marts import QUARTILE_TIEBREAK
+from snapwise.session import checkpoint_root
 from snapwise.sources.raw import RAW_PROVIDER_TABLES, RAW_SNAPSHOT_TABLES, RawTables
 
 DAY_MICROS = 86_400 * 1_000_000
@@ -578,3 +580,66 @@ def state_measure_coverage(stg_provider: DataFrame, int_quality: DataFrame) -> D
         "n_scored",
         (F.col("n_scored") / F.col("n_roster")).alias("coverage"),
     )
+
+
+# Scale factor that makes the median absolute deviation comparable with a
+# standard deviation under normality (Iglewicz and Hoaglin's modified z-score).
+MAD_SCALE = 0.6745
+# Modified z-scores above this mark a provider as a charge outlier.
+OUTLIER_Z = 3.5
+
+
+def drg_charge_outliers(
+    charges: DataFrame, threshold: float = OUTLIER_Z, accuracy: int = 10_000
+) -> DataFrame:
+    """Providers whose average charge for a DRG is far above that DRG's norm.
+
+    Per release year and DRG, each provider's discharge-weighted average
+    charge is compared with the median over the DRG's providers through the
+    modified z-score ``0.6745 * (charge - median) / MAD`` (MAD: median
+    absolute deviation). Rows above ``threshold`` are returned; a DRG whose
+    MAD is 0 flags nobody. Medians are Spark's approximate percentile
+    (lower median, rank error at most ``1 / accuracy`` of the group), which
+    is a bounded, mergeable sketch: a DRG holding a large share of the rows
+    is summarised inside each task, never gathered into one. The per-DRG
+    statistics are joined back as a size-checked broadcast, so the provider
+    rows are not reshuffled by DRG.
+    """
+    keys = ["release_year", "drg_code"]
+    checkpoint_root(charges.sparkSession)
+    per_provider = (
+        charges.where(F.col("avg_submitted_charge").isNotNull() & F.col("drg_code").isNotNull())
+        .groupBy(*keys, "provider_ccn")
+        .agg(
+            weighted_sum("discharges", "avg_submitted_charge").alias("_charge"),
+            F.sum("discharges").alias("_discharges"),
+        )
+        .select(*keys, "provider_ccn", (F.col("_charge") / F.col("_discharges")).alias("weighted_avg_charge"))
+        .checkpoint(eager=True)
+    )
+    medians = per_provider.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_providers"),
+        F.percentile_approx("weighted_avg_charge", 0.5, accuracy).alias("median_charge"),
+    )
+    with_median = per_provider.join(bounded_broadcast(medians), keys)
+    spread = with_median.groupBy(*keys).agg(
+        F.percentile_approx(F.abs(F.col("weighted_avg_charge") - F.col("median_charge")), 0.5, accuracy).alias(
+            "mad_charge"
+        )
+    )
+    scored = with_median.join(bounded_broadcast(spread), keys).withColumn(
+        "robust_z",
+        F.when(
+            F.col("mad_charge") > 0,
+            F.lit(MAD_SCALE) * (F.col("weighted_avg_charge") - F.col("median_charge")) / F.col("mad_charge"),
+        ),
+    )
+    return scored.where(F.col("robust_z") > threshold).select(
+        *keys,
+        "provider_ccn",
+        "weighted_avg_charge",
+        "median_charge",
+        "mad_charge",
+        "robust_z",
+        "n_providers",
+    )
