@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import math
+import os
+
+import pytest
 
 from snapwise.plans import jobs, reports
+from tests.conftest import data_dir
 
 SCHEMA = "release_year int, drg_code string, provider_ccn string, discharges int, avg_submitted_charge double"
 
@@ -80,11 +84,26 @@ def test_outliers_on_hand_made_rows(spark):
     assert set(got) == {(2023, "001", "p6")}
 
 
-def test_outliers_equal_brute_force_over_all_charges(spark, sf_dir):
-    staged = jobs.stg_inpatient_charges(spark, sf_dir).select(
+def _check_folder(spark, folder, expect_some):
+    staged = jobs.stg_inpatient_charges(spark, folder).select(
         "release_year", "drg_code", "provider_ccn", "discharges", "avg_submitted_charge"
     )
     rows = [tuple(r) for r in staged.collect()]
     expected = _brute_force(rows)
-    assert expected, "the charges should hold at least one outlier"
-    _assert_same(_collected(jobs.drg_charge_outliers(spark, sf_dir)), expected)
+    if expect_some:
+        assert expected, "the charges should hold at least one outlier"
+    _assert_same(_collected(jobs.drg_charge_outliers(spark, folder)), expected)
+
+
+def test_outliers_equal_brute_force_over_all_charges(spark, sf_dir):
+    _check_folder(spark, sf_dir, expect_some=True)
+
+
+def test_outliers_equal_brute_force_on_odd_rows(spark):
+    """The odd table set holds NULLs, repeated rows and repeated keys."""
+    folder = os.path.join(data_dir(), "odd")
+    if not os.path.isdir(folder):
+        folder = os.path.join(data_dir(), "..", "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd table set next to the test data")
+    _check_folder(spark, os.path.normpath(folder), expect_some=False)
