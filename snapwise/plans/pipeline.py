@@ -26,7 +26,7 @@ class Pipeline:
         self.raw = RawTables(spark, folder)
         self.rows_per_range = rows_per_range
 
-    def materialize(self, *names: str) -> "Pipeline":
+    def materialize(self, *names: str) -> Pipeline:
         """Checkpoint the named stages once; every plan built afterwards reads them.
 
         For jobs that consume a stage many times (the check suite reads the
