@@ -506,3 +506,8 @@ def state_measure_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def drg_charge_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Providers charging far above the median for a DRG, per release year."""
     return reports.drg_charge_outliers(Pipeline(spark, folder).stg_inpatient_charges)
+
+
+def ownership_quality_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Charges and outcomes per ownership type and charge quartile."""
+    return reports.ownership_quality_gap(Pipeline(spark, folder).mart_cost_vs_quality)

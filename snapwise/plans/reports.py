@@ -643,3 +643,21 @@ def drg_charge_outliers(
         "robust_z",
         "n_providers",
     )
+
+
+def ownership_quality_gap(mart: DataFrame) -> DataFrame:
+    """Cost and outcomes per hospital ownership type within each charge quartile.
+
+    Shows whether ownership explains the cost-quality pattern: per ownership
+    type (NULL kept as its own group) and charge quartile, the number of
+    hospitals and the means of weighted charge, star rating, readmission
+    and mortality (NULL values are left out of each mean). The mart has one
+    row per provider, so this is one partially aggregated pass.
+    """
+    return mart.groupBy("hospital_ownership", "charge_quartile").agg(
+        F.count(F.lit(1)).alias("hospitals"),
+        F.avg("weighted_avg_charge").alias("avg_charge"),
+        F.avg("overall_star_rating").alias("avg_stars"),
+        F.avg("avg_readmission_rate").alias("avg_readmission"),
+        F.avg("avg_mortality_rate").alias("avg_mortality"),
+    )
