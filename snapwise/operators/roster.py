@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapwise.operators.releases import with_position
+from snapwise.operators.releases import position_of, release_labels, with_position
 
 
 def snapshot_churn(roster: DataFrame, release: str, key: str) -> DataFrame:
@@ -63,22 +63,41 @@ def roster_stability(roster: DataFrame, release: str, key: str) -> DataFrame:
 
 
 def presence_spells(roster: DataFrame, release: str, key: str) -> DataFrame:
-    """Maximal runs of consecutive releases in which each key is present."""
-    numbered, last = with_position(roster, release)
+    """Maximal runs of consecutive releases in which each key is present.
+
+    With a bounded number of releases, a run's ends are the lowest and
+    highest release positions (a hash aggregate) mapped back to their labels;
+    beyond the bound the labels travel with the positions in a struct.
+    """
+    labels = release_labels(roster, release)
+    if labels is not None:
+        numbered, last = roster.withColumn("_idx", position_of(release, labels)), len(labels) - 1
+    else:
+        numbered, last = with_position(roster, release)
     w = Window.partitionBy(key).orderBy("_idx")
     islands = numbered.withColumn("_island", F.col("_idx") - F.row_number().over(w))
-    runs = islands.groupBy(key, "_island").agg(
-        F.min(F.struct("_idx", release)).alias("_first"),
-        F.max(F.struct("_idx", release)).alias("_last"),
-        F.count(F.lit(1)).alias("n_vintages"),
-    )
+    if labels is not None:
+        label_at = F.array(*[F.lit(v) for v in labels])
+        runs = islands.groupBy(key, "_island").agg(
+            F.min("_idx").alias("_from"), F.max("_idx").alias("_to"), F.count(F.lit(1)).alias("n_vintages")
+        )
+        first, last_label = F.get(label_at, F.col("_from")), F.get(label_at, F.col("_to"))
+        first_idx, last_idx = F.col("_from"), F.col("_to")
+    else:
+        runs = islands.groupBy(key, "_island").agg(
+            F.min(F.struct("_idx", release)).alias("_first"),
+            F.max(F.struct("_idx", release)).alias("_last"),
+            F.count(F.lit(1)).alias("n_vintages"),
+        )
+        first, last_label = F.col(f"_first.{release}"), F.col(f"_last.{release}")
+        first_idx, last_idx = F.col("_first._idx"), F.col("_last._idx")
     return runs.select(
         key,
-        F.col(f"_first.{release}").alias("first_vintage"),
-        F.col(f"_last.{release}").alias("last_vintage"),
+        first.alias("first_vintage"),
+        last_label.alias("last_vintage"),
         F.col("n_vintages").cast("long").alias("n_vintages"),
-        (F.col("_first._idx") != 0).alias("entered"),
-        (F.col("_last._idx") != last).alias("exited"),
+        (first_idx != 0).alias("entered"),
+        (last_idx != last).alias("exited"),
     )
 
 
