@@ -11,6 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapwise.session import scratch_dir
+
 
 def write_table(
     df: DataFrame,
@@ -51,3 +53,15 @@ def read_table(spark: SparkSession, path: str, schema=None, merge_schema: bool =
     finally:
         spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", prev)
     return df
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``df`` once into a fresh Parquet table in the shared scratch folder.
+
+    Cuts the lineage like a checkpoint and survives lost executors; unlike a
+    checkpoint it is columnar, so readers load only the columns they use.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
