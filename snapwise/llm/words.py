@@ -13,11 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 def bounded(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about 16 MB of text (or one longer text)."""
+    """Cut batches so that each holds about 8 MB of text (or one longer text)."""
     for batch in batches:
         if not batch.num_rows:
             continue
