@@ -3,7 +3,7 @@
 Finding repeats takes the suffix order of all texts, built blockwise so that no
 task needs more than one bucket of it:
 
-1. Every 50-byte window is assigned to the 16-byte string in it with the
+1. Every 50-byte window is assigned to the 24-byte string in it with the
    smallest hash, its anchor. Equal windows have equal anchors, so anchors deal
    windows into buckets that can be sorted apart. Anchors that occur in one row
    only are dropped first.
@@ -30,9 +30,9 @@ from snapwise.llm.suffix_order import sorted_suffixes
 from snapwise.llm.words import bounded
 from snapwise.sources.sinks import materialize
 
-ANCHOR = 16
+ANCHOR = 24  # shorter ones recur by chance in most texts
 CHUNK = 1 << 21
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 ANCHORS = np.dtype([("hash", "<u4"), ("start", "<u4"), ("more", "u1")])  # windows start .. start + more
 
 
@@ -61,7 +61,9 @@ def find_anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.
         word = part.astype(np.uint64)
         for step in (1, 2, 4):
             word = word[:-step] | (word[step:] << np.uint64(8 * step))
-        hashed = mixed(word[: len(part) - ANCHOR + 1] * np.uint64(0x9E3779B97F4A7C15) + word[8 : len(part) - ANCHOR + 9])
+        hashed = np.zeros(len(part) - ANCHOR + 1, np.uint64)
+        for step in range(0, ANCHOR, 8):
+            hashed = mixed(hashed * np.uint64(0x9E3779B97F4A7C15) + word[step : step + len(hashed)])
         place = np.uint64((1 << 24) - 1)
         least = (hashed & ~place) | np.arange(len(hashed), dtype=np.uint64)
         step = 1
