@@ -92,22 +92,32 @@ def _parsed(files: DataFrame, tag: str, file_id: str | None = None) -> DataFrame
 def _stack(
     recs: DataFrame, tag_name: str, file_id: str | None = None
 ) -> tuple[dict[str, list[str]], DataFrame, int]:
-    """Header metadata per table and the data rows as name -> text maps."""
-    width = d.header_width(recs)
+    """Header metadata per table and the data rows as name -> text maps.
+
+    Cells beyond a file's header are kept in columns ``SURPLUS_1``, ``SURPLUS_2`` ...
+    """
+    width = d.record_width(recs)
     headers = d.header_table(recs, width).join(recs.select("path", "table_name", "_tag").distinct(), "path")
     meta = headers.select("table_name", "_tag", "path", "column_names").orderBy("table_name", "_tag", "path").collect()
     columns: dict[str, list[str]] = {}
     for row in meta:
         names = columns.setdefault(row["table_name"], [])
-        names.extend(n for n in row["column_names"] if n not in names)
+        # The release tag wins over a delivered column of that name.
+        names.extend(n for n in row["column_names"] if n not in names and n != tag_name)
     # One row per file, already collected above, so its size is known.
     data = recs.where(F.col("record_no") > 0).join(F.broadcast(headers.select("path", "column_names")), "path")
     cells = d.parse_fields(F.col("record"), width)
+    filled = F.greatest(F.size("column_names"), d.field_count(F.col("record")))
+    beyond = data.groupBy("table_name").agg(F.max(filled - F.size("column_names")).alias("n")).where("n > 0").collect()
+    for row in beyond:
+        columns[row["table_name"]].extend(f"SURPLUS_{i + 1}" for i in range(row["n"]))
+    most = max((row["n"] for row in beyond), default=0)
+    keys = F.concat("column_names", F.array(*[F.lit(f"SURPLUS_{i + 1}") for i in range(most)]).cast("array<string>"))
     data = data.select(
         "table_name",
         F.col("_tag").alias(tag_name),
         *([F.col(file_id)] if file_id else []),
-        F.map_from_arrays("column_names", F.slice(cells, 1, F.size("column_names"))).alias("_cells"),
+        F.map_from_arrays(F.slice(keys, 1, filled), F.slice(cells, 1, filled)).alias("_cells"),
     )
     return columns, data, width
 
@@ -127,11 +137,14 @@ def load_files(
     tag_name: str,
     only_partitions: bool = False,
     file_id: str | None = None,
+    only_tag: str | None = None,
 ) -> tuple[dict[str, list[str]], DataFrame]:
     """Parse ``files`` and write one raw table per file type under ``root``.
 
     Tables are partitioned by ``tag_name`` (and ``file_id`` when given);
-    ``only_partitions`` replaces just the partitions written.
+    ``only_partitions`` replaces just the partitions written. ``only_tag`` names
+    the one tag that all ``files`` carry: its partition is replaced as a whole,
+    so that a file without data rows empties it.
     """
     recs = _parsed(files, tag, file_id)
     columns, data, _ = _stack(recs, tag_name, file_id)
@@ -139,6 +152,9 @@ def load_files(
 
     def write(item: tuple[str, list[str]]) -> None:
         table, names = item
+        if only_tag is not None:
+            write_table(_table_rows(data, table, names, []), f"{root}/{table}/{tag_name}={only_tag}")
+            return
         write_table(_table_rows(data, table, names, partitions), f"{root}/{table}", partitions, only_partitions)
 
     # The tables are independent; their write jobs run side by side.
@@ -196,13 +212,12 @@ def load_new_vintage(
 ) -> DataFrame:
     """Add or redo one release in the raw tables, leaving other releases alone.
 
-    Only the ``VINTAGE=<vintage>`` partition of each touched table is
-    replaced (dynamic partition overwrite), so running it twice leaves the
-    tables as after one run.
+    Only the ``VINTAGE=<vintage>`` folder of each touched table is replaced, so
+    running it twice leaves the tables as after one run.
     """
     vintage = vintage or newest_vintage(source_files)
     files = snapshot_files(source_files).where(F.col("vintage") == F.lit(vintage))
-    columns, _ = load_files(spark, files, root, "vintage", "VINTAGE", only_partitions=True)
+    columns, _ = load_files(spark, files, root, "vintage", "VINTAGE", only_tag=vintage)
     parts = []
     for table in columns:
         stored = read_table(spark, f"{root}/{table}", merge_schema=True).where(F.col("VINTAGE") == vintage)

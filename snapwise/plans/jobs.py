@@ -9,14 +9,15 @@ folder and return the table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapwise.plans import analyses, ingest, latest_measures, models, profiling, quality_checks, rejections, reports
 from snapwise.plans.pipeline import Pipeline
-from snapwise.session import scratch_dir, warehouse_root
+from snapwise.session import warehouse_root
 from snapwise.sources.raw import RAW_ALL_TABLES, RawTables
 from snapwise.streaming import files as files_stream
 from snapwise.streaming import measures as measures_stream
-from snapwise.sources.sinks import read_table, write_table
+from snapwise.sources.sinks import read_table, table_exists, write_table
 
 
 def _written(spark: SparkSession, folder: str, name: str, df: DataFrame, partition_by=()) -> DataFrame:
@@ -400,16 +401,16 @@ def load_charge_releases(spark: SparkSession, folder: str) -> DataFrame:
 def load_new_vintage(spark: SparkSession, folder: str) -> DataFrame:
     """Reload the newest delivered release into existing raw tables.
 
-    The raw tables are first built from all delivered files when this
-    folder has none yet; then only the newest release's partitions are
-    replaced.
+    Tables that do not exist yet are first built from all delivered files.
+    Existing ones are never rebuilt: only the newest release is replaced.
     """
     source = Pipeline(spark, folder).raw.source_files
     root = _raw_root(spark, folder)
-    try:
-        read_table(spark, root)
-    except Exception:
-        ingest.load_snapshot_files(spark, source, root)
+    files = ingest.snapshot_files(source)
+    tables = [r["table_name"] for r in files.select("table_name").distinct().collect()]
+    new = [t for t in tables if not table_exists(spark, f"{root}/{t}")]
+    if new:
+        ingest.load_files(spark, files.where(F.col("table_name").isin(new)), root, "vintage", "VINTAGE")
     return ingest.load_new_vintage(spark, source, root)
 
 
@@ -421,8 +422,10 @@ def profile_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
 # streaming ------------------------------------------------------------------
 
 
-def _stream_run(spark: SparkSession, name: str) -> tuple[str, str]:
-    run = scratch_dir(spark, name)
+def _stream_run(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """Target and checkpoint of a stream: the same for every run over ``folder``,
+    so that a restart resumes where the last run stopped."""
+    run = f"{warehouse_root(spark, folder)}/streams/{name}"
     return f"{run}/table", f"{run}/checkpoint"
 
 
@@ -433,25 +436,25 @@ def _raw_paths(spark: SparkSession, folder: str) -> dict[str, str]:
 
 def stream_latest_measure_values(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw measure tables and keep the current value per key."""
-    target, checkpoint = _stream_run(spark, "latest-measures")
+    target, checkpoint = _stream_run(spark, folder, "latest-measures")
     return measures_stream.stream_latest_measure_values(spark, _raw_paths(spark, folder), target, checkpoint)
 
 
 def stream_suppression_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw measure tables and keep suppression counts."""
-    target, checkpoint = _stream_run(spark, "suppression")
+    target, checkpoint = _stream_run(spark, folder, "suppression")
     return measures_stream.stream_suppression_counts(spark, _raw_paths(spark, folder), target, checkpoint)
 
 
 def stream_daily_load_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Stream all raw tables and count loads per table and UTC day."""
-    target, checkpoint = _stream_run(spark, "load-volume")
+    target, checkpoint = _stream_run(spark, folder, "load-volume")
     return measures_stream.stream_daily_load_volume(spark, _raw_paths(spark, folder), target, checkpoint)
 
 
 def stream_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the delivered files into raw tables; rows and columns per table."""
-    root, checkpoint = _stream_run(spark, "snapshot-files")
+    root, checkpoint = _stream_run(spark, folder, "snapshot-files")
     source = RawTables(spark, folder).path("source_files")
     return files_stream.stream_snapshot_files(spark, source, root, checkpoint)
 

@@ -550,8 +550,8 @@ def state_measure_coverage(stg_provider: DataFrame, int_quality: DataFrame) -> D
     Shows where quality data is thin: for every state and release, the
     roster's distinct providers (``n_roster``), and per measure domain how
     many of them have at least one scored value in that release
-    (``n_scored``) and the share (``coverage``). Domains no roster provider of
-    the state scored in do not appear; providers scored but absent from the
+    (``n_scored``) and the share (``coverage``), 0 where none has. Domains are
+    those the release reports anywhere; providers scored but absent from the
     release's roster are not counted. A provider listed under two states in
     one release counts in both. Both sides are reduced to distinct provider
     and release rows before the join, so a provider with many measure rows is
@@ -569,9 +569,12 @@ def state_measure_coverage(stg_provider: DataFrame, int_quality: DataFrame) -> D
         .groupBy("state", "vintage", "measure_domain")
         .agg(F.count(F.lit(1)).alias("n_scored"))
     )
-    joined = covered.join(
-        sizes, [covered["state"].eqNullSafe(sizes["state"]), covered["vintage"] == sizes["vintage"]]
-    ).drop(sizes["state"], sizes["vintage"])
+    domains = int_quality.select("vintage", "measure_domain").distinct()
+    places = sizes.join(domains, "vintage")
+    same = [places[c].eqNullSafe(covered[c]) for c in ("state", "vintage", "measure_domain")]
+    joined = places.join(covered, same, "left").select(
+        *[places[c] for c in places.columns], F.coalesce("n_scored", F.lit(0).cast("long")).alias("n_scored")
+    )
     return joined.select(
         "state",
         "vintage",
@@ -649,12 +652,13 @@ def ownership_quality_gap(mart: DataFrame) -> DataFrame:
     """Cost and outcomes per hospital ownership type within each charge quartile.
 
     Shows whether ownership explains the cost-quality pattern: per ownership
-    type (NULL kept as its own group) and charge quartile, the number of
+    type (spellings that differ in case or spacing are one type, NULL its own) and charge quartile, the number of
     hospitals and the means of weighted charge, star rating, readmission
     and mortality (NULL values are left out of each mean). The mart has one
     row per provider, so this is one partially aggregated pass.
     """
-    return mart.groupBy("hospital_ownership", "charge_quartile").agg(
+    spelling = F.initcap(F.trim(F.regexp_replace("hospital_ownership", r"\s+", " "))).alias("hospital_ownership")
+    return mart.groupBy(spelling, "charge_quartile").agg(
         F.count(F.lit(1)).alias("hospitals"),
         F.avg("weighted_avg_charge").alias("avg_charge"),
         F.avg("overall_star_rating").alias("avg_stars"),

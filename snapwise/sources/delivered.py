@@ -41,10 +41,10 @@ SNAPSHOT_PATH = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+\.csv)$"
 CHARGES_PATH = r"(^|/)inpatient/([^/]+\.csv)$"
 YEAR_IN_NAME = r"(20[0-9]{2})"
 
-# One CSV record: runs of unquoted characters other than line breaks (\n, \r
-# or \r\n), or quoted sections (which may hold commas, doubled quotes and
-# line breaks). Blank lines match nothing and are skipped.
-RECORD_PATTERN = r'(?:[^"\r\n]++|"[^"]*+")++'
+# One CSV record: commas and fields. A quote opens a quoted section, which may
+# hold commas, doubled quotes and line breaks, only at the start of a field;
+# elsewhere it is text, as in 5" pipe. Blank lines match nothing and are skipped.
+RECORD_PATTERN = r'(?:(?:"[^"]*+")++[^,\r\n]*+|[^",\r\n][^,\r\n]*+|,)++'
 
 BOM = "EFBBBF"
 
@@ -85,7 +85,7 @@ def records(files: DataFrame) -> DataFrame:
 
 def field_count(record: Column) -> Column:
     """Number of fields: commas outside quoted sections, plus one."""
-    unquoted = F.regexp_replace(record, r'"[^"]*"', "")
+    unquoted = F.regexp_replace(record, r'(^|,)(?:"[^"]*+")++', "$1")
     return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
 
 
@@ -150,5 +150,10 @@ def header_table(recs: DataFrame, width: int) -> DataFrame:
 
 def header_width(recs: DataFrame) -> int:
     """The widest header among the files (one aggregate over header records)."""
-    width = recs.where(F.col("record_no") == F.lit(0)).agg(F.max(field_count(F.col("record")))).first()[0]
+    return record_width(recs.where(F.col("record_no") == F.lit(0)))
+
+
+def record_width(recs: DataFrame) -> int:
+    """Fields of the widest record."""
+    width = recs.agg(F.max(field_count(F.col("record")))).first()[0]
     return int(width or 1)

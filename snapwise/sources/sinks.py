@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from snapwise.session import scratch_dir
@@ -55,6 +56,20 @@ def read_table(spark: SparkSession, path: str, schema=None, merge_schema: bool =
     return df
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table written by :func:`write_table` lies at ``path``.
+
+    Only a missing path counts as absent; any other failure is raised.
+    """
+    try:
+        spark.read.option("mergeSchema", "false").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once into a fresh Parquet table in the shared scratch folder.
 
