@@ -22,8 +22,6 @@ from snapwise.session import checkpoint_root
 
 # Target number of rows ranked by one task.
 ROWS_PER_RANGE = 2_000_000
-# Most ranges one call creates.
-MAX_RANGES = 4096
 _LOW_BITS = 33
 
 
@@ -62,7 +60,7 @@ def ntile_buckets(
     parts = list(partition_by)
     checkpoint_root(df.sparkSession)
     base = df.checkpoint(eager=True)
-    ranges = max(1, min(MAX_RANGES, math.ceil(base.count() / rows_per_range)))
+    ranges = max(1, math.ceil(base.count() / rows_per_range))
     order = (
         [F.col(p).asc_nulls_last() for p in parts]
         + [F.col(value).asc_nulls_last()]
