@@ -79,6 +79,6 @@ def connected_components(edges: DataFrame, entity: str, value: str, nodes: DataF
     if nodes is None:
         return found
     return (
-        nodes.select(entity).distinct().join(found, entity, "left")
+        nodes.select(entity).distinct().join(found, entity, "full")
         .select(entity, F.coalesce("component", entity).alias("component"))
     )

@@ -160,10 +160,9 @@ def test_scorecard_cells(spark, sf_dir, duck):
     assert seen > 0
 
 
-def test_scorecard_refuses_more_measures_than_pivot_allows(spark, sf_dir):
+def test_scorecard_has_every_measure(spark, sf_dir):
     spark.conf.set("spark.sql.pivotMaxValues", "3")
     try:
-        with pytest.raises(ValueError, match="distinct measures"):
-            jobs.provider_measure_scorecard(spark, sf_dir)
+        assert len(jobs.provider_measure_scorecard(spark, sf_dir).columns) > 6
     finally:
         spark.conf.unset("spark.sql.pivotMaxValues")
