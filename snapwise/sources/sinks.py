@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapwise.session import scratch_dir
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def write_table(
     df: DataFrame,
@@ -74,9 +76,19 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once into a fresh Parquet table in the shared scratch folder.
 
     Cuts the lineage like a checkpoint and survives lost executors; unlike a
-    checkpoint it is columnar, so readers load only the columns they use.
+    checkpoint it is columnar, so readers load only the columns they use. The
+    shuffle files behind it are freed once it is written, so a job of several
+    steps needs the disk of its largest step, not of all.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, purpose)
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES)
+        else:
+            spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
