@@ -31,8 +31,9 @@ from snapwise.llm.words import bounded
 from snapwise.sources.sinks import materialize
 
 ANCHOR = 24  # shorter ones recur by chance in most texts
-CHUNK = 1 << 21
-BUCKET_BYTES = 8 << 20
+CHUNK = 1 << 20
+BUCKET_BYTES = 4 << 20
+BLOCK = 4  # buckets' worth of text whose rows get their anchors back together
 ANCHORS = np.dtype([("hash", "<u4"), ("start", "<u4"), ("more", "u1")])  # windows start .. start + more
 
 
@@ -97,7 +98,12 @@ def _split(values: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def _repeated_anchors(source: DataFrame, length: int, buckets: int) -> DataFrame:
-    """``(row_key, bucket, anchors)``: anchors of each row that other rows hold too."""
+    """``(row_key, buckets, counts, anchors)``: anchors of each row that other rows hold too.
+
+    ``anchors`` are ordered by bucket, with ``counts`` of them in each of ``buckets``.
+    """
+
+    blocks = buckets // BLOCK + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore"):
@@ -126,16 +132,38 @@ def _repeated_anchors(source: DataFrame, length: int, buckets: int) -> DataFrame
             starts = np.flatnonzero(np.concatenate([[True], hashed[1:] != hashed[:-1]]))
             several = np.minimum.reduceat(own, starts) != np.maximum.reduceat(own, starts)
             kept = order[np.repeat(several, np.diff(np.append(starts, len(own))))]
-            kept = kept[np.argsort(row[kept], kind="stable")]
-            rows = [(row[kept[a]], packed[kept[a:b]].tobytes()) for a, b in _split(row[kept])]
+            kept = kept[np.lexsort((packed["start"][kept], row[kept], row[kept] % blocks))]
+            if len(kept):  # a repeated row has the same anchors again
+                own, start = row[kept], packed["start"][kept]
+                kept = kept[np.concatenate([[True], (own[1:] != own[:-1]) | (start[1:] != start[:-1])])]
+            bucket, rows = group.column("bucket")[0].as_py(), []
+            for a, b in _split(row[kept] % blocks):
+                own, counts = np.unique(row[kept[a:b]], return_counts=True)
+                rows.append((own[0] % blocks, bucket, own.tobytes(), counts.astype("<i4").tobytes(), packed[kept[a:b]].tobytes()))
             if rows:
-                keys, anchors = zip(*rows)
-                bucket = pa.array(np.full(len(rows), group.column("bucket")[0].as_py()))
-                yield pa.RecordBatch.from_arrays([pa.array(keys), bucket, pa.array(anchors)], ["row_key", "bucket", "anchors"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["block", "bucket", "keys", "counts", "anchors"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, "block"):
+            join = lambda name, kind: np.frombuffer(b"".join(group.column(name).to_pylist()), kind)
+            packed, counts = join("anchors", ANCHORS), join("counts", "<i4")
+            row = np.repeat(join("keys", "<i8"), counts)
+            cells = pc.binary_length(group.column("counts")).to_numpy() // 4
+            bucket = np.repeat(np.repeat(group.column("bucket").to_numpy(), cells), counts)
+            order = np.lexsort((bucket, row))
+            row, bucket, packed = row[order], bucket[order], packed[order]
+            rows = []
+            for a, b in _split(row):
+                own, counts = np.unique(bucket[a:b], return_counts=True)
+                rows.append((row[a], own.tobytes(), counts.astype("<i4").tobytes(), packed[a:b].tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["row_key", "buckets", "counts", "anchors"])
 
     dealt = source.select("row_key", "text").mapInArrow(deal, "bucket long, keys binary, counts binary, anchors binary")
     dealt = dealt.repartition("bucket").sortWithinPartitions("bucket")
-    return dealt.mapInArrow(pick, "row_key long, bucket long, anchors binary")
+    # Anchors go back to their rows in blocks of rows, not one by one.
+    picked = dealt.mapInArrow(pick, "block long, bucket long, keys binary, counts binary, anchors binary")
+    picked = picked.repartition("block").sortWithinPartitions("block")
+    return picked.mapInArrow(gather, "row_key long, buckets binary, counts binary, anchors binary")
 
 
 def _spans(affected: DataFrame, length: int) -> DataFrame:
@@ -144,10 +172,9 @@ def _spans(affected: DataFrame, length: int) -> DataFrame:
     def ship(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             data, bounds = text_bytes(batch.column("text"))
-            lists = batch.column("held").to_pylist()
-            row = np.repeat(np.arange(len(lists)), [sum(len(h["anchors"]) // ANCHORS.itemsize for h in held) for held in lists])
-            packed = np.frombuffer(b"".join(h["anchors"] for held in lists for h in held), ANCHORS)
-            bucket = np.repeat([h["bucket"] for held in lists for h in held], [len(h["anchors"]) // ANCHORS.itemsize for held in lists for h in held])
+            join = lambda name, kind: np.frombuffer(b"".join(batch.column(name).to_pylist()), kind)
+            packed, bucket = join("anchors", ANCHORS), np.repeat(join("buckets", "<i8"), join("counts", "<i4"))
+            row = np.repeat(np.arange(len(batch)), pc.binary_length(batch.column("anchors")).to_numpy() // ANCHORS.itemsize)
             order = np.argsort(bucket, kind="stable")
             row, packed, bucket = row[order], packed[order], bucket[order]
             keys, ids = batch.column("row_key").to_numpy()[row], batch.column("doc_id").to_numpy()[row]
@@ -233,7 +260,6 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = False) -
     total = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     usable = source.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
     held = materialize(_repeated_anchors(usable, length, total // BUCKET_BYTES + 1), "repeated-anchors")
-    held = held.groupBy("row_key").agg(F.collect_list(F.struct("bucket", "anchors")).alias("held"))
     affected = materialize(usable.dropDuplicates(["row_key"]).join(held, "row_key"), "affected")
     spans = materialize(_spans(affected, length), "repeated-spans")
     spans = spans.groupBy("row_key").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
