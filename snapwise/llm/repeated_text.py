@@ -5,8 +5,10 @@ task needs more than one bucket of it:
 
 1. Every 50-byte window is assigned to the 24-byte string in it with the
    smallest hash, its anchor. Equal windows have equal anchors, so anchors deal
-   windows into buckets that can be sorted apart. Anchors that occur in one row
-   only are dropped first.
+   windows into buckets that can be sorted apart. Text around an anchor that a
+   smaller document of the same batch repeats is settled on the spot, so a
+   passage in very many documents reaches its bucket about once a batch.
+   Anchors that occur in one row only are dropped.
 2. The text around the remaining anchors is shipped to its bucket and its
    suffixes are sorted with a difference cover. Equal neighbours of 50 bytes or
    more are one repeated string; its smallest document keeps it.
@@ -97,10 +99,27 @@ def _split(values: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip(edges, edges[1:])
 
 
+def held_before(ids: np.ndarray, hashed: np.ndarray, begin: np.ndarray, end: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Whether a snippet ``data[begin:end]`` also stands in one of a smaller document."""
+    base = np.uint64(0x9E3779B97F4A7C15)
+    powers = np.full(len(data) + 1, base)
+    powers[0] = 1
+    powers = np.cumprod(powers)
+    values = mixed(np.arange(1, 257, dtype=np.uint64))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[data] * powers[:-1])])
+    # Brought to one power of the base, equal strings have equal sums wherever they stand.
+    content = (total[end] - total[begin]) * powers[len(data) - begin] + hashed + (end - begin).astype(np.uint64)
+    _, kind = np.unique(content, return_inverse=True)
+    least = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(least, kind, ids)
+    return least[kind] < ids
+
+
 def _repeated_anchors(source: DataFrame, length: int, buckets: int) -> DataFrame:
     """``(row_key, buckets, counts, anchors)``: anchors of each row that other rows hold too.
 
     ``anchors`` are ordered by bucket, with ``counts`` of them in each of ``buckets``.
+    Negative buckets hold settled ones: all their windows are repeats.
     """
 
     blocks = buckets // BLOCK + 1
@@ -113,6 +132,8 @@ def _repeated_anchors(source: DataFrame, length: int, buckets: int) -> DataFrame
                 hashed, first, last = find_anchors(data, bounds, length)
                 row = np.searchsorted(bounds, first, side="right") - 1
                 bucket = ((hashed >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+                settled = held_before(batch.column("doc_id").to_numpy()[row], hashed, first, last + length, data)
+                bucket = np.where(settled, -1 - keys[row] % buckets, bucket)
                 order = np.lexsort((row, bucket))
                 packed = np.empty(len(order), ANCHORS)
                 packed["hash"], packed["start"], packed["more"] = hashed[order], (first - bounds[row])[order], (last - first)[order]
@@ -131,12 +152,13 @@ def _repeated_anchors(source: DataFrame, length: int, buckets: int) -> DataFrame
             hashed, own = packed["hash"][order], row[order]
             starts = np.flatnonzero(np.concatenate([[True], hashed[1:] != hashed[:-1]]))
             several = np.minimum.reduceat(own, starts) != np.maximum.reduceat(own, starts)
-            kept = order[np.repeat(several, np.diff(np.append(starts, len(own))))]
+            bucket = group.column("bucket")[0].as_py()
+            kept = order[np.repeat(several | (bucket < 0), np.diff(np.append(starts, len(own))))]
             kept = kept[np.lexsort((packed["start"][kept], row[kept], row[kept] % blocks))]
             if len(kept):  # a repeated row has the same anchors again
                 own, start = row[kept], packed["start"][kept]
                 kept = kept[np.concatenate([[True], (own[1:] != own[:-1]) | (start[1:] != start[:-1])])]
-            bucket, rows = group.column("bucket")[0].as_py(), []
+            rows = []
             for a, b in _split(row[kept] % blocks):
                 own, counts = np.unique(row[kept[a:b]], return_counts=True)
                 rows.append((own[0] % blocks, bucket, own.tobytes(), counts.astype("<i4").tobytes(), packed[kept[a:b]].tobytes()))
@@ -158,7 +180,7 @@ def _repeated_anchors(source: DataFrame, length: int, buckets: int) -> DataFrame
                 rows.append((row[a], own.tobytes(), counts.astype("<i4").tobytes(), packed[a:b].tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["row_key", "buckets", "counts", "anchors"])
 
-    dealt = source.select("row_key", "text").mapInArrow(deal, "bucket long, keys binary, counts binary, anchors binary")
+    dealt = source.select("row_key", "doc_id", "text").mapInArrow(deal, "bucket long, keys binary, counts binary, anchors binary")
     dealt = dealt.repartition("bucket").sortWithinPartitions("bucket")
     # Anchors go back to their rows in blocks of rows, not one by one.
     picked = dealt.mapInArrow(pick, "block long, bucket long, keys binary, counts binary, anchors binary")
@@ -178,7 +200,7 @@ def _spans(affected: DataFrame, length: int) -> DataFrame:
             order = np.argsort(bucket, kind="stable")
             row, packed, bucket = row[order], packed[order], bucket[order]
             keys, ids = batch.column("row_key").to_numpy()[row], batch.column("doc_id").to_numpy()[row]
-            begin, size = bounds[row] + packed["start"], packed["more"].astype(np.int64) + length
+            begin, size = bounds[row] + packed["start"], np.where(bucket < 0, 0, packed["more"].astype(np.int64) + length)
             rows = [
                 (bucket[a], keys[a:b].tobytes(), ids[a:b].tobytes(), packed[a:b].tobytes(), data[_ranges(begin[a:b], size[a:b])].tobytes())
                 for a, b in _split(bucket)
@@ -191,7 +213,11 @@ def _spans(affected: DataFrame, length: int) -> DataFrame:
             for group in sorted_groups(batches, "bucket"):
                 join = lambda name, kind: np.frombuffer(b"".join(group.column(name).to_pylist()), kind)
                 keys, ids, packed, text = join("keys", "<i8"), join("ids", "<i8"), join("anchors", ANCHORS), join("text", np.uint8)
-                at, start, end = repeated_windows(ids, packed["hash"], packed["more"].astype(np.int64), text, length)
+                more = packed["more"].astype(np.int64)
+                if group.column("bucket")[0].as_py() < 0:
+                    at, start, end = np.arange(len(ids)), np.zeros(len(ids), np.int64), more + length
+                else:
+                    at, start, end = repeated_windows(ids, packed["hash"], more, text, length)
                 begin = packed["start"][at].astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(keys[at]), pa.array(begin + start), pa.array(begin + end)], ["row_key", "start", "end"])
 
