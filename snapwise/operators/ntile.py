@@ -53,6 +53,17 @@ def ntile_buckets(
     """Add column ``out`` = NTILE(``k``) over ``partition_by`` ordered by
     ``value`` ascending with NULLs last, then ``tiebreak`` ascending.
 
+    """
+    placed = numbered(df, [value, *tiebreak], partition_by, rows_per_range)
+    return placed.withColumn(out, bucket_of(F.col("_position"), F.col("_total"), k)).drop("_position", "_total")
+
+
+def numbered(
+    df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = (), rows_per_range: int = ROWS_PER_RANGE
+) -> DataFrame:
+    """Add ``_position``, each row's place from 0 within ``partition_by`` in
+    ascending order (NULLs last), and ``_total``, the rows there.
+
     The input is checkpointed once (to the session's checkpoint folder) so
     the row count, the range sampling and the ranking read it instead of
     recomputing its lineage.
@@ -61,11 +72,7 @@ def ntile_buckets(
     checkpoint_root(df.sparkSession)
     base = df.checkpoint(eager=True)
     ranges = max(1, math.ceil(base.count() / rows_per_range))
-    order = (
-        [F.col(p).asc_nulls_last() for p in parts]
-        + [F.col(value).asc_nulls_last()]
-        + [F.col(c).asc_nulls_last() for c in tiebreak]
-    )
+    order = [F.col(c).asc_nulls_last() for c in (*parts, *order_by)]
     local = (
         base.repartitionByRange(ranges, *order)
         .sortWithinPartitions(*order)
@@ -93,6 +100,4 @@ def ntile_buckets(
     small = F.broadcast(sizes.drop("_n")) if not parts else bounded_broadcast(sizes.drop("_n"))
     joined = local.join(small, parts + ["_range"])
     position = F.col("_offset") + F.col("_local") - F.col("_first")
-    return joined.withColumn(out, bucket_of(position, F.col("_total"), k)).drop(
-        "_range", "_local", "_first", "_offset", "_total"
-    )
+    return joined.withColumn("_position", position).drop("_range", "_local", "_first", "_offset")

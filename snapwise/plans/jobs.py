@@ -8,13 +8,18 @@ folder and return the table read back.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapwise.plans import analyses, ingest, latest_measures, models, profiling, quality_checks, rejections, reports
+from snapwise.plans import (
+    analyses, delivery_check, ingest, latest_measures, models, profiling, quality_checks, rejections, reports, staging, trends
+)
 from snapwise.plans.pipeline import Pipeline
 from snapwise.session import warehouse_root
-from snapwise.sources.raw import RAW_ALL_TABLES, RawTables
+from snapwise.sources.raw import RAW_ALL_TABLES, RAW_MEASURE_TABLES, LoadedTables, RawTables, TablesAsOf
 from snapwise.streaming import files as files_stream
 from snapwise.streaming import measures as measures_stream
 from snapwise.sources.sinks import read_table, table_exists, write_table
@@ -146,7 +151,7 @@ def top_charging_providers_by_state(spark: SparkSession, folder: str) -> DataFra
 # checks ---------------------------------------------------------------------
 
 
-def _suite_tables(p: Pipeline, dim: DataFrame, fact: DataFrame, mart: DataFrame) -> dict[str, DataFrame]:
+def _suite_tables(p: Pipeline) -> dict[str, DataFrame]:
     return {
         "stg_provider": p.stg_provider,
         "stg_complications_deaths": p.stg_complications_deaths,
@@ -157,20 +162,29 @@ def _suite_tables(p: Pipeline, dim: DataFrame, fact: DataFrame, mart: DataFrame)
         "stg_footnotes": p.stg_footnotes,
         "int_quality_measures": p.int_quality_measures,
         "int_provider_costs": p.int_provider_costs,
-        "dim_provider": dim,
-        "fct_quality": fact,
-        "mart_cost_vs_quality": mart,
+        "dim_provider": p.dim_provider,
+        "fct_quality": p.fct_quality,
+        "mart_cost_vs_quality": p.mart_cost_vs_quality,
     }
 
 
-# Stages the check suite reads many times, checkpointed once per run.
+# Stages the check suite reads many times, stored once per run.
 SUITE_SHARED = ("stg_provider", "int_quality_measures")
 
 
 def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Run the 33 declared checks over freshly computed results."""
     p = Pipeline(spark, folder).materialize(*SUITE_SHARED)
-    return quality_checks.run_suite(_suite_tables(p, p.dim_provider, p.fct_quality, p.mart_cost_vs_quality))
+    return quality_checks.run_suite(_suite_tables(p))
+
+
+def _build(spark: SparkSession, folder: str, p: Pipeline, under: str = "") -> DataFrame:
+    """Write the three marts, each read back by all that follows, and check everything built."""
+    p.materialize(*SUITE_SHARED)
+    p.dim_provider = _written(spark, folder, f"{under}dim_provider", p.dim_provider)
+    p.fct_quality = _written(spark, folder, f"{under}fct_quality", p.fct_quality, ["vintage"])
+    p.mart_cost_vs_quality = _written(spark, folder, f"{under}mart_cost_vs_quality", p.mart_cost_vs_quality)
+    return quality_checks.run_suite(_suite_tables(p))
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,11 +194,7 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     (replacing earlier versions) and read back, so the checks and any later
     analysis see exactly the stored tables. A rerun rebuilds from scratch.
     """
-    p = Pipeline(spark, folder).materialize(*SUITE_SHARED)
-    dim = _written(spark, folder, "dim_provider", p.dim_provider)
-    fact = _written(spark, folder, "fct_quality", p.fct_quality, ["vintage"])
-    mart = _written(spark, folder, "mart_cost_vs_quality", p.mart_cost_vs_quality)
-    return quality_checks.run_suite(_suite_tables(p, dim, fact, mart))
+    return _build(spark, folder, Pipeline(spark, folder))
 
 
 def payment_ratio_warnings(spark: SparkSession, folder: str) -> DataFrame:
@@ -514,3 +524,117 @@ def drg_charge_outliers(spark: SparkSession, folder: str) -> DataFrame:
 def ownership_quality_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Charges and outcomes per ownership type and charge quartile."""
     return reports.ownership_quality_gap(Pipeline(spark, folder).mart_cost_vs_quality)
+
+
+# trends and robustness of the finding ----------------------------------------
+
+
+def survey_item_trend_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of each state's mean survey answers from release to release."""
+    return trends.survey_item_trend_by_state(staging.stg_hcahps(RawTables(spark, folder).hcahps, keep=("state",)))
+
+
+def measure_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Which measures and survey stars move together across providers."""
+    p = Pipeline(spark, folder)
+    return trends.measure_correlations(p.int_quality_measures, p.stg_hcahps)
+
+
+def charge_growth_vs_quality_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of quality outcomes against growth of charges, over the same providers."""
+    p = Pipeline(spark, folder)
+    return trends.charge_growth_vs_quality_change(p.int_provider_costs, p.fct_quality, p.stg_hcahps, p.stg_provider)
+
+
+def case_mix_adjusted_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline finding with charges relative to the billing groups treated."""
+    p = Pipeline(spark, folder)
+    return trends.case_mix_adjusted_findings(p.stg_inpatient_charges, p.mart_cost_vs_quality)
+
+
+def findings_by_release_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline finding as it stood when each year's charges had been loaded."""
+    charges = staging.stg_inpatient_charges(RawTables(spark, folder).inpatient_charges, keep=("loaded_at",))
+    loaded = charges.where("release_year is not null").groupBy("release_year").agg(F.unix_micros(F.max("loaded_at")).alias("as_of"))
+
+    def findings(year: int, as_of: int) -> DataFrame:
+        p = Pipeline(spark, folder, raw=TablesAsOf(spark, folder, as_of, year))
+        found = analyses.cost_vs_quality_findings(p.mart_cost_vs_quality)
+        return found.select(F.lit(year).cast("long").alias("release_year"), F.timestamp_micros(F.lit(as_of)).alias("as_of"), *found.columns)
+
+    years = [findings(r["release_year"], r["as_of"]) for r in loaded.orderBy("release_year").collect()]
+    # Without charges there is no year; the finding over all rows is then empty too.
+    return reduce(DataFrame.unionByName, years) if years else findings(0, 0)
+
+
+def publish_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and store the mart once, and publish the figures of the three analyses over it."""
+    p = Pipeline(spark, folder)
+    mart = _written(spark, folder, "mart_cost_vs_quality", p.mart_cost_vs_quality)
+    results = {
+        "cost_vs_quality_findings": analyses.cost_vs_quality_findings(mart),
+        "safety_net_quality_gap": analyses.safety_net_quality_gap(mart),
+        "patient_experience_breakdown": analyses.patient_experience_breakdown(mart, p.stg_hcahps, p.newest.get("survey_vintage")),
+    }
+    figures = [trends.as_figures(name, result) for name, result in results.items()]
+    return _written(spark, folder, "published_findings", reduce(DataFrame.unionByName, figures))
+
+
+def refresh_changed_releases(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
+    """Rewrite the releases of the stored quality fact that rows loaded at or after ``since`` touch.
+
+    ``since`` defaults to midnight UTC on the newest release. Where no fact is
+    stored yet, it is first built from the rows loaded before. Returns the rows
+    of each changed release before and after.
+    """
+    p = Pipeline(spark, folder)
+    measures = reduce(DataFrame.unionByName, [p.raw.read(t).select("vintage", "loaded_at") for t in RAW_MEASURE_TABLES])
+    if since is None:
+        newest = measures.agg(F.max("vintage")).first()[0] or "1970-01-01"
+        since = datetime.fromisoformat(newest).replace(tzinfo=timezone.utc)
+    moment = round(since.timestamp()) * 1_000_000 + since.microsecond
+    loads = measures.unionByName(p.raw.footnote_crosswalk.select("vintage", "loaded_at"))
+    late = loads.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(moment))).select("vintage").distinct()
+    changed = [r["vintage"] for r in late.collect()]  # release labels, a handful
+
+    path = f"{warehouse_root(spark, folder)}/fct_quality"
+    earlier = Pipeline(spark, folder, raw=TablesAsOf(spark, folder, moment - 1)).fct_quality
+    if not table_exists(spark, path):
+        write_table(earlier, path, ["vintage"])
+    touched = F.col("vintage").isin(changed)
+    write_table(p.fct_quality.where(touched), path, ["vintage"], replace_partitions_only=True)
+
+    def sizes(fact: DataFrame, name: str) -> DataFrame:
+        return fact.where(touched).groupBy("vintage").agg(F.count(F.lit(1)).alias(name))
+
+    releases = spark.createDataFrame([(v,) for v in changed], "vintage string")
+    counted = releases.join(sizes(earlier, "before"), "vintage", "left").join(sizes(read_table(spark, path, earlier.schema), "after"), "vintage", "left")
+    return counted.select(
+        "vintage", F.coalesce("before", F.lit(0)).cast("long").alias("n_rows_before"), F.coalesce("after", F.lit(0)).cast("long").alias("n_rows_after")
+    )
+
+
+# deliveries -----------------------------------------------------------------
+
+
+def check_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing files, changed columns and malformed records of every delivered release.
+
+    Malformed records are kept in the table ``malformed_records``.
+    """
+    report, malformed = delivery_check.check_delivery(RawTables(spark, folder).source_files)
+    write_table(malformed, f"{warehouse_root(spark, folder)}/malformed_records")
+    return report
+
+
+def deliveries_to_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """From the delivered files to the headline finding: load, build, check, answer.
+
+    The marts and the results of the checks are stored under ``delivered``.
+    """
+    tables = {r["table_name"] for r in load_snapshot_files(spark, folder).collect()}
+    if load_charge_releases(spark, folder).count():
+        tables.add("INPATIENT_CHARGES")
+    p = Pipeline(spark, folder, raw=LoadedTables(spark, _raw_root(spark, folder), tables))
+    _written(spark, folder, "delivered/quality_checks", _build(spark, folder, p, "delivered/"))
+    return analyses.cost_vs_quality_findings(p.mart_cost_vs_quality)

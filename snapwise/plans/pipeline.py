@@ -13,30 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapwise.plans import intermediate, marts, staging
-from snapwise.session import checkpoint_root
 from snapwise.sources.raw import RawTables
+from snapwise.sources.sinks import materialize
 
 
 class Pipeline:
-    """Staging, intermediate and mart plans over ``folder``'s raw tables."""
+    """Staging, intermediate and mart plans over ``folder``'s raw tables, or over ``raw``."""
 
-    def __init__(self, spark: SparkSession, folder: str, rows_per_range: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str, rows_per_range: int | None = None, raw: RawTables | None = None):
         self.spark = spark
         self.folder = folder
-        self.raw = RawTables(spark, folder)
+        self.raw = raw or RawTables(spark, folder)
         self.rows_per_range = rows_per_range
 
     def materialize(self, *names: str) -> Pipeline:
-        """Checkpoint the named stages once; every plan built afterwards reads them.
+        """Store the named stages once; every plan built afterwards reads them.
 
         For jobs that consume a stage many times (the check suite reads the
         quality measures in a dozen aggregates), this replaces repeated scans
-        and parsing of the raw text with one write to the shared checkpoint
-        folder. Call it before touching any stage built on the named ones.
+        and parsing of the raw text with one Parquet table in the shared
+        scratch folder, of which each reader loads only its columns. Call it before touching any stage built on the named ones.
         """
-        checkpoint_root(self.spark)
         for name in names:
-            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+            self.__dict__[name] = materialize(getattr(self, name), name.replace("_", "-"))
         return self
 
     # staging

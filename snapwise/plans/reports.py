@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapwise.functions import ccn, safe_ratio
 from snapwise.operators.lookup import bounded_broadcast
-from snapwise.operators.ntile import ntile_buckets
+from snapwise.operators.ntile import ntile_buckets, numbered
 from snapwise.operators.releases import next_label_of, position_of, release_labels, with_position
 from snapwise.operators.runs import validity_intervals
 from snapwise.operators.snapshot import latest_snapshot
@@ -70,52 +70,47 @@ def provider_charge_trend(costs: DataFrame) -> DataFrame:
 def measure_benchmarks(int_quality: DataFrame) -> DataFrame:
     """Exact score distribution per measure and release.
 
-    ``percentile`` keeps one counter per distinct score, not every row, and
-    merges partial results across tasks.
+    Rows are numbered in score order over ranges, so no task holds a whole
+    measure; each percentile interpolates between the two rows around it.
     """
-    scored = int_quality.where(F.col("score").isNotNull())
-    agg = scored.groupBy("measure_domain", "measure_id", "vintage").agg(
+    keys = ["measure_domain", "measure_id", "vintage"]
+    scored = int_quality.where(F.col("score").isNotNull()).select(*keys, "score", "provider_ccn")
+    placed = numbered(scored, ["score", "provider_ccn"], keys)
+    at = {name: share * (F.col("_total") - 1) for name, share in (("p10", 0.1), ("p50", 0.5), ("p90", 0.9))}
+
+    def score_at(place: Column) -> Column:
+        return F.max(F.when(F.col("_position") == place, F.col("score")))
+
+    agg = placed.groupBy(*keys, "_total").agg(
         F.count(F.lit(1)).alias("n_scored"),
         F.min("score").alias("min_score"),
         F.max("score").alias("max_score"),
         F.avg("score").alias("mean_score"),
-        F.percentile("score", [0.1, 0.5, 0.9]).alias("_p"),
-    )
-    return agg.select(
-        "measure_domain",
-        "measure_id",
-        "vintage",
-        "n_scored",
-        "min_score",
-        "max_score",
-        "mean_score",
-        F.col("_p")[0].alias("p10"),
-        F.col("_p")[1].alias("p50"),
-        F.col("_p")[2].alias("p90"),
+        *[score_at(F.floor(place)).alias(f"_{name}_low") for name, place in at.items()],
+        *[score_at(F.ceil(place)).alias(f"_{name}_high") for name, place in at.items()],
     )
 
+    def between(name: str) -> Column:
+        low, high = F.col(f"_{name}_low"), F.col(f"_{name}_high")
+        return (low + (at[name] - F.floor(at[name])) * (high - low)).alias(name)
+
+    return agg.select(*keys, "n_scored", "min_score", "max_score", "mean_score", *map(between, at))
+
 
 def measure_percentile_ranks(int_quality: DataFrame) -> DataFrame:
     """Percentile rank of every newest-release score within its measure.
 
-    Rows are reduced to one count per distinct score first; the running
-    count of lower scores is a window over those distinct values only, and
-    is joined back to the rows on (measure, score).
+    Rows are numbered in score order over ranges, so no task holds a whole
+    measure. The first place of a score counts the lower ones, and is joined
+    back to the rows on (measure, score).
     """
-    rows = latest_snapshot(int_quality, "vintage").where(F.col("score").isNotNull())
     keys = ["measure_domain", "measure_id"]
-    per_score = rows.groupBy(*keys, "score").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*keys).orderBy("score")
-    ranks = per_score.select(
-        *keys,
-        "score",
-        F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_lower"),
-        F.sum("_n").over(Window.partitionBy(*keys)).alias("_total"),
-    )
+    columns = ["quality_measure_key", "provider_ccn", *keys, "score"]
+    rows = latest_snapshot(int_quality, "vintage").where(F.col("score").isNotNull()).select(*columns)
+    placed = numbered(rows, ["score", "provider_ccn"], keys)
+    lower = placed.groupBy(*keys, "score").agg(F.min("_position").alias("_lower"))
     pct = F.when(F.col("_total") == 1, F.lit(0.0)).otherwise(F.col("_lower") / (F.col("_total") - 1))
-    return rows.join(ranks, keys + ["score"]).select(
-        "quality_measure_key", "provider_ccn", "measure_domain", "measure_id", "score", pct.alias("pct_rank")
-    )
+    return placed.join(lower, keys + ["score"]).select(*columns, pct.alias("pct_rank"))
 
 
 def safety_net_payment_ratio(costs: DataFrame, dim: DataFrame) -> DataFrame:

@@ -148,10 +148,11 @@ def stg_spending_per_patient(raw: DataFrame) -> DataFrame:
     return stage_measures(raw, MEASURE_SOURCES["spending_per_patient"])
 
 
-def stg_hcahps(raw: DataFrame) -> DataFrame:
+def stg_hcahps(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Patient survey: five numeric values and four separate footnotes.
 
-    Retired survey items are kept; the marts pick what they need.
+    Retired survey items are kept; the marts pick what they need. ``keep``
+    passes extra raw columns through unchanged.
     """
     return raw.where(
         F.col("facility_id").isNotNull() & F.col("hcahps_measure_id").isNotNull()
@@ -174,6 +175,7 @@ def stg_hcahps(raw: DataFrame) -> DataFrame:
         to_day("end_date").alias("measurement_end"),
         to_vintage_date("vintage").alias("vintage_date"),
         F.col("vintage"),
+        *[F.col(c) for c in keep],
     )
 
 
@@ -200,7 +202,7 @@ def valid_discharges(raw: DataFrame) -> Column:
     return F.coalesce(to_whole("tot_dschrgs") > 0, F.lit(False))
 
 
-def stg_inpatient_charges(raw: DataFrame) -> DataFrame:
+def stg_inpatient_charges(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Inpatient charges: rows with a provider id and positive discharges."""
     return raw.where(F.col("rndrng_prvdr_ccn").isNotNull() & valid_discharges(raw)).select(
         ccn("rndrng_prvdr_ccn").alias("provider_ccn"),
@@ -211,4 +213,5 @@ def stg_inpatient_charges(raw: DataFrame) -> DataFrame:
         to_number("avg_tot_pymt_amt").alias("avg_total_payment"),
         to_number("avg_mdcr_pymt_amt").alias("avg_medicare_payment"),
         to_whole("release_year").alias("release_year"),
+        *[F.col(c) for c in keep],
     )

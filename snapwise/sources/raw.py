@@ -10,6 +10,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from snapwise.functions import to_whole
+from snapwise.sources.sinks import read_table
 
 # The six snapshot sources that carry a provider id, in load order.
 RAW_PROVIDER_TABLES = [
@@ -127,3 +131,40 @@ class RawTables:
     @cached_property
     def source_files(self) -> DataFrame:
         return self.read("source_files")
+
+
+class TablesAsOf(RawTables):
+    """The raw tables as they stood at a time: rows loaded later are absent.
+
+    ``as_of`` is in microseconds since 1970 UTC; charges of years above
+    ``last_year`` are left out too.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, as_of: int, last_year: int | None = None):
+        super().__init__(spark, folder)
+        self.as_of = as_of
+        self.last_year = last_year
+
+    def read(self, name: str) -> DataFrame:
+        rows = super().read(name).where(F.col("loaded_at") <= F.timestamp_micros(F.lit(self.as_of)))
+        if name == "inpatient_charges" and self.last_year is not None:
+            rows = rows.where(F.coalesce(to_whole("release_year") <= self.last_year, F.lit(True)))
+        return rows
+
+
+class LoadedTables(RawTables):
+    """The raw tables that loading delivered files wrote under ``folder``.
+
+    ``tables`` names those that had a file; the others are empty. A column that
+    no file delivered is NULL.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, tables: set[str]):
+        super().__init__(spark, folder)
+        self.tables = tables
+
+    def read(self, name: str) -> DataFrame:
+        stored = "HOSPITAL_GENERAL_INFO" if name == "hospital_info" else name.upper()
+        if stored not in self.tables:
+            return self.spark.createDataFrame([], RAW_SCHEMAS[name])
+        return read_table(self.spark, f"{self.folder}/{stored}", RAW_SCHEMAS[name])
