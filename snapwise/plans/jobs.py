@@ -592,7 +592,7 @@ def refresh_changed_releases(spark: SparkSession, folder: str, since: datetime |
     if since is None:
         newest = measures.agg(F.max("vintage")).first()[0] or "1970-01-01"
         since = datetime.fromisoformat(newest).replace(tzinfo=timezone.utc)
-    moment = round(since.timestamp()) * 1_000_000 + since.microsecond
+    moment = int(since.replace(microsecond=0).timestamp()) * 1_000_000 + since.microsecond
     loads = measures.unionByName(p.raw.footnote_crosswalk.select("vintage", "loaded_at"))
     late = loads.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(moment))).select("vintage").distinct()
     changed = [r["vintage"] for r in late.collect()]  # release labels, a handful
