@@ -8,7 +8,8 @@ filter's strongest response, and a logistic layer turns these into a score.
 The network is trained in numpy, in one task, on a bounded sample of labelled
 documents. The first column of the table starts from how surely a hashed word
 tells toxic from clean documents, which makes a few passes enough. Decision
-thresholds are calibrated by language on documents set aside from training.
+thresholds are calibrated by language on all labelled documents, each scored by
+a network that was not trained on it.
 """
 
 from __future__ import annotations
@@ -32,8 +33,12 @@ FILTERS = 4
 DEPTH = 6
 PREFIXES = (4, 5, 6)
 PUNCTUATION = ".,;:!?\"'()[]{}<>|/\\*#$%&-_=+~`"
-# Languages with fewer toxic documents set aside use the common threshold.
+# Languages with fewer documents labelled toxic use the common threshold.
 LEAST_TOXIC = 10
+# Thresholds to choose from.
+OPTIONS = np.linspace(0.05, 0.95, 19)
+# Parts of the training sample; each is scored by a network trained on the others.
+FOLDS = 5
 
 
 def word_rows(words: pa.Array) -> np.ndarray:
@@ -189,48 +194,87 @@ def fit(texts: pa.Array, toxic: np.ndarray, passes: int = 4, rate: float = 0.05,
     return network
 
 
-def best_threshold(scores: np.ndarray, toxic: np.ndarray) -> float:
-    """The threshold with the best F1; of equal ones, the nearest to one half."""
-    options = np.linspace(0.05, 0.95, 19)
-    hits = scores[:, None] >= options
-    right = (hits & (toxic[:, None] == 1)).sum(axis=0)
-    f1 = 2 * right / np.maximum(hits.sum(axis=0) + (toxic == 1).sum(), 1)
-    return float(min(zip(-f1, abs(options - 0.5), options))[2])
+def best_threshold(scores: np.ndarray, toxic: np.ndarray, times: np.ndarray | None = None) -> float:
+    """The threshold with the best F1; of equal ones, the nearest to one half.
+
+    With ``times``, each score counts for that many documents.
+    """
+    times = np.ones(len(scores), np.int64) if times is None else times
+    hits = (scores[:, None] >= OPTIONS) * times[:, None]
+    right = hits[toxic == 1].sum(axis=0)
+    f1 = 2 * right / np.maximum(hits.sum(axis=0) + times[toxic == 1].sum(), 1)
+    return float(min(zip(-f1, abs(OPTIONS - 0.5), OPTIONS))[2])
 
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000) -> tuple[bytes, dict[str, float]]:
-    """Fit on at most ``max_rows`` labelled documents, picked by hash of the id.
+    """Fit on at most ``max_rows`` labelled documents, picked by hash of the id,
+    and choose thresholds on all labelled documents.
 
     Returns the stored network and thresholds by language; ``""`` holds the
     common one. Of several labels of one document the highest counts; NULL
     labels and ids are ignored. Without documents of both kinds every score is
     the share of toxic ones.
     """
-    known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("_toxic"))
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    rows = docs.select("doc_id", "text", "lang").join(F.broadcast(sample), "doc_id").repartition(1)
+    known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
+    known = known.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg((F.max("toxic") > 0).cast("int").alias("_toxic"))
+    typed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string"))
+    networks, last = _fit_folds(typed, known, max_rows)
+    if not networks:
+        return fit(pa.array([], pa.string()), np.zeros(0, np.int64)).to_bytes(), {"": 0.5}
+    return networks[FOLDS], _thresholds(typed, known, networks, last)
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("lang", pa.string()), ("_toxic", pa.int32())]))
+
+def _fold_of(key: Column) -> Column:
+    return F.pmod(key, F.lit(FOLDS)).cast("int")
+
+
+def _fit_folds(docs: DataFrame, known: DataFrame, max_rows: int) -> tuple[dict[int, bytes], int]:
+    """A network without each fold of the sample and, as number ``FOLDS``, one of
+    all of it; and the last hash in the sample. Each is trained in its own task."""
+    sample = known.withColumn("_key", F.xxhash64("doc_id")).orderBy("_key", "doc_id").limit(max_rows)
+    uses = F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS)), _fold_of(F.col("_key")))
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").withColumn("_network", F.explode(uses))
+
+    def task(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        toxic = (table.column("_toxic").to_numpy() > 0).astype(np.int64)
-        texts = table.column("text").combine_chunks()
-        aside = np.arange(len(toxic)) % 5 == 4
-        network = fit(texts.filter(pa.array(~aside)), toxic[~aside])
-        scores = network.scores(texts.filter(pa.array(aside))) if aside.any() else np.zeros(0)
-        lang = np.array([x or "" for x in table.column("lang").to_pylist()], object)[aside]
-        limits = {"": best_threshold(scores, toxic[aside]) if toxic[aside].any() else 0.5}
-        for name in sorted(set(lang) - {""}):
-            own = lang == name
-            if toxic[aside][own].sum() >= LEAST_TOXIC:
-                limits[name] = best_threshold(scores[own], toxic[aside][own])
-        yield pa.RecordBatch.from_pydict({"network": pa.array([network.to_bytes()], pa.binary()), "limits": [list(limits.items())]}, schema=pa.schema([("network", pa.binary()), ("limits", pa.map_(pa.string(), pa.float64()))]))
-
-    typed = rows.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string"), F.col("_toxic").cast("int"))
-    model = typed.mapInArrow(task, "network binary, limits map<string,double>").first()
-    if model is None:
-        return fit(pa.array([], pa.string()), np.zeros(0, np.int64)).to_bytes(), {"": 0.5}
-    return bytes(model["network"]), dict(model["limits"])
+        network = fit(table.column("text").combine_chunks(), table.column("_toxic").to_numpy().astype(np.int64))
+        last = pc.max(table.column("_key")).as_py()
+        return pa.table({"number": table.column("_network")[:1], "network": pa.array([network.to_bytes()], pa.binary()), "last": [last]})
+
+    found = rows.groupBy("_network").applyInArrow(task, "number int, network binary, last long").collect()
+    return {r["number"]: bytes(r["network"]) for r in found}, max((r["last"] for r in found), default=0)
+
+
+def _thresholds(docs: DataFrame, known: DataFrame, networks: dict[int, bytes], last: int) -> dict[str, float]:
+    """The best threshold overall (``""``) and of each language, from counts of
+    toxic and clean documents between neighbouring options."""
+    key = F.xxhash64("doc_id")
+    number = F.when(key <= last, _fold_of(key)).otherwise(FOLDS)
+    shared = docs.sparkSession.sparkContext.broadcast(networks)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trained = {number: Network.from_bytes(raw) for number, raw in shared.value.items()}
+        for batch in bounded(batches):
+            numbers = batch.column("_network").to_numpy()
+            passed = np.zeros(len(numbers), np.int32)
+            for n in np.unique(numbers):
+                own = numbers == n
+                # A fold that is the whole sample leaves no other network.
+                scores = trained.get(n, trained[FOLDS]).scores(batch.column("text").filter(pa.array(own)))
+                passed[own] = np.searchsorted(OPTIONS, scores, side="right")
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), pa.array(passed)], ["doc_id", "lang", "passed"])
+
+    scored = docs.where("doc_id is not null").withColumn("_network", number).mapInArrow(task, "doc_id long, lang string, passed int")
+    counted = scored.join(known, "doc_id").groupBy("lang", "passed", "_toxic").count().collect()
+    lang = np.array([r["lang"] or "" for r in counted], object)
+    scores = np.array([0, *OPTIONS])[[r["passed"] for r in counted]]
+    toxic, times = (np.array([r[c] for r in counted], np.int64) for c in ("_toxic", "count"))
+    limits = {"": best_threshold(scores, toxic, times) if toxic.any() else 0.5}
+    for name in sorted(set(lang) - {""}):
+        own = lang == name
+        if times[own & (toxic == 1)].sum() >= LEAST_TOXIC:
+            limits[name] = best_threshold(scores[own], toxic[own], times[own])
+    return limits
 
 
 def score_toxicity(docs: DataFrame, model: tuple[bytes, dict[str, float]], score: str = "score", threshold: str = "threshold") -> DataFrame:

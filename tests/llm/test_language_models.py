@@ -92,6 +92,25 @@ def test_classifier_finds_held_out_insults(spark):
     assert score_toxicity(docs.limit(0), train(docs, labels.limit(0))).count() == 0
 
 
+@pytest.mark.parametrize("max_rows", [10_000, 300])
+def test_thresholds_count_all_labelled_documents(spark, max_rows):
+    rows = [(i, text, "es" if i % 60 == 0 or i % 7 == 1 else "en", toxic) for i, text, _, toxic in made_up_comments(900, 2)]
+    docs = spark.createDataFrame([r[:3] for r in rows], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(r[0], r[3]) for r in rows], "doc_id long, toxic int")
+    assert 10 <= sum(r[3] for r in rows if r[2] == "es") < 50
+    network, limits = train(docs, labels, max_rows)
+    assert set(limits) == {"", "en", "es"}
+    found = score_toxicity(docs, (network, limits)).collect()
+    assert np.mean([(r.score >= r.threshold) == (row[3] == 1) for r, row in zip(found, rows)]) > 0.95
+
+
+def test_counted_scores_give_the_same_threshold():
+    draw = np.random.default_rng(3)
+    scores, toxic = draw.random(500).round(1), draw.integers(0, 2, 500)
+    kinds, times = np.unique(np.stack([scores, toxic]), axis=1, return_counts=True)
+    assert best_threshold(*kinds, times) == best_threshold(scores, toxic)
+
+
 def test_without_both_labels_scores_are_the_prior():
     network = fit(pa.array(["a b", None]), np.array([0, 0]))
     assert (network.scores(pa.array(["a", "", None])) < 0.01).all()
