@@ -63,8 +63,9 @@ class OpenSequences:
 class WordTokenizer:
     """Token ids of texts under a byte-level BPE file, cached by word.
 
-    Such a vocabulary never joins a character to a space that follows it, so a
-    text without double spaces can be tokenised word by word.
+    A text can be cut before every space and tokenised word by word unless it
+    holds a token of the vocabulary that runs across such a cut, as some runs of
+    spaces and no-break spaces do. Texts with one are tokenised whole.
     """
 
     def __init__(self, path: str):
@@ -76,14 +77,17 @@ class WordTokenizer:
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes written as themselves
         hidden = [b for b in range(256) if b not in shown]
         byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        ranks = {
+            bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special
+        }
         self.encoding = tiktoken.Encoding(
             "byte_bpe",
             pat_str=r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+",
-            mergeable_ranks={
-                bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special
-            },
+            mergeable_ranks=ranks,
             special_tokens=special,
         )
+        across = {token.decode(errors="ignore") for token in ranks if b" " in token[1:]}
+        self.across = [t for t in across if not any(other != t and other in t for other in across)]
         self.special = list(special)
         self.cache: dict[str, np.ndarray] = {}
 
@@ -97,8 +101,8 @@ class WordTokenizer:
         words, codes, bounds = coded_words(texts, lower=False, pattern=" ")
         if len(self.cache) > MAX_CACHED_WORDS:
             self.cache.clear()
-        known = []
-        for word in words.to_pylist():
+        known, listed = [], words.to_pylist()
+        for word in listed:
             ids = self.cache.get(word)
             if ids is None:
                 ids = self.cache[word] = self.encode(" " + word)
@@ -106,13 +110,15 @@ class WordTokenizer:
         sizes = np.fromiter(map(len, known), np.int64, len(known))
         starts = np.cumsum(sizes) - sizes
         pool = np.concatenate(known) if known else np.zeros(0, np.uint32)
-        blank = {i for i, w in enumerate(words.to_pylist()) if not w}
+        # What such a token holds between two spaces is a word of its text.
+        held = set(listed)
+        across = [t for t in self.across if held.issuperset(t.split(" ")[1:-1])]
         for i, (start, stop) in enumerate(zip(bounds, bounds[1:])):
             own = codes[start:stop]
             text = texts[i].as_py() or ""
             if not text:
                 yield np.zeros(0, np.uint32)
-            elif blank and "  " in text:
+            elif any(t in text for t in across):
                 yield self.encode(text)
             else:
                 first = self.encode(text.split(" ", 1)[0])  # no space stands before it

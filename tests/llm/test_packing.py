@@ -10,7 +10,8 @@ from snapwise.llm.packing import OpenSequences, WordTokenizer, pack_documents
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 TEXTS = [None, "", " ", "a", "two  spaces", " lead and trail ", "line\n\n break \n x", "\t", "don't é ñ 123,4", "x<|endoftext|>y z",
-         "word " * 5000, "the same", "the same", "  nbsp  wide", "tail\n"]
+         "word " * 5000, "the same", "the same", "  nbsp  wide", "tail\n",
+         " \u00a0 \u00a0 ", "a \u00a0 \u00a0 b", "à \u00a0 b\u00a0 \u00a0  \u00a0 \u00a0 \u00a0 \u00a0c"]
 
 
 @given(st.lists(st.integers(1, 50), max_size=80), st.integers(1, 5))
@@ -58,7 +59,7 @@ def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), PATH).count() == 0
 
 
-@pytest.mark.parametrize("text", ["a b  c", "  ", "a ", " a"])
+@pytest.mark.parametrize("text", ["a b  c", "  ", "a ", " a", "a \u00a0 \u00a0 b"])
 def test_word_cache_equals_whole_text(text):
     import pyarrow as pa
 
