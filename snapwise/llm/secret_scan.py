@@ -29,12 +29,14 @@ MAX_LITERALS = 64
 @dataclass(frozen=True)
 class SecretRule:
     """A kind of secret. ``group`` holds the secret itself and ends the match;
-    matches whose group is shorter than ``least`` characters are dropped."""
+    matches whose group is shorter than ``least`` characters are dropped. A
+    ``block`` spans lines and is masked before other rules can break it up."""
 
     kind: str
     pattern: str
     group: int = 0
     least: int = 1
+    block: bool = False
 
 
 BASE_RULES = (
@@ -47,12 +49,21 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]{14,}"),
     SecretRule("hex", r"[0-9a-f]{16,}"),
 )
+# From the BEGIN line to the END line; where that is missing, over the header
+# fields and all base64 lines, be they quoted, indented or joined by a written \n.
+# Possessive repeats keep Java's matcher from recursing once a line.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:\\[nrt]|\s)*+[A-Z][A-Za-z-]*+: (?:(?!\\[nr])[^\r\n])*+)*+"
+    r"""(?:(?:\\[nrt]|[\s"'>|#*,;+])*+(?:[A-Za-z0-9+/=]{16,}+|[A-Za-z0-9+/=]++(?=["'\\\r\n]|\Z)))*+)"""
+)
 # Published token formats of widely used services.
 TOKEN_RULES = (
     SecretRule("code_host", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     SecretRule("chat", r"xox[abprs]-[A-Za-z0-9-]{20,}"),
     SecretRule("maps", r"AIza[A-Za-z0-9_-]{35}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY, block=True),
 )
 ALL_RULES = BASE_RULES + TOKEN_RULES
 
@@ -189,7 +200,7 @@ def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = ALL_RULES, mas
     assigned secret stays readable, only its value goes.
     """
     rows = _with_candidates(docs, rules)
-    for rule in rules:
+    for rule in sorted(rules, key=lambda r: not r.block):
 
         def masked(match: Column) -> Column:
             name = F.substring(match["whole"], F.lit(1), F.length(match["whole"]) - F.length(match["secret"]))
