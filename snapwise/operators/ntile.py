@@ -1,6 +1,10 @@
 """Exact equal-count buckets (SQL ``NTILE``) computed without one global task.
 
-``ntile(k) over (order by x)`` puts every row in a single task. Here the rows
+``ntile(k) over (order by x)`` puts every row in a single task. Over a whole table
+only the first row of each bucket is looked for, on the sort columns alone
+(:mod:`snapwise.operators.selection`); each row is then compared with those few.
+
+Places within groups (:func:`numbered`) need a sort. Its rows
 are range-partitioned on the full sort key (value, then the tie-breaking
 columns, so ties and NULLs are split like any other key), sorted inside each
 range, and numbered locally with ``monotonically_increasing_id`` (partition
@@ -18,7 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapwise.operators.lookup import bounded_broadcast
+from snapwise.operators.selection import literal_key, rows_at, sort_key
 from snapwise.session import checkpoint_root
+from snapwise.sources.sinks import materialize
 
 # Target number of rows ranked by one task.
 ROWS_PER_RANGE = 2_000_000
@@ -52,12 +58,25 @@ def ntile_buckets(
 ) -> DataFrame:
     """Add column ``out`` = NTILE(``k``) over ``partition_by`` ordered by
     ``value`` ascending with NULLs last, then ``tiebreak`` ascending.
-
     """
+    if not partition_by:
+        return _ntile_of_table(df, k, [value, *tiebreak], out, rows_per_range)
     placed = numbered(df, [value, *tiebreak], partition_by, rows_per_range)
     return placed.withColumn(out, bucket_of(F.col("_position"), F.col("_total"), k)).drop("_position", "_total")
 
 
+def _ntile_of_table(df: DataFrame, k: int, order_by: list[str], out: str, at_once: int) -> DataFrame:
+    """The rows are stored once; ``_row`` tells apart those equal in all of ``order_by``."""
+    stored = materialize(df.withColumn("_row", F.monotonically_increasing_id()), "ntile-rows")
+    order = [*order_by, "_row"]
+    size, larger = divmod(stored.count(), k)
+    starts = sorted({i * size + min(i, larger) for i in range(1, k)} - {0, k * size + larger})
+    first = [literal_key(stored, order, row) for row in rows_at(stored, order, starts, at_once)] if starts else []
+    key = sort_key(order)
+    bucket = sum((F.when(key >= row, 1).otherwise(0) for row in first), F.lit(1))
+    return stored.withColumn(out, bucket.cast("long")).drop("_row")
+
+
 def numbered(
     df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = (), rows_per_range: int = ROWS_PER_RANGE
 ) -> DataFrame:

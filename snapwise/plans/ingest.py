@@ -3,21 +3,22 @@
 Files of one type are stacked by normalised column name across roots and
 releases: a column missing from one release is NULL there, every cell stays
 text exactly as delivered (missing-value tokens aside), and each row is
-tagged with its release. Only file names and header rows reach the driver.
+tagged with its release. Only distinct header lines reach the driver.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapwise.functions import ccn_lenient, round_half_away
 from snapwise.operators.lookup import bounded_broadcast
-from snapwise.session import checkpoint_root
 from snapwise.sources import delivered as d
-from snapwise.sources.sinks import read_table, write_table
+from snapwise.sources.raw_store import LOAD, WHOLE, column_names, store, stored_files
+from snapwise.sources.sinks import materialize
 
 
 def snapshot_files(source_files: DataFrame, known_only: bool = True) -> DataFrame:
@@ -81,89 +82,81 @@ def normalize_file_headers(source_files: DataFrame) -> DataFrame:
     )
 
 
-def _parsed(files: DataFrame, tag: str, file_id: str | None = None) -> DataFrame:
-    """Records of the files, checkpointed once so each table write reuses them."""
-    checkpoint_root(files.sparkSession)
-    extra = [file_id] if file_id else []
-    recs = d.records(d.decoded(files).select("path", "table_name", F.col(tag).alias("_tag"), *extra, "text"))
-    return recs.checkpoint(eager=True)
+def surplus_names(count: int) -> list[str]:
+    """Columns for cells beyond a file's header. No header gives a name with two underscores in a row."""
+    return [f"SURPLUS__{i + 1}" for i in range(count)]
 
 
-def _stack(
-    recs: DataFrame, tag_name: str, file_id: str | None = None
-) -> tuple[dict[str, list[str]], DataFrame, int]:
-    """Header metadata per table and the data rows as name -> text maps.
-
-    Cells beyond a file's header are kept in columns ``SURPLUS_1``, ``SURPLUS_2`` ...
+def load_files(
+    files: DataFrame, root: str, tag: str, tag_name: str, load: str = WHOLE, release: str | None = None
+) -> list[str]:
+    """Parse ``files`` and store one raw table per file type under ``root``; return the tables.
+
+    Column ``tag`` of ``files`` becomes ``tag_name`` in the tables. ``load`` and
+    ``release`` say what is replaced (:func:`snapwise.sources.raw_store.store`).
+    The files are split into records once and stored by table, so each record is
+    read once more, by the write of its own table.
     """
-    width = d.record_width(recs)
-    headers = d.header_table(recs, width).join(recs.select("path", "table_name", "_tag").distinct(), "path")
-    meta = headers.select("table_name", "_tag", "path", "column_names").orderBy("table_name", "_tag", "path").collect()
-    columns: dict[str, list[str]] = {}
-    for row in meta:
-        names = columns.setdefault(row["table_name"], [])
-        # The release tag wins over a delivered column of that name.
-        names.extend(n for n in row["column_names"] if n not in names and n != tag_name)
-    # One row per file, already collected above, so its size is known.
-    data = recs.where(F.col("record_no") > 0).join(F.broadcast(headers.select("path", "column_names")), "path")
-    cells = d.parse_fields(F.col("record"), width)
-    filled = F.greatest(F.size("column_names"), d.field_count(F.col("record")))
-    beyond = data.groupBy("table_name").agg(F.max(filled - F.size("column_names")).alias("n")).where("n > 0").collect()
-    for row in beyond:
-        columns[row["table_name"]].extend(f"SURPLUS_{i + 1}" for i in range(row["n"]))
-    most = max((row["n"] for row in beyond), default=0)
-    keys = F.concat("column_names", F.array(*[F.lit(f"SURPLUS_{i + 1}") for i in range(most)]).cast("array<string>"))
-    data = data.select(
-        "table_name",
-        F.col("_tag").alias(tag_name),
-        *([F.col(file_id)] if file_id else []),
-        F.map_from_arrays(F.slice(keys, 1, filled), F.slice(cells, 1, filled)).alias("_cells"),
+    files = files.withColumnRenamed(tag, tag_name)
+    recs = d.records(d.decoded(files).select("path", "table_name", "text")).withColumn("n_fields", d.field_count(F.col("record")))
+    recs = materialize(recs, "delivered-records", ["table_name"])
+    sizes = recs.groupBy("table_name", "path", "header").agg(
+        F.count_if(F.col("record_no") > 0).alias("n_rows"), F.max("n_fields").alias("width")
     )
-    return columns, data, width
+    sizes = materialize(files.select("path", "table_name", tag_name).join(sizes, ["table_name", "path"], "left"), "delivered-files")
+    # Distinct header lines: a few per file type, however many files there are.
+    found = sizes.groupBy("table_name", "header").agg(F.max("width").alias("width")).collect()
+    width = max((r["width"] or 0 for r in found), default=0) or 1
+    tables: dict[str, list] = {}
+    for row in found:
+        tables.setdefault(row["table_name"], []).append(row)
+
+    spark = files.sparkSession
+    lines = sorted({r["header"] for r in found if r["header"] is not None})
+    named = spark.createDataFrame([(h,) for h in lines], "header string").select(
+        "header", d.header_names(d.header_fields(F.col("header"), width)).alias("_names")
+    )
+    named = spark.createDataFrame(named.collect(), "header string, _names array<string>")
 
+    def write(table: str) -> None:
+        widest = max(r["width"] or 1 for r in tables[table])
+        extra = F.array(*map(F.lit, surplus_names(widest))).cast("array<string>")
+        own = sizes.where(F.col("table_name") == table).join(F.broadcast(named), "header", "left")
+        used = F.slice(F.concat("_names", extra), 1, F.greatest(F.size("_names"), "width"))
+        # The release tag wins over a delivered column of that name.
+        columns = F.array_remove(F.coalesce(used, F.array().cast("array<string>")), tag_name)
+        own = own.select("path", columns.alias("columns"), F.coalesce("n_rows", F.lit(0)).alias("n_rows"), tag_name)
+
+        rows = recs.where((F.col("table_name") == table) & (F.col("record_no") > 0)).join(F.broadcast(named), "header")
+        rows = rows.join(bounded_broadcast(own.select("path", tag_name)), "path")
+        filled = F.greatest(F.size("_names"), "n_fields")
+        cells = F.map_from_arrays(
+            F.slice(F.concat("_names", extra), 1, filled), F.slice(d.parse_fields(F.col("record"), widest), 1, filled)
+        )
+        rows = rows.select(cells.alias("_cells"), tag_name)
+        names = [d.as_missing(F.try_element_at("_cells", F.lit(n))).alias(n) for n in column_names(own)]
+        store(rows.select(*names, tag_name), own, root, table, tag_name, load, release)
 
-def _table_rows(data: DataFrame, table: str, names: list[str], partitions: list[str]) -> DataFrame:
-    return data.where(F.col("table_name") == table).select(
-        *[d.as_missing(F.try_element_at("_cells", F.lit(n))).alias(n) for n in names],
-        *[F.col(p) for p in partitions],
-    )
+    # The tables are independent; their write jobs run side by side.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(write, tables))
+    return sorted(tables)
 
 
-def load_files(
-    spark: SparkSession,
-    files: DataFrame,
-    root: str,
-    tag: str,
-    tag_name: str,
-    only_partitions: bool = False,
-    file_id: str | None = None,
-    only_tag: str | None = None,
-) -> tuple[dict[str, list[str]], DataFrame]:
-    """Parse ``files`` and write one raw table per file type under ``root``.
-
-    Tables are partitioned by ``tag_name`` (and ``file_id`` when given);
-    ``only_partitions`` replaces just the partitions written. ``only_tag`` names
-    the one tag that all ``files`` carry: its partition is replaced as a whole,
-    so that a file without data rows empties it.
-    """
-    recs = _parsed(files, tag, file_id)
-    columns, data, _ = _stack(recs, tag_name, file_id)
-    partitions = [tag_name] + ([file_id] if file_id else [])
+def _stored(spark: SparkSession, root: str, tables: list[str], tag: str) -> DataFrame:
+    """The files of several raw tables, with ``table_name``; tables never loaded are left out."""
+    found = [(t, stored_files(spark, root, t, tag)) for t in tables]
+    parts = [files.select(F.lit(t).alias("table_name"), *files.columns) for t, files in found if files is not None]
+    empty = spark.createDataFrame([], f"table_name string, path string, columns array<string>, n_rows long, {tag} string, {LOAD} string")
+    return reduce(DataFrame.unionByName, parts, empty)
 
-    def write(item: tuple[str, list[str]]) -> None:
-        table, names = item
-        if only_tag is not None:
-            write_table(_table_rows(data, table, names, []), f"{root}/{table}/{tag_name}={only_tag}")
-            return
-        write_table(_table_rows(data, table, names, partitions), f"{root}/{table}", partitions, only_partitions)
 
-    # The tables are independent; their write jobs run side by side.
-    with ThreadPoolExecutor(max_workers=max(1, min(8, len(columns)))) as pool:
-        list(pool.map(write, columns.items()))
-    counts = recs.where(F.col("record_no") > 0).groupBy("table_name", F.col("_tag").alias(tag_name)).agg(
-        F.count(F.lit(1)).alias("n_rows")
+def summarize_raw_tables(spark: SparkSession, root: str, tables: list[str]) -> DataFrame:
+    """Rows and distinct columns (release tag included) of each loaded raw table."""
+    names = F.array_distinct(F.flatten(F.collect_set("columns")))
+    return _stored(spark, root, tables, "VINTAGE").groupBy("table_name").agg(
+        F.sum("n_rows").cast("long").alias("n_rows"), (F.size(names) + 1).cast("long").alias("n_cols")
     )
-    return columns, counts
 
 
 def load_snapshot_files(spark: SparkSession, source_files: DataFrame, root: str) -> DataFrame:
@@ -173,14 +166,7 @@ def load_snapshot_files(spark: SparkSession, source_files: DataFrame, root: str)
     replacing earlier contents; file types without files are skipped.
     Returns one row per table written: rows and distinct columns.
     """
-    columns, counts = load_files(spark, snapshot_files(source_files), root, "vintage", "VINTAGE")
-    widths = spark.createDataFrame(
-        [(t, len(c) + 1) for t, c in columns.items()], "table_name string, n_cols long"
-    )
-    per_table = counts.groupBy("table_name").agg(F.sum("n_rows").cast("long").alias("n_rows"))
-    return widths.join(per_table, "table_name", "left").select(
-        "table_name", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"), "n_cols"
-    )
+    return summarize_raw_tables(spark, root, load_files(snapshot_files(source_files), root, "vintage", "VINTAGE"))
 
 
 def load_charge_releases(spark: SparkSession, source_files: DataFrame, root: str) -> DataFrame:
@@ -193,13 +179,9 @@ def load_charge_releases(spark: SparkSession, source_files: DataFrame, root: str
     missing = [r["path"] for r in files.where(F.col("release_year") == "").select("path").collect()]
     if missing:
         raise ValueError(f"charges file names without a release year: {missing}")
-    _, counts = load_files(spark, files, root, "release_year", "RELEASE_YEAR")
-    per_file = files.groupBy("release_year").agg(F.count(F.lit(1)).alias("n_files"))
-    rows = counts.select(F.col("RELEASE_YEAR").alias("release_year"), "n_rows")
-    return per_file.join(rows, "release_year", "left").select(
-        "release_year",
-        F.col("n_files").cast("long").alias("n_files"),
-        F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
+    tables = load_files(files, root, "release_year", "RELEASE_YEAR")
+    return _stored(spark, root, tables, "RELEASE_YEAR").groupBy(F.col("RELEASE_YEAR").alias("release_year")).agg(
+        F.count(F.lit(1)).alias("n_files"), F.sum("n_rows").cast("long").alias("n_rows")
     )
 
 
@@ -217,19 +199,22 @@ def load_new_vintage(
     """
     vintage = vintage or newest_vintage(source_files)
     files = snapshot_files(source_files).where(F.col("vintage") == F.lit(vintage))
-    columns, _ = load_files(spark, files, root, "vintage", "VINTAGE", only_tag=vintage)
-    parts = []
-    for table in columns:
-        stored = read_table(spark, f"{root}/{table}", merge_schema=True).where(F.col("VINTAGE") == vintage)
-        parts.append(stored.agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(table).alias("table_name"), F.lit(vintage).alias("vintage"), F.col("n_rows").cast("long")
-        ))
-    if not parts:
-        return spark.createDataFrame([], "table_name string, vintage string, n_rows long")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    stored = _stored(spark, root, load_files(files, root, "vintage", "VINTAGE", release=vintage), "VINTAGE")
+    return stored.where(F.col("VINTAGE") == F.lit(vintage)).groupBy("table_name", F.col("VINTAGE").alias("vintage")).agg(
+        F.sum("n_rows").cast("long").alias("n_rows")
+    )
+
+
+def append_files(spark: SparkSession, source_files: DataFrame, root: str, load: str) -> None:
+    """Add snapshot files to the raw tables, each file once.
+
+    Files that another load stored already are skipped. ``load`` names this one:
+    repeating it with the same files replaces what it wrote.
+    """
+    files = snapshot_files(source_files)
+    stored = _stored(spark, root, sorted(d.SNAPSHOT_FILE_TABLES.values()), "VINTAGE")
+    others = stored.where(F.col(LOAD) != load).select("path")
+    load_files(files.join(others, "path", "left_anti"), root, "vintage", "VINTAGE", load)
 
 
 def profile_snapshot_files(source_files: DataFrame) -> DataFrame:
@@ -240,7 +225,7 @@ def profile_snapshot_files(source_files: DataFrame) -> DataFrame:
     share of missing cells (percent, one decimal).
     """
     files = snapshot_files(source_files, known_only=False).withColumn("table_name", F.lit(""))
-    recs = d.records(d.decoded(files).select("path", "vintage", "file_name", "text"))
+    recs = materialize(d.records(d.decoded(files).select("path", "text")), "delivered-records")
     width = d.header_width(recs)
     head = recs.where(F.col("record_no") == 0).select(
         "path",

@@ -20,6 +20,7 @@ from snapwise.plans import (
 from snapwise.plans.pipeline import Pipeline
 from snapwise.session import warehouse_root
 from snapwise.sources.raw import RAW_ALL_TABLES, RAW_MEASURE_TABLES, LoadedTables, RawTables, TablesAsOf
+from snapwise.sources.raw_store import stored_files
 from snapwise.streaming import files as files_stream
 from snapwise.streaming import measures as measures_stream
 from snapwise.sources.sinks import read_table, table_exists, write_table
@@ -418,9 +419,9 @@ def load_new_vintage(spark: SparkSession, folder: str) -> DataFrame:
     root = _raw_root(spark, folder)
     files = ingest.snapshot_files(source)
     tables = [r["table_name"] for r in files.select("table_name").distinct().collect()]
-    new = [t for t in tables if not table_exists(spark, f"{root}/{t}")]
+    new = [t for t in tables if stored_files(spark, root, t, "VINTAGE") is None]
     if new:
-        ingest.load_files(spark, files.where(F.col("table_name").isin(new)), root, "vintage", "VINTAGE")
+        ingest.load_files(files.where(F.col("table_name").isin(new)), root, "vintage", "VINTAGE")
     return ingest.load_new_vintage(spark, source, root)
 
 
@@ -463,10 +464,10 @@ def stream_daily_load_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the delivered files into raw tables; rows and columns per table."""
-    root, checkpoint = _stream_run(spark, folder, "snapshot-files")
+    """Stream the delivered files into the raw tables; rows and columns per table."""
+    _, checkpoint = _stream_run(spark, folder, "snapshot-files")
     source = RawTables(spark, folder).path("source_files")
-    return files_stream.stream_snapshot_files(spark, source, root, checkpoint)
+    return files_stream.stream_snapshot_files(spark, source, _raw_root(spark, folder), checkpoint)
 
 
 # models ---------------------------------------------------------------------

@@ -72,14 +72,15 @@ def decoded(files: DataFrame) -> DataFrame:
 
 
 def records(files: DataFrame) -> DataFrame:
-    """One row per CSV record; ``record_no`` 0 is the header.
+    """One row per CSV record; ``record_no`` 0 is the header, which every row repeats as ``header``.
 
     Blank lines are skipped, and ``\\n``, ``\\r\\n`` and ``\\r`` line ends read
     alike outside quotes.
     """
-    return files.select(
-        *[c for c in files.columns if c not in ("content", "text")],
-        F.posexplode(F.regexp_extract_all("text", F.lit(RECORD_PATTERN), 0)).alias("record_no", "record"),
+    kept = [c for c in files.columns if c not in ("content", "text")]
+    split = files.select(*kept, F.regexp_extract_all("text", F.lit(RECORD_PATTERN), 0).alias("_records"))
+    return split.select(
+        *kept, F.get("_records", F.lit(0)).alias("header"), F.posexplode("_records").alias("record_no", "record")
     )
 
 
@@ -138,14 +139,22 @@ def deduplicated(names: Column) -> Column:
     return F.aggregate(names, F.array().cast("array<string>"), pick)
 
 
+def header_fields(record: Column, width: int) -> Column:
+    """The fields of a header record, none of them NULL."""
+    return F.slice(F.transform(parse_fields(record, width), lambda x: F.coalesce(x, F.lit(""))), 1, field_count(record))
+
+
+def header_names(raw_names: Column) -> Column:
+    """The raw-table column names of header fields."""
+    return deduplicated(F.transform(raw_names, normalized_name))
+
+
 def header_table(recs: DataFrame, width: int) -> DataFrame:
     """Per file: raw header fields and their normalised, deduplicated names."""
-    head = recs.where(F.col("record_no") == F.lit(0)).withColumn("_n", field_count(F.col("record")))
-    fields = parse_fields(F.col("record"), width)
-    return head.select(
-        "path",
-        F.slice(F.transform(fields, lambda x: F.coalesce(x, F.lit(""))), 1, F.col("_n")).alias("raw_names"),
-    ).withColumn("column_names", deduplicated(F.transform("raw_names", normalized_name)))
+    head = recs.where(F.col("record_no") == F.lit(0))
+    return head.select("path", header_fields(F.col("record"), width).alias("raw_names")).withColumn(
+        "column_names", header_names(F.col("raw_names"))
+    )
 
 
 def header_width(recs: DataFrame) -> int:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapwise.functions import to_whole
-from snapwise.sources.sinks import read_table
+from snapwise.sources.raw_store import read_stored
 
 # The six snapshot sources that carry a provider id, in load order.
 RAW_PROVIDER_TABLES = [
@@ -164,7 +164,13 @@ class LoadedTables(RawTables):
         self.tables = tables
 
     def read(self, name: str) -> DataFrame:
-        stored = "HOSPITAL_GENERAL_INFO" if name == "hospital_info" else name.upper()
-        if stored not in self.tables:
+        table = "HOSPITAL_GENERAL_INFO" if name == "hospital_info" else name.upper()
+        tag = "RELEASE_YEAR" if name == "inpatient_charges" else "VINTAGE"
+        stored = read_stored(self.spark, self.folder, table, tag) if table in self.tables else None
+        if stored is None:
             return self.spark.createDataFrame([], RAW_SCHEMAS[name])
-        return read_table(self.spark, f"{self.folder}/{stored}", RAW_SCHEMAS[name])
+        layout = self.spark.createDataFrame([], RAW_SCHEMAS[name]).schema
+        have = {c.lower(): c for c in stored.columns}
+        return stored.select(
+            *[(F.col(f"`{have[f.name]}`") if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name) for f in layout]
+        )

@@ -72,7 +72,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into a fresh Parquet table in the shared scratch folder.
 
     Cuts the lineage like a checkpoint and survives lost executors; unlike a
@@ -85,7 +85,7 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     before = spark.conf.get(FREE_SHUFFLES, None)
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
-        df.write.parquet(path)
+        df.write.partitionBy(*partition_by).parquet(path)
     finally:
         if before is None:
             spark.conf.unset(FREE_SHUFFLES)

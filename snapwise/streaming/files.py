@@ -2,62 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from snapwise.plans import ingest
+from snapwise.plans.ingest import append_files, summarize_raw_tables
 from snapwise.sources.delivered import SNAPSHOT_FILE_TABLES
-from snapwise.sources.sinks import read_table
 from snapwise.streaming.io import run_to_completion, table_stream
 
-FILE_ID = "FILE_ID"
-
-
-def apply_files(spark: SparkSession, batch: DataFrame, root: str) -> None:
-    """Append the rows of a batch of delivered files to their raw tables.
-
-    Rows land in partitions keyed by release and by a digest of the file
-    path; replacing those partitions (not the table) makes a replayed batch
-    rewrite the same files instead of adding them twice.
-    """
-    files = ingest.snapshot_files(batch).withColumn(FILE_ID, F.substring(F.sha1(F.col("path")), 1, 16))
-    ingest.load_files(spark, files, root, "vintage", "VINTAGE", only_partitions=True, file_id=FILE_ID)
-
 
 def stream_snapshot_files(
     spark: SparkSession, source_path: str, root: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
-    """Ingest delivered files as they arrive; return rows and columns per raw table.
+    """Add delivered files to the raw tables as they arrive; return rows and columns per table.
 
-    The stream's checkpoint records which source files were processed; a
-    column first seen in a later file widens the table (schemas merge on
-    read, earlier rows read NULL).
+    Every batch is a load of its own, which a replay after a stop replaces, and
+    files that another load stored are skipped, so no file counts twice. A column
+    first seen in a later file widens the table; earlier rows read NULL.
     """
     stream = table_stream(spark, source_path, max_files)
     run_to_completion(
-        stream.writeStream.foreachBatch(lambda batch, _: apply_files(spark, batch, root)), checkpoint
+        stream.writeStream.foreachBatch(lambda batch, number: append_files(spark, batch, root, f"batch-{number}")), checkpoint
     )
-    return raw_table_summary(spark, root)
-
-
-def raw_table_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Rows and distinct columns (release tag included) per raw table under ``root``."""
-    parts = []
-    for table in sorted(set(SNAPSHOT_FILE_TABLES.values())):
-        try:
-            df = read_table(spark, f"{root}/{table}", merge_schema=True)
-        except AnalysisException:
-            continue
-        n_cols = len([c for c in df.columns if c != FILE_ID])
-        parts.append(
-            df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-                F.lit(table).alias("table_name"), F.col("n_rows").cast("long"), F.lit(n_cols).cast("long").alias("n_cols")
-            )
-        )
-    if not parts:
-        return spark.createDataFrame([], "table_name string, n_rows long, n_cols long")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return summarize_raw_tables(spark, root, sorted(SNAPSHOT_FILE_TABLES.values()))

@@ -9,6 +9,7 @@ import pytest
 
 from snapwise.plans import ingest, jobs, reports
 from snapwise.session import warehouse_root
+from snapwise.sources.raw_store import read_stored
 
 OLD, NEW = "2024-01-31", "2025-02-19"
 
@@ -23,7 +24,7 @@ def deliver(spark, folder: Path, files: dict[str, str]) -> str:
 
 def stored(spark, folder: str, table: str) -> dict[str, list[str]]:
     root = Path(f"{warehouse_root(spark, folder)}/raw/{table}".removeprefix("file:"))
-    return {p.name: sorted(f.name for f in p.glob("*.parquet")) for p in root.glob("VINTAGE=*")}
+    return {p.name: sorted(f.name for f in p.rglob("*.parquet")) for p in root.glob("VINTAGE=*")}
 
 
 def test_new_release_leaves_the_others_alone(spark, tmp_path):
@@ -45,12 +46,39 @@ def test_nothing_delivered_is_lost(spark, tmp_path):
     source = spark.read.parquet(f"{folder}/source_files.parquet")
     ingest.load_snapshot_files(spark, source, f"{folder}/raw")
     table = spark.read.parquet(f"{folder}/raw/FOOTNOTE_CROSSWALK")
-    rows = table.select("FOOTNOTE", "SURPLUS_1", "SURPLUS_2").collect()
+    rows = table.select("FOOTNOTE", "SURPLUS__1", "SURPLUS__2").collect()
     assert sorted(map(tuple, rows), key=str) == sorted(
         [("1", "EXTRA", None), ("1", None, None), ('q, "x"\ny', 'c" d', "e")], key=str
     )
 
 
+def test_header_only_files_load_twice_through_every_loader(spark, tmp_path):
+    files = {f"{NEW}/Footnote_Crosswalk": "Footnote,Text,Surplus 1\n", f"{OLD}/HCAHPS-Hospital": "Facility ID,Surplus 1\n1,a,b\n"}
+    folder = deliver(spark, tmp_path, files)
+    expected = {("FOOTNOTE_CROSSWALK", 0, 4), ("HCAHPS", 1, 4)}
+    for job in (jobs.load_new_vintage, jobs.load_snapshot_files, jobs.stream_snapshot_files, jobs.load_new_vintage):
+        first = {tuple(r) for r in job(spark, folder).collect()}
+        assert first == {tuple(r) for r in job(spark, folder).collect()}
+        assert first == ({("FOOTNOTE_CROSSWALK", NEW, 0)} if job == jobs.load_new_vintage else expected)
+    root = f"{warehouse_root(spark, folder)}/raw"
+    assert read_stored(spark, root, "FOOTNOTE_CROSSWALK", "VINTAGE").columns == ["FOOTNOTE", "TEXT", "SURPLUS_1", "VINTAGE"]
+    assert read_stored(spark, root, "HCAHPS", "VINTAGE").collect() == [("1", "a", "b", OLD)]
+    assert read_stored(spark, root, "INFECTIONS", "VINTAGE") is None
+
+
+def test_streamed_files_join_the_tables_of_other_loads(spark, tmp_path):
+    name = "Footnote_Crosswalk"
+    folder = deliver(spark, tmp_path, {f"{OLD}/{name}": "Footnote\n1\n"})
+    source = spark.read.parquet(f"{folder}/source_files.parquet")
+    root = str(tmp_path / "raw")
+    ingest.load_snapshot_files(spark, source, root)
+    both = deliver(spark, tmp_path / "b", {f"{OLD}/{name}": "Footnote\n1\n", f"{NEW}/{name}": "Footnote,Text\n2,b\n3,c\n"})
+    for _ in range(2):  # a replayed batch adds nothing
+        ingest.append_files(spark, spark.read.parquet(f"{both}/source_files.parquet"), root, "batch-0")
+        rows = read_stored(spark, root, "FOOTNOTE_CROSSWALK", "VINTAGE").orderBy("FOOTNOTE").collect()
+        assert rows == [("1", None, OLD), ("2", "b", NEW), ("3", "c", NEW)]
+
+
 @pytest.mark.parametrize("job", [jobs.stream_suppression_counts, jobs.stream_latest_measure_values, jobs.stream_snapshot_files])
 def test_streams_resume(spark, small_dir, job):
     first = sorted(map(str, job(spark, small_dir).collect()))
