@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapwise.plans import (
-    analyses, delivery_check, ingest, latest_measures, models, profiling, quality_checks, rejections, reports, staging, trends
+    analyses, delivery_check, ingest, latest_measures, mart_refresh, models, profiling, quality_checks, rejections, reports, staging, trends
 )
 from snapwise.plans.pipeline import Pipeline
 from snapwise.session import warehouse_root
@@ -26,6 +26,13 @@ from snapwise.streaming import measures as measures_stream
 from snapwise.sources.sinks import read_table, table_exists, write_table
 
 
+DAY_MICROS = 86_400_000_000
+
+
+def _micros(moment: datetime) -> int:
+    return int(moment.replace(microsecond=0).timestamp()) * 1_000_000 + moment.microsecond
+
+
 def _written(spark: SparkSession, folder: str, name: str, df: DataFrame, partition_by=()) -> DataFrame:
     path = f"{warehouse_root(spark, folder)}/{name}"
     write_table(df, path, partition_by)
@@ -593,7 +600,7 @@ def refresh_changed_releases(spark: SparkSession, folder: str, since: datetime |
     if since is None:
         newest = measures.agg(F.max("vintage")).first()[0] or "1970-01-01"
         since = datetime.fromisoformat(newest).replace(tzinfo=timezone.utc)
-    moment = int(since.replace(microsecond=0).timestamp()) * 1_000_000 + since.microsecond
+    moment = _micros(since)
     loads = measures.unionByName(p.raw.footnote_crosswalk.select("vintage", "loaded_at"))
     late = loads.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(moment))).select("vintage").distinct()
     changed = [r["vintage"] for r in late.collect()]  # release labels, a handful
@@ -615,6 +622,21 @@ def refresh_changed_releases(spark: SparkSession, folder: str, since: datetime |
     )
 
 
+def refresh_cost_quality_mart(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
+    """Apply rows loaded at or after ``since`` to the stored mart; return the providers whose figures changed.
+
+    ``since`` defaults to midnight UTC after the last load of charges.
+    """
+    if since is None:
+        last = RawTables(spark, folder).inpatient_charges.agg(F.max("loaded_at")).select(F.unix_micros("max(loaded_at)")).first()[0] or 0
+        moment = (last // DAY_MICROS + 1) * DAY_MICROS
+    else:
+        moment = _micros(since)
+    before, after = mart_refresh.refresh_mart(spark, folder, f"{warehouse_root(spark, folder)}/mart_refresh", moment)
+    write_table(after, f"{warehouse_root(spark, folder)}/mart_cost_vs_quality")
+    return mart_refresh.changed_providers(before, after)
+
+
 # deliveries -----------------------------------------------------------------
 
 

@@ -112,14 +112,18 @@ def fct_quality(int_quality: DataFrame, footnotes: DataFrame, footnote_rows: int
 
 
 def quality_metrics(fact: DataFrame, newest_vintage: str | None = None) -> DataFrame:
-    """Per provider, readmission and mortality means and the spending ratio.
+    """Per provider, readmission and mortality means and the spending ratio
+    of the fact's newest release."""
+    return release_quality(latest_snapshot(fact, "vintage", newest_vintage)).drop("vintage")
 
-    One grouped pass over the newest release of the fact computes all three
-    metrics with conditional aggregates.
+
+def release_quality(fact: DataFrame) -> DataFrame:
+    """The quality metrics of each provider in each release of the fact.
+
+    One grouped pass computes all three with conditional aggregates.
     """
-    latest = latest_snapshot(fact, "vintage", newest_vintage)
     domain, mid, score = F.col("measure_domain"), F.col("measure_id"), F.col("score")
-    return latest.groupBy("provider_ccn").agg(
+    return fact.groupBy("provider_ccn", "vintage").agg(
         F.avg(F.when((domain == "Unplanned Visits") & mid.ilike("READM%"), score)).alias(
             "avg_readmission_rate"
         ),
@@ -131,14 +135,18 @@ def quality_metrics(fact: DataFrame, newest_vintage: str | None = None) -> DataF
 
 
 def survey_metrics(hcahps: DataFrame, newest_vintage: str | None = None) -> DataFrame:
-    """Per provider, the survey figures of the newest survey release, pivoted.
+    """Per provider, the survey figures of the newest survey release, pivoted."""
+    return release_survey(latest_snapshot(hcahps, "vintage", newest_vintage)).drop("vintage")
+
+
+def release_survey(hcahps: DataFrame) -> DataFrame:
+    """The survey figures of each provider in each survey release, pivoted.
 
     The grouped ``max`` is partially aggregated inside each task, so a
     provider that resubmits many survey rows does not overload one reducer.
     """
-    latest = latest_snapshot(hcahps, "vintage", newest_vintage)
     mid = F.col("measure_id")
-    return latest.groupBy("provider_ccn").agg(
+    return hcahps.groupBy("provider_ccn", "vintage").agg(
         F.max(F.when(mid == "H_STAR_RATING", F.col("star_rating"))).alias("patient_experience_stars"),
         F.max(F.when(mid == "H_HSP_RATING_STAR_RATING", F.col("star_rating"))).alias(
             "overall_hospital_rating_stars"
@@ -166,18 +174,29 @@ def mart_cost_vs_quality(
     rows_per_range: int | None = None,
     newest: dict | None = None,
 ) -> DataFrame:
-    """One wide row per provider with newest-year costs and a current record.
+    """One wide row per provider with newest-year costs and a current record."""
+    newest = newest or {}
+    return joined_mart(
+        latest_snapshot(costs, "release_year", newest.get("release_year")),
+        dim,
+        quality_metrics(fact, newest.get("fact_vintage")),
+        survey_metrics(hcahps, newest.get("survey_vintage")),
+        rows_per_range,
+    )
+
+
+def joined_mart(
+    latest_costs: DataFrame, dim: DataFrame, quality: DataFrame, survey: DataFrame, rows_per_range: int | None = None
+) -> DataFrame:
+    """The mart from its parts, each already at provider grain.
 
-    Metrics are aggregated to provider grain before they are joined, all joins
-    are on ``provider_ccn`` and quartiles are assigned after the joins by the
+    All joins are on ``provider_ccn``; quartiles are assigned after them by the
     distributed NTILE.
     """
-    newest = newest or {}
-    latest_costs = latest_snapshot(costs, "release_year", newest.get("release_year"))
     joined = (
         latest_costs.join(dim, "provider_ccn", "inner")
-        .join(quality_metrics(fact, newest.get("fact_vintage")), "provider_ccn", "left")
-        .join(survey_metrics(hcahps, newest.get("survey_vintage")), "provider_ccn", "left")
+        .join(quality, "provider_ccn", "left")
+        .join(survey, "provider_ccn", "left")
         .withColumn(
             "weighting_gap",
             round_half_away(F.col("unweighted_avg_charge") - F.col("weighted_avg_charge"), 2),

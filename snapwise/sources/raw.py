@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapwise.functions import to_whole
@@ -76,6 +76,11 @@ RAW_SCHEMAS = {name: f"{ddl}, loaded_at TIMESTAMP" for name, ddl in RAW_SCHEMAS.
 RAW_SCHEMAS["source_files"] = "path STRING, modification_time TIMESTAMP, length BIGINT, content BINARY"
 
 
+def release_label(table: str) -> Column:
+    """The release a raw row belongs to, in one spelling."""
+    return to_whole("release_year").cast("string") if table == "inpatient_charges" else F.col("vintage")
+
+
 class RawTables:
     """Lazy readers for the raw tables stored as ``<folder>/<name>.parquet``.
 
@@ -152,6 +157,17 @@ class TablesAsOf(RawTables):
         return rows
 
 
+class TablesOfReleases(RawTables):
+    """Only the rows of some releases; ``releases`` has the labels wanted of each table."""
+
+    def __init__(self, spark: SparkSession, folder: str, releases: dict[str, list[str]]):
+        super().__init__(spark, folder)
+        self.releases = releases
+
+    def read(self, name: str) -> DataFrame:
+        return super().read(name).where(release_label(name).isin(self.releases.get(name, [])))
+
+
 class LoadedTables(RawTables):
     """The raw tables that loading delivered files wrote under ``folder``.
 
