@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from snapwise.sources.sinks import materialize
 
 
-def usable_vectors(table: DataFrame) -> tuple[DataFrame, int]:
-    """Stored ``(vec_id, vector)`` with one row per id, and the dimension.
+def usable_vectors(table: DataFrame) -> dict[int, DataFrame]:
+    """Stored ``(vec_id, vector)`` with one row per id, for each length of vector.
 
-    Left out are vectors that are NULL, zero or hold NULL or non-finite
-    components, rows without an id, and vectors of another length than most.
-    Of several vectors of one id the smallest in element order counts.
+    Left out are rows without an id and vectors that are NULL, zero or hold NULL
+    or non-finite components. Of several vectors of one id the smallest in
+    element order counts. Vectors of different lengths have no cosine.
     """
     vector = F.col("embedding").cast("array<double>")
     rows = table.select(F.col("vec_id").cast("long"), vector.alias("vector")).where(
@@ -23,10 +23,10 @@ def usable_vectors(table: DataFrame) -> tuple[DataFrame, int]:
         & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("vector", lambda x: x != 0)
     )
-    length = rows.groupBy(F.size("vector").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    dimension = length["d"] if length else 0
-    rows = rows.where(F.size("vector") == dimension).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    return materialize(rows, "vectors"), dimension
+    rows = rows.groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("length", F.size("vector"))
+    rows = materialize(rows, "vectors", ["length"])
+    lengths = [r["length"] for r in rows.select("length").distinct().collect()]
+    return {n: rows.where(F.col("length") == n).drop("length") for n in sorted(lengths)}
 
 
 def as_matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
