@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapwise.llm.columns import unclashing
 from snapwise.sources.sinks import materialize
 
 # Literal sets larger than this are not expanded further.
@@ -199,7 +200,8 @@ def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = ALL_RULES, mas
     All rows and columns are kept; NULL texts stay NULL. The name of an
     assigned secret stays readable, only its value goes.
     """
-    rows = _with_candidates(docs, rules)
+    named = unclashing(docs, "doc_id", "text")
+    rows = _with_candidates(named, rules)
     for rule in sorted(rules, key=lambda r: not r.block):
 
         def masked(match: Column) -> Column:
@@ -210,4 +212,4 @@ def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = ALL_RULES, mas
         tail = F.element_at(F.split(F.col("text"), rule.pattern, -1), -1)
         clean = F.concat(F.array_join(F.transform(_matches(F.col("text"), rule), masked), ""), tail)
         rows = rows.withColumn("text", F.when(_may_match(rule, F.col("text")), clean).otherwise(F.col("text")))
-    return rows.select(*docs.columns)
+    return rows.select(*named.columns).toDF(*docs.columns)
