@@ -21,9 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapwise.llm.columns import unclashing
 from snapwise.llm.groups import sorted_groups
 from snapwise.llm.words import bounded, coded_words, segment_sums
 from snapwise.operators.graph import edge_components
+from snapwise.operators.key_filter import with_possible_match
 from snapwise.sources.sinks import materialize
 
 # Classes in a block; a unit of work compares two blocks at most.
@@ -33,7 +35,13 @@ COLUMNS = 4096
 
 def choose_bands(threshold: float, recall: float, rows: int = 5) -> int:
     """Bands of ``rows`` hashes so that a pair at ``threshold`` shares one with probability ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - threshold**rows))
+    return math.ceil(math.log(1 - recall) / math.log1p(-(threshold**rows)))
+
+
+def choose_rows(threshold: float, recall: float, hashes: int = 150) -> int:
+    """The most hashes to a band, so the fewest false candidates, that reach ``recall`` with at most ``hashes`` in all."""
+    fitting = (r for r in range(1, hashes + 1) if r * choose_bands(threshold, recall, r) <= hashes)
+    return max(fitting, default=1)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -145,7 +153,7 @@ def row_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], F.coalesce(docs["text"].cast("string"), F.lit("")))
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5, recall: float = 0.9999, rows: int = 5) -> DataFrame:
+def near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5, recall: float = 0.9999, rows: int | None = None) -> DataFrame:
     """Link documents of ``docs(doc_id, text)`` whose word n-grams have Jaccard
     similarity of ``threshold`` or more.
 
@@ -153,8 +161,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5, recall:
     reachable by links) and ``n_links`` (other rows linked directly, copies
     included). A text without words links with nothing. Repeated rows link with
     each other. Documents without an id take part, but name no class unless
-    all of it lacks one. Other columns are ignored.
+    all of it lacks one. Other columns are ignored; an empty table gives no rows.
     """
+    rows = rows or choose_rows(threshold, recall)
     source = docs.select(row_key(docs).alias("row_key"), F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     signed = materialize(signatures(source, n, choose_bands(threshold, recall, rows), rows), "signatures")
     members = signed.where("node is not null").select("node", F.explode("buckets").alias("bucket"))
@@ -198,7 +207,9 @@ def _verify(source: DataFrame, classes: DataFrame, threshold: float, n: int) ->
                 at = batch.schema.get_field_index("text")
                 yield batch.set_column(at, "grams", pa.array(held, pa.binary()))
 
-    rows = wanted.join(source.select("row_key", "text"), "row_key").select("node", "component", "copies", "blocks", "text")
+    # Only texts of candidates are shuffled, and few others.
+    texts = with_possible_match(source.select("row_key", "text"), F.col("row_key"), wanted.select("row_key"), "_wanted")
+    rows = wanted.join(texts.where("_wanted"), "row_key").select("node", "component", "copies", "blocks", "text")
     rows = rows.mapInArrow(sets, "node long, component long, copies long, blocks int, grams binary")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -235,6 +246,12 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     repeated with the same id and text one stays.
     """
     found = near_duplicates(docs, **settings)
-    kept = found.where(F.col("doc_id").isNull() | (F.col("doc_id") == F.col("class_id"))).select(F.col("row_key").alias("_row_key"))
-    kept = materialize(kept.distinct(), "kept")
-    return docs.withColumn("_row_key", row_key(docs)).join(kept, "_row_key").dropDuplicates(["_row_key"]).select(*docs.columns)
+    stays = F.col("doc_id").isNull() | (F.col("doc_id") == F.col("class_id"))
+    touched = found.groupBy("row_key").agg(F.min(stays).alias("_stays"), F.count(F.lit(1)).alias("_rows"))
+    touched = materialize(touched.where("not _stays or _rows > 1").select(F.col("row_key").alias("_key"), "_stays"), "touched")
+    # Rows that neither go nor repeat are passed on where they are.
+    rows = unclashing(docs, "doc_id", "text")
+    names = rows.columns
+    rows = with_possible_match(rows.withColumn("_key", row_key(rows)), F.col("_key"), touched.select("_key"), "_touched")
+    rest = rows.where("_touched").join(touched, "_key", "left").where("coalesce(_stays, true)").dropDuplicates(["_key"])
+    return rows.where("not _touched").select(*names).unionByName(rest.select(*names)).toDF(*docs.columns)

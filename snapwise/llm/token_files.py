@@ -116,7 +116,9 @@ class WordIds:
             self.forget()
         new = [w for w in words if w not in self.known]
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            found = []
+            for at in range(0, len(new), 10_000):  # what the library returns is far larger than the ids
+                found += [e.ids for e in self.tokenizer.encode_batch_fast(new[at : at + 10_000], add_special_tokens=False)]
             sizes = np.fromiter(map(len, found), np.int64, len(found))
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             self.starts = np.append(self.starts, len(self.pool) + np.cumsum(sizes) - sizes)

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from snapwise.llm import ngram_join
-from snapwise.llm.ngram_join import choose_bands, drop_near_duplicates, near_duplicates
+from snapwise.llm.ngram_join import choose_bands, choose_rows, drop_near_duplicates, near_duplicates
 
 
 def grams(text, n=5):
@@ -62,3 +62,10 @@ def test_one_document_of_each_group_stays(spark):
 def test_bands_meet_the_recall():
     bands = choose_bands(0.8, 0.9999)
     assert 1 - (1 - 0.8**5) ** bands >= 0.9999 > 1 - (1 - 0.8**5) ** (bands - 1)
+    assert choose_rows(0.8, 0.9999) == 5 and choose_rows(0.5, 0.9999) < 5
+
+
+def test_own_helper_names_as_columns(spark):
+    rows = [(1, "one text of more than five words", 1, "x"), (2, "One text of more than five words", 2, None), (3, "another", 3, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _key int, _touched string")
+    assert sorted(map(tuple, drop_near_duplicates(docs).collect())) == [rows[0], rows[2]]
