@@ -4,7 +4,8 @@ A word's probability is the sum over every way to spell it with the pieces of an
 existing subword vocabulary, found by a forward recursion in log space. Piece
 weights come from how often the vocabulary's own segmentation uses each piece in
 the training texts. Whole words seen in training are mixed in, since spelling
-alone underrates frequent ones.
+alone underrates frequent ones; their share is the one that best predicts each
+training word from all the others.
 
 Each distinct word is scored once. The most frequent words, a fixed number, are
 sent to all tasks; the others are joined by word.
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapwise.llm.ngram_join import row_key
@@ -26,7 +27,8 @@ from snapwise.llm.words import bounded, coded_words, segment_sums
 from snapwise.sources.sinks import materialize
 
 FREQUENT_WORDS = 100_000
-WORD_SHARE = 0.95
+# Shares of whole words to choose from; the rest goes to the lattice.
+WORD_SHARES = [k / 20 for k in range(1, 20)]
 # Probability kept for characters that the vocabulary lacks, spread over their bytes.
 UNKNOWN_SHARE = 1e-4
 END = ""  # the token after the last word of a text
@@ -93,6 +95,18 @@ def piece_counts(words: DataFrame, vocabulary: str) -> dict[str, int]:
     return {r["piece"]: r["n"] for r in counted.groupBy("piece").agg(F.sum("n").alias("n")).collect()}
 
 
+def mixture(share: float, frequency: Column) -> Column:
+    """Probability of a word from its frequency and from its spelling; the end of a text has none."""
+    return share * frequency + (1 - share) * F.coalesce(F.exp("spelt"), F.lit(0.0))
+
+
+def word_share(words: DataFrame, total: int) -> float:
+    """The share under which the training words, each left out of its own count, are likeliest."""
+    others = (F.col("n") - 1) / max(total - 1, 1)
+    fits = words.where("n > 0").agg(*[F.sum(F.col("n") * F.log(mixture(s, others))) for s in WORD_SHARES]).first()
+    return max(zip(fits, WORD_SHARES), key=lambda fit: -math.inf if fit[0] is None else fit[0])[1]
+
+
 def score_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Log10 probability of each text of ``docs(doc_id, text, training)``.
 
@@ -116,18 +130,17 @@ def score_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = PieceLattice(shared.value, total - ends)
         for batch in batches:
-            count = batch.column("n").to_numpy()
-            spelt = [lattice.log_probability(w) if w else -math.inf for w in batch.column("word").to_pylist()]
-            share = count / max(total, 1)
-            with np.errstate(divide="ignore"):
-                score = np.logaddexp(np.log(WORD_SHARE * share), math.log(1 - WORD_SHARE) + np.array(spelt)) / math.log(10)
-            score = np.where(np.isfinite(score), score, -below)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), batch.column("n"), pa.array(np.log10(count + 0.1) - below), pa.array(score)],
-                ["word", "n", "base", "score"],
-            )
-
-    weighed = materialize(counted.mapInArrow(weigh, "word string, n long, base double, score double"), "word-scores")
+            spelt = [lattice.log_probability(w) if w else None for w in batch.column("word").to_pylist()]
+            yield batch.append_column("spelt", pa.array(spelt, pa.float64()))
+
+    spelt = materialize(counted.mapInArrow(weigh, "word string, n long, spelt double"), "spelt-words")
+    share = word_share(spelt, total)
+    # An unseen word's spelling may be too improbable for a double, unlike its logarithm.
+    unseen = (F.col("spelt") + math.log(1 - share)) / math.log(10)
+    score = F.when(F.col("n") == 0, unseen).otherwise(F.log10(mixture(share, F.col("n") / max(total, 1))))
+    weighed = spelt.select(
+        "word", "n", (F.log10(F.col("n") + 0.1) - below).alias("base"), F.coalesce(score, F.lit(-below)).alias("score")
+    )
     top = weighed.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
     frequent = docs.sparkSession.sparkContext.broadcast(
         (top.column("word").to_pylist(), *(top.column(c).to_numpy() for c in ("n", "base", "score")))

@@ -56,6 +56,30 @@ def test_base_scores_equal_plain_counts(spark, monkeypatch, frequent):
     assert score_texts(docs.limit(0), PIECES).count() == 0
 
 
+def test_scores_mix_frequency_and_all_segmentations(spark):
+    import sentencepiece
+
+    texts = ["the cat sat on the mat"] * 4 + ["a cat", "unheard words", ""]
+    docs = spark.createDataFrame([(i, t, i < 5) for i, t in enumerate(texts)], "doc_id long, text string, training boolean")
+    pieces = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    seen = [w for t in texts[:5] for w in t.split()]
+    counts = {}
+    for word in seen:
+        for piece in pieces.encode(word, out_type=str):
+            counts[piece] = counts.get(piece, 0) + 1
+    model, total = PieceLattice(counts, len(seen)), len(seen) + 5
+    spelt = {w: math.exp(model.log_probability(w)) for t in texts for w in t.split()}
+
+    def likelihood(share):  # of every training token, from all the others
+        tokens = seen + [""] * 5
+        return sum(math.log(share * (tokens.count(w) - 1) / (total - 1) + (1 - share) * spelt.get(w, 0)) for w in tokens)
+
+    share = max(lattice.WORD_SHARES, key=likelihood)
+    for r in score_texts(docs, PIECES).collect():
+        parts = [share * seen.count(w) / total + (1 - share) * spelt[w] for w in texts[r.doc_id].split()] + [share * 5 / total]
+        assert r.score == pytest.approx(sum(map(math.log10, parts)))
+
+
 def test_resampling_prefers_the_target(spark):
     draw = random.Random(4)
     good, bad = [f"g{i}" for i in range(50)], [f"b{i}" for i in range(50)]
