@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapwise.operators.merge import merge_latest, stored_rows
+from snapwise.operators.merge import merge_latest, merged_rows
 from snapwise.plans.latest_measures import LATEST_COLUMNS, KEY, restatement_order, staged_with_load_time
 from snapwise.plans.rejections import PROVIDER_ID_COLUMNS
 from snapwise.sources.raw import RAW_ALL_TABLES, RAW_MEASURE_TABLES
@@ -22,7 +22,7 @@ def stream_latest_measure_values(
     The per-key state is a streaming ``max`` over (load time, score,
     footnote, row), held in the checkpointed state store; each micro-batch
     emits only the keys it changed and merges them into the keyed table at
-    ``target`` (only the releases touched are rewritten; a replayed batch
+    ``target`` (as change files; a replayed batch
     changes nothing). Nothing is dropped for lateness: a row loaded after the
     next release still updates its key.
     """
@@ -36,8 +36,8 @@ def stream_latest_measure_values(
         merge_latest(spark, batch, target, KEY, restatement_order(), "vintage")
 
     run_to_completion(latest.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
-    rows = stored_rows(spark, target)
-    return rows.select(*LATEST_COLUMNS) if rows is not None else spark.createDataFrame([], staged.schema)
+    rows = merged_rows(spark, target, KEY, restatement_order(), LATEST_COLUMNS)
+    return rows if rows is not None else spark.createDataFrame([], staged.schema)
 
 
 def stream_suppression_counts(

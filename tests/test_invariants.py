@@ -101,6 +101,25 @@ def test_weighted_rollup_examples(spark):
     assert got["p2"].total_discharges == 40
 
 
+def test_facts_take_the_footnote_of_their_own_release(spark):
+    from snapwise.plans.marts import FACT_COLUMNS, fct_quality
+
+    kept = [c for c in FACT_COLUMNS if c not in ("footnote_code", "footnote_text", "vintage", "provider_ccn")]
+    rows = spark.createDataFrame(
+        [("a", "1", "v1"), ("b", "1", "v2"), ("c", "2", "v1"), ("d", None, "v1"), ("e", "1, 2", "v1")],
+        "provider_ccn string, footnote_code string, vintage string",
+    ).select("*", *[F.lit(None).cast("string").alias(c) for c in kept], F.lit(7).alias("patients_returned"))
+    notes = spark.createDataFrame(
+        [("1", "old", "v1"), ("1", "new", "v2"), ("2", "x", "v1"), ("2", "y", "v1"), (None, "none", "v1")],
+        "footnote_code string, footnote_text string, vintage string",
+    )
+    facts = fct_quality(rows, notes)
+    assert facts.columns == FACT_COLUMNS
+    assert sorted((r.provider_ccn, r.footnote_text) for r in facts.collect()) == sorted(
+        [("a", "old"), ("b", "new"), ("c", "x"), ("c", "y"), ("d", None), ("e", None)], key=str
+    )
+
+
 def test_newest_release_missing_a_domain_gives_null(spark, small_dir):
     """When the newest release lacks a domain, its metric is NULL, not older data."""
     p = jobs.Pipeline(spark, small_dir)
@@ -129,6 +148,29 @@ def test_keyed_merge_replaces_only_later_rows_and_touched_partitions(spark, tmp_
     assert sorted(os.listdir(os.path.join(path, "v=v1"))) == stamp
 
 
+def test_a_late_row_adds_one_file_and_many_changes_are_compacted(spark, tmp_path, monkeypatch):
+    from pathlib import Path
+
+    from snapwise.operators import merge
+
+    path, order = str(tmp_path / "current"), [F.col("t")]
+    rows = spark.range(200).selectExpr("concat('k', id) k", "concat('v', id % 2) v", "0 t", "double(id) x")
+    merge.merge_latest(spark, rows, path, ["k"], order, "v")
+    before = set(Path(path).rglob("*.parquet"))
+    late = spark.createDataFrame([("k3", "v1", 1, -1.0)], rows.schema)
+    merge.merge_latest(spark, late, path, ["k"], order, "v")
+    assert before < set(Path(path).rglob("*.parquet")) and len(set(Path(path).rglob("*.parquet")) - before) == 1
+    monkeypatch.setattr(merge, "MAX_CHANGES", 2)
+    for t in (2, 3):
+        late = spark.createDataFrame([("k3", "v1", t, float(t)), ("new", "v1", t, 0.5)], rows.schema)
+        out = merge.merge_latest(spark, late, path, ["k"], order, "v")
+    expected = {(f"k{i}", f"v{i % 2}", 0, float(i)) for i in range(200) if i != 3} | {("k3", "v1", 3, 3.0), ("new", "v1", 3, 0.5)}
+    assert {tuple(r) for r in out.collect()} == expected and out.count() == 201
+    assert spark.read.parquet(f"{path}/v=v1").select("_change").distinct().count() <= 2
+    none = merge.merge_latest(spark, rows.limit(0), str(tmp_path / "none"), ["k"], order, "v")
+    assert none.columns == ["k", "v", "t", "x"] and none.count() == 0
+
+
 def test_check_suite_parses_each_measure_source_at_most_twice(spark, small_dir):
     """The shared stages are checkpointed, so only each source's own checks rescan it."""
     import re
