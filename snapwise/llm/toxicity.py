@@ -33,8 +33,8 @@ FILTERS = 4
 DEPTH = 6
 PREFIXES = (4, 5, 6)
 PUNCTUATION = ".,;:!?\"'()[]{}<>|/\\*#$%&-_=+~`"
-# Languages with fewer documents labelled toxic use the common threshold.
-LEAST_TOXIC = 10
+# All documents together count as this many toxic ones in the threshold of each language.
+COMMON_TOXIC = 10
 # Thresholds to choose from.
 OPTIONS = np.linspace(0.05, 0.95, 19)
 # Parts of the training sample; each is scored by a network trained on the others.
@@ -247,7 +247,8 @@ def _fit_folds(docs: DataFrame, known: DataFrame, max_rows: int) -> tuple[dict[i
 
 def _thresholds(docs: DataFrame, known: DataFrame, networks: dict[int, bytes], last: int) -> dict[str, float]:
     """The best threshold overall (``""``) and of each language, from counts of
-    toxic and clean documents between neighbouring options."""
+    toxic and clean documents between neighbouring options. The fewer toxic ones a
+    language has, the more the others decide."""
     key = F.xxhash64("doc_id")
     number = F.when(key <= last, _fold_of(key)).otherwise(FOLDS)
     shared = docs.sparkSession.sparkContext.broadcast(networks)
@@ -269,11 +270,12 @@ def _thresholds(docs: DataFrame, known: DataFrame, networks: dict[int, bytes], l
     lang = np.array([r["lang"] or "" for r in counted], object)
     scores = np.array([0, *OPTIONS])[[r["passed"] for r in counted]]
     toxic, times = (np.array([r[c] for r in counted], np.int64) for c in ("_toxic", "count"))
-    limits = {"": best_threshold(scores, toxic, times) if toxic.any() else 0.5}
+    if not toxic.any():
+        return {"": 0.5}
+    limits = {"": best_threshold(scores, toxic, times)}
+    common = times * (COMMON_TOXIC / times[toxic == 1].sum())
     for name in sorted(set(lang) - {""}):
-        own = lang == name
-        if times[own & (toxic == 1)].sum() >= LEAST_TOXIC:
-            limits[name] = best_threshold(scores[own], toxic[own], times[own])
+        limits[name] = best_threshold(scores, toxic, common + np.where(lang == name, times, 0))
     return limits
 
 
