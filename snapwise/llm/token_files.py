@@ -115,17 +115,32 @@ class WordIds:
         if len(self.known) > MAX_CACHED_WORDS:
             self.forget()
         new = [w for w in words if w not in self.known]
-        if new:
-            found = []
-            for at in range(0, len(new), 10_000):  # what the library returns is far larger than the ids
-                found += [e.ids for e in self.tokenizer.encode_batch_fast(new[at : at + 10_000], add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.starts = np.append(self.starts, len(self.pool) + np.cumsum(sizes) - sizes)
-            self.sizes = np.append(self.sizes, sizes)
-            self.pool = np.append(self.pool, np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum())))
+        # A mark behind a letter is a token of its own: "word," is "word" and ",".
+        ends = {w: w[-1] for w in new if w[-2:-1].isalpha() and w[-1] in ".,;:!?"}
+        bare = dict.fromkeys(w[:-1] if w in ends else w for w in new)
+        self._add([w for w in bare if w not in self.known])
+        if ends:
+            self._add([m for m in set(ends.values()) if m not in self.known])
+            pairs = np.array([(self.known[w[:-1]], self.known[m]) for w, m in ends.items()])
+            own = pairs.ravel()
+            sizes, starts = self.sizes[own], self.starts[own]
+            ids = self.pool[np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)]
+            self._store(list(ends), ids, self.sizes[pairs].sum(axis=1))
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
+    def _add(self, words: list[str]) -> None:
+        found: list[list[int]] = []
+        for at in range(0, len(words), 10_000):  # what the library returns is far larger than the ids
+            found += [e.ids for e in self.tokenizer.encode_batch_fast(words[at : at + 10_000], add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self._store(words, np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum())), sizes)
+
+    def _store(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.sizes), len(self.sizes) + len(words))))
+        self.starts = np.append(self.starts, len(self.pool) + np.cumsum(sizes) - sizes)
+        self.sizes = np.append(self.sizes, sizes)
+        self.pool = np.append(self.pool, ids)
+
     def encode_all(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text closed by ``end_id``, and where each ends."""
         words, codes, bounds = coded_words(texts, lower=False)

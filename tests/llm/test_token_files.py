@@ -10,7 +10,7 @@ from snapwise.llm.token_files import BLOCK, packed, read_token_ids, unpacked, wo
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 TEXTS = [None, "", " \t\n", "Plain words, it's 12.5!", "ÉCOLE ΣΑΣ é  no-break wide", "a<|endoftext|>b", "<|ENDOFTEXT|>",
-         "don't́ ́x", "同じ 文 😀😀", "x" * 100_000, "many words " * 20_000, "same", "same"]
+         "end. end, end.. It's. é! 5. x'. word word. ., .", "don't́ ́x", "同じ 文 😀😀", "x" * 100_000, "many words " * 20_000, "same", "same"]
 
 
 @given(st.lists(st.one_of(st.integers(0, 1), st.integers(0, 50_000), st.integers(0, 2**64 - 1)), max_size=3 * BLOCK))
