@@ -169,17 +169,21 @@ def load_snapshot_files(spark: SparkSession, source_files: DataFrame, root: str)
     return summarize_raw_tables(spark, root, load_files(snapshot_files(source_files), root, "vintage", "VINTAGE"))
 
 
+def _dated_charges(source_files: DataFrame) -> DataFrame:
+    files = charge_files(source_files)
+    missing = [r["path"] for r in files.where(F.col("release_year") == "").select("path").collect()]
+    if missing:
+        raise ValueError(f"charges file names without a release year: {missing}")
+    return files
+
+
 def load_charge_releases(spark: SparkSession, source_files: DataFrame, root: str) -> DataFrame:
     """Stack every yearly charges file into ``INPATIENT_CHARGES``.
 
     The release year is the first ``20xx`` in the file name; a charges file
     without one fails the whole job before anything is written.
     """
-    files = charge_files(source_files)
-    missing = [r["path"] for r in files.where(F.col("release_year") == "").select("path").collect()]
-    if missing:
-        raise ValueError(f"charges file names without a release year: {missing}")
-    tables = load_files(files, root, "release_year", "RELEASE_YEAR")
+    tables = load_files(_dated_charges(source_files), root, "release_year", "RELEASE_YEAR")
     return _stored(spark, root, tables, "RELEASE_YEAR").groupBy(F.col("RELEASE_YEAR").alias("release_year")).agg(
         F.count(F.lit(1)).alias("n_files"), F.sum("n_rows").cast("long").alias("n_rows")
     )
@@ -205,16 +209,24 @@ def load_new_vintage(
     )
 
 
+def _append(spark: SparkSession, files: DataFrame, tables: list[str], root: str, tag: str, load: str) -> None:
+    stored = _stored(spark, root, tables, tag.upper())
+    others = stored.where(F.col(LOAD) != load).select("path")
+    load_files(files.join(others, "path", "left_anti"), root, tag, tag.upper(), load)
+
+
 def append_files(spark: SparkSession, source_files: DataFrame, root: str, load: str) -> None:
     """Add snapshot files to the raw tables, each file once.
 
     Files that another load stored already are skipped. ``load`` names this one:
     repeating it with the same files replaces what it wrote.
     """
-    files = snapshot_files(source_files)
-    stored = _stored(spark, root, sorted(d.SNAPSHOT_FILE_TABLES.values()), "VINTAGE")
-    others = stored.where(F.col(LOAD) != load).select("path")
-    load_files(files.join(others, "path", "left_anti"), root, "vintage", "VINTAGE", load)
+    _append(spark, snapshot_files(source_files), sorted(d.SNAPSHOT_FILE_TABLES.values()), root, "vintage", load)
+
+
+def append_charges(spark: SparkSession, source_files: DataFrame, root: str, load: str) -> None:
+    """Add yearly charges files to ``INPATIENT_CHARGES``, as :func:`append_files` does."""
+    _append(spark, _dated_charges(source_files), [d.CHARGES_TABLE], root, "release_year", load)
 
 
 def profile_snapshot_files(source_files: DataFrame) -> DataFrame:

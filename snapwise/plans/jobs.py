@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapwise.plans import (
-    analyses, delivery_check, ingest, latest_measures, mart_refresh, models, profiling, quality_checks, rejections, reports, staging, trends
+    analyses, comparisons, delivery_check, ingest, latest_measures, mart_refresh, models, profiles, profiling, quality_checks,
+    rejections, reports, staging, trends
 )
 from snapwise.plans.pipeline import Pipeline
+from snapwise.plans.resolved import ResolvedPipeline
 from snapwise.session import warehouse_root
+from snapwise.sources.delivered import CHARGES_TABLE, SNAPSHOT_FILE_TABLES
 from snapwise.sources.raw import RAW_ALL_TABLES, RAW_MEASURE_TABLES, LoadedTables, RawTables, TablesAsOf
 from snapwise.sources.raw_store import stored_files
 from snapwise.streaming import files as files_stream
@@ -186,13 +189,18 @@ def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     return quality_checks.run_suite(_suite_tables(p))
 
 
-def _build(spark: SparkSession, folder: str, p: Pipeline, under: str = "") -> DataFrame:
-    """Write the three marts, each read back by all that follows, and check everything built."""
+def _write_marts(spark: SparkSession, folder: str, p: Pipeline, under: str = "") -> Pipeline:
+    """Write the three marts, each read back by all that follows."""
     p.materialize(*SUITE_SHARED)
     p.dim_provider = _written(spark, folder, f"{under}dim_provider", p.dim_provider)
     p.fct_quality = _written(spark, folder, f"{under}fct_quality", p.fct_quality, ["vintage"])
     p.mart_cost_vs_quality = _written(spark, folder, f"{under}mart_cost_vs_quality", p.mart_cost_vs_quality)
-    return quality_checks.run_suite(_suite_tables(p))
+    return p
+
+
+def _build(spark: SparkSession, folder: str, p: Pipeline, under: str = "") -> DataFrame:
+    """Write the three marts and check everything built."""
+    return quality_checks.run_suite(_suite_tables(_write_marts(spark, folder, p, under)))
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,6 +213,23 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return _build(spark, folder, Pipeline(spark, folder))
 
 
+def build_resolved_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the warehouse with one row per key, and compare its headline finding with the plain build's.
+
+    The resolved marts and the results of their checks are stored under
+    ``resolved``, beside the plain marts.
+    """
+    plain = _write_marts(spark, folder, Pipeline(spark, folder))
+    resolved = ResolvedPipeline(spark, folder).materialize("resolved_measures")
+    _written(spark, folder, "resolved/quality_checks", _build(spark, folder, resolved, "resolved/"))
+
+    def figures(p: Pipeline, name: str) -> DataFrame:
+        found = trends.as_figures(name, analyses.cost_vs_quality_findings(p.mart_cost_vs_quality))
+        return found.select("charge_quartile", "figure", F.col("value").alias(name))
+
+    return figures(plain, "as_loaded").join(figures(resolved, "resolved"), ["charge_quartile", "figure"], "full")
+
+
 def payment_ratio_warnings(spark: SparkSession, folder: str) -> DataFrame:
     """Provider-years whose Medicare payment exceeds billed charges."""
     return quality_checks.payment_ratio_warnings(Pipeline(spark, folder).int_provider_costs)
@@ -560,6 +585,33 @@ def case_mix_adjusted_findings(spark: SparkSession, folder: str) -> DataFrame:
     return trends.case_mix_adjusted_findings(p.stg_inpatient_charges, p.mart_cost_vs_quality)
 
 
+def charge_rise_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each provider's charges rose through dearer stays or costlier billing groups."""
+    return comparisons.charge_rise_decomposition(Pipeline(spark, folder).stg_inpatient_charges)
+
+
+def findings_by_measurement_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcomes against the charges of the years in which they were measured."""
+    p = Pipeline(spark, folder)
+    return comparisons.findings_by_measurement_period(p.int_quality_measures, p.int_provider_costs)
+
+
+def matched_quartile_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """The dearest hospitals against the cheapest of the same kind and size."""
+    return comparisons.matched_quartile_comparison(Pipeline(spark, folder).mart_cost_vs_quality)
+
+
+def hospital_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return one nested record per hospital.
+
+    Files hold ranges of provider ids in order, so a lookup by id reads one of them.
+    """
+    p = Pipeline(spark, folder)
+    measures = latest_measures.staged_with_load_time({t: p.raw.read(t) for t in RAW_MEASURE_TABLES})
+    found = profiles.hospital_profiles(p.stg_provider, p.int_provider_costs, measures, p.stg_footnotes, p.stg_hcahps)
+    return _written(spark, folder, "hospital_profiles", found.repartitionByRange("provider_ccn").sortWithinPartitions("provider_ccn"))
+
+
 def findings_by_release_year(spark: SparkSession, folder: str) -> DataFrame:
     """The headline finding as it stood when each year's charges had been loaded."""
     charges = staging.stg_inpatient_charges(RawTables(spark, folder).inpatient_charges, keep=("loaded_at",))
@@ -661,3 +713,32 @@ def deliveries_to_findings(spark: SparkSession, folder: str) -> DataFrame:
     p = Pipeline(spark, folder, raw=LoadedTables(spark, _raw_root(spark, folder), tables))
     _written(spark, folder, "delivered/quality_checks", _build(spark, folder, p, "delivered/"))
     return analyses.cost_vs_quality_findings(p.mart_cost_vs_quality)
+
+
+def detect_renamed_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns that a delivered release renamed, found by their contents."""
+    return delivery_check.detect_renamed_columns(RawTables(spark, folder).source_files)
+
+
+def stream_deliveries_to_findings(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Keep raw tables and marts current while files arrive; return the headline finding.
+
+    Of the quality fact, only the releases that a batch of files touches are
+    written again. The marts are those that ``deliveries_to_findings`` stores.
+    """
+    raw_root, marts = _raw_root(spark, folder), f"{warehouse_root(spark, folder)}/delivered"
+    tables = {*SNAPSHOT_FILE_TABLES.values(), CHARGES_TABLE}
+
+    def refresh(releases: list[str]) -> None:
+        p = Pipeline(spark, folder, raw=LoadedTables(spark, raw_root, tables))
+        fact = p.fct_quality
+        write_table(fact.where(F.col("vintage").isin(releases)), f"{marts}/fct_quality", ["vintage"], replace_partitions_only=True)
+        p.fct_quality = read_table(spark, f"{marts}/fct_quality", fact.schema)
+        p.dim_provider = _written(spark, folder, "delivered/dim_provider", p.dim_provider)
+        write_table(p.mart_cost_vs_quality, f"{marts}/mart_cost_vs_quality")
+
+    _, checkpoint = _stream_run(spark, folder, "deliveries")
+    files_stream.stream_deliveries(spark, RawTables(spark, folder).path("source_files"), raw_root, checkpoint, refresh, max_files)
+    if not table_exists(spark, f"{marts}/mart_cost_vs_quality"):
+        refresh([])
+    return analyses.cost_vs_quality_findings(read_table(spark, f"{marts}/mart_cost_vs_quality"))

@@ -54,7 +54,7 @@ def coalesce_renamed(df: DataFrame, old: str, new: str) -> Column:
     return parts[0] if len(parts) == 1 else F.coalesce(*parts)
 
 
-def stg_provider(raw: DataFrame) -> DataFrame:
+def stg_provider(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Provider roster: one row per raw row with a provider id."""
     return raw.where(F.col("facility_id").isNotNull()).select(
         ccn("facility_id").alias("provider_ccn"),
@@ -71,6 +71,7 @@ def stg_provider(raw: DataFrame) -> DataFrame:
         to_whole("hospital_overall_rating").alias("overall_star_rating"),
         to_vintage_date("vintage").alias("vintage_date"),
         F.col("vintage"),
+        *[F.col(c) for c in keep],
     )
 
 
@@ -179,7 +180,7 @@ def stg_hcahps(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def stg_footnotes(raw: DataFrame) -> DataFrame:
+def stg_footnotes(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Distinct footnote definitions per release.
 
     Whole-row distinct after trimming: two different texts for one code in
@@ -192,6 +193,7 @@ def stg_footnotes(raw: DataFrame) -> DataFrame:
             space_trim("footnote_text").alias("footnote_text"),
             to_vintage_date("vintage").alias("vintage_date"),
             F.col("vintage"),
+            *[F.col(c) for c in keep],
         )
         .distinct()
     )

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from snapwise.plans.ingest import append_files, summarize_raw_tables
+from snapwise.plans.ingest import append_charges, append_files, snapshot_files, summarize_raw_tables
 from snapwise.sources.delivered import SNAPSHOT_FILE_TABLES
 from snapwise.streaming.io import run_to_completion, table_stream
 
@@ -23,3 +25,20 @@ def stream_snapshot_files(
         stream.writeStream.foreachBatch(lambda batch, number: append_files(spark, batch, root, f"batch-{number}")), checkpoint
     )
     return summarize_raw_tables(spark, root, sorted(SNAPSHOT_FILE_TABLES.values()))
+
+
+def stream_deliveries(
+    spark: SparkSession, source_path: str, root: str, checkpoint: str, refresh: Callable[[list[str]], None], max_files: int | None = None
+) -> None:
+    """Add snapshot and charges files to the raw tables as they arrive.
+
+    After each batch ``refresh`` is called with the releases its snapshot files
+    belong to. A batch counts as done only after that; a stop before repeats both.
+    """
+
+    def add(batch: DataFrame, number: int) -> None:
+        append_files(spark, batch, root, f"delivery-{number}")
+        append_charges(spark, batch, root, f"delivery-{number}")
+        refresh([r["vintage"] for r in snapshot_files(batch).select("vintage").distinct().collect()])
+
+    run_to_completion(table_stream(spark, source_path, max_files).writeStream.foreachBatch(add), checkpoint)

@@ -101,3 +101,32 @@ def test_ownership_spellings_are_one_type(spark):
     mart = spark.createDataFrame([(*r, 3.0, 1.0, 1.0) for r in rows], schema)
     got = {r.hospital_ownership: (r.hospitals, r.avg_charge) for r in reports.ownership_quality_gap(mart).collect()}
     assert got == {"Government - Local": (2, 15.0), None: (1, 5.0)}
+
+
+def test_renamed_columns_are_found_by_their_contents(spark, tmp_path):
+    name = "Hospital_General_Information"
+    folder = deliver(spark, tmp_path, {
+        f"2023-01-06/{name}": "Facility ID,City,Phone,State\n1,New York,555,NY\n2,Élan-Ville,777,N/A\n2,Élan-Ville,777,TX\n3,Rome,1,GA\n",
+        f"{OLD}/{name}": "Facility ID,City,Town,State\n1,New York,new  york,NY\n2,x,élan ville!,TX\n",
+        f"{NEW}/{name}": "Facility ID,Town,Telephone,State\n000001.0,YORK,(555),NY\n2,Ulm,777,TX\n4,Rome,1,GA\n",
+        f"{OLD}/Footnote_Crosswalk": "Footnote,Text\n1,a\n", f"{NEW}/Footnote_Crosswalk": "Footnote,Words\n1,a\n",
+    })
+    found = {(r.vintage, r.removed_column, r.new_column): tuple(r)[5:] for r in jobs.detect_renamed_columns(spark, folder).collect()}
+    assert found == {
+        (OLD, "PHONE", "TOWN"): (2, 0.0, False),
+        (NEW, "CITY", "TOWN"): (2, 0.25, False),
+        (NEW, "CITY", "TELEPHONE"): (2, 0.0, False),
+    }
+
+
+def test_findings_follow_files_in_any_order(spark, small_dir, tmp_path):
+    rows = spark.read.parquet(f"{small_dir}/source_files.parquet")
+    path = tmp_path / "source_files.parquet"
+    late = rows.path.contains("General") | rows.path.contains("Footnote")
+    rows.where(~late).coalesce(1).write.parquet(str(path))
+    jobs.stream_deliveries_to_findings(spark, str(tmp_path)).collect()
+    rows.where(late).coalesce(1).write.mode("append").parquet(str(path))
+    for _ in range(2):
+        streamed = [tuple(r) for r in jobs.stream_deliveries_to_findings(spark, str(tmp_path)).collect()]
+        assert streamed
+    assert streamed == [tuple(r) for r in jobs.deliveries_to_findings(spark, small_dir).collect()]
