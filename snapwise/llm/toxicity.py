@@ -239,6 +239,7 @@ def _fit_folds(docs: DataFrame, known: DataFrame, max_rows: int) -> tuple[dict[i
         table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         network = fit(table.column("text").combine_chunks(), table.column("_toxic").to_numpy().astype(np.int64))
         last = pc.max(table.column("_key")).as_py()
+        pa.default_memory_pool().release_unused()
         return pa.table({"number": table.column("_network")[:1], "network": pa.array([network.to_bytes()], pa.binary()), "last": [last]})
 
     found = rows.groupBy("_network").applyInArrow(task, "number int, network binary, last long").collect()

@@ -3,6 +3,8 @@
 A word is a longest run of characters other than space, tab and line breaks
 (code points 9 to 13 and 32). Texts are taken whole; batches are cut between
 texts so that memory is bounded by the longest text, not by the row count.
+Arrow keeps freed memory for later use; it is given back after the last batch,
+as Python workers outlive their tasks.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         for start, stop in zip(edges, edges[1:]):
             yield batch.slice(start, stop - start)
+    pa.default_memory_pool().release_unused()
 
 
 def coded_words(texts: pa.Array, lower: bool = True, pattern: str | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
