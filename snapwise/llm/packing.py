@@ -89,7 +89,7 @@ class WordTokenizer:
         across = {token.decode(errors="ignore") for token in ranks if b" " in token[1:]}
         self.across = [t for t in across if not any(other != t and other in t for other in across)]
         self.special = list(special)
-        self.cache: dict[str, np.ndarray] = {}
+        self.cache: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
         if any(s in text for s in self.special):
@@ -105,11 +105,11 @@ class WordTokenizer:
         for word in listed:
             ids = self.cache.get(word)
             if ids is None:
-                ids = self.cache[word] = self.encode(" " + word)
+                ids = self.cache[word] = self.encode(" " + word).tobytes()
             known.append(ids)
-        sizes = np.fromiter(map(len, known), np.int64, len(known))
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
         starts = np.cumsum(sizes) - sizes
-        pool = np.concatenate(known) if known else np.zeros(0, np.uint32)
+        pool = np.frombuffer(b"".join(known), np.uint32)
         # What such a token holds between two spaces is a word of its text.
         held = set(listed)
         across = [t for t in self.across if held.issuperset(t.split(" ")[1:-1])]
