@@ -3,16 +3,17 @@
 Each check has a violations DataFrame (what fails) and a failure count. A
 suite runs many checks as one Spark job: row-level checks on one table share
 a single aggregate with ``count_if``, grouped checks aggregate their keys
-(partially, inside each task) and relationship checks are anti-joins.
+(partially, inside each task) and relationship checks are anti-joins. Row-level
+checks of a table that is about to be written can be counted by that write.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 ROW_LEVEL = {"not_null", "accepted_range"}
@@ -106,6 +107,32 @@ class Check:
         return out_of_range(self.columns[0], self.low, self.high)
 
 
+class WriteCounts:
+    """Failures of row-level checks, counted while their tables are written.
+
+    Wrap a table's rows in :meth:`watch` right before the write. A shuffle between
+    the two could count rows again when lost tasks are repeated; tasks of the write
+    itself count once.
+    """
+
+    def __init__(self, checks: Sequence[Check]):
+        self._checks = [c for c in checks if c.check in ROW_LEVEL]
+        self._watched: list[tuple[list[Check], Observation]] = []
+
+    def watch(self, table: str, df: DataFrame) -> DataFrame:
+        """``df`` with the checks of ``table`` counted by the first action on it."""
+        own = [c for c in self._checks if c.table == table]
+        if not own:
+            return df
+        seen = Observation()
+        self._watched.append((own, seen))
+        return df.observe(seen, *[F.count_if(c.failing_row()).alias(f"f{i}") for i, c in enumerate(own)])
+
+    def failures(self) -> dict[Check, int]:
+        """Failing rows of every watched check. Waits for the writes, so call it after them."""
+        return {c: seen.get[f"f{i}"] for own, seen in self._watched for i, c in enumerate(own)}
+
+
 def _summary(check: Check, failures: Column) -> Column:
     return F.struct(
         F.lit(check.table).alias("table_name"),
@@ -117,22 +144,30 @@ def _summary(check: Check, failures: Column) -> Column:
     )
 
 
-def run_checks(checks: Sequence[Check], tables: dict[str, DataFrame]) -> DataFrame:
+def run_checks(checks: Sequence[Check], tables: dict[str, DataFrame], counted: Mapping[Check, int] | None = None) -> DataFrame:
     """One row per check: table, check, columns, failures and status.
 
     Status is ``pass`` without failures, else the check's severity (``warn``
-    or ``error``). Warn-level failures are reported, never raised.
+    or ``error``). Warn-level failures are reported, never raised. Checks in
+    ``counted`` have their failures from there, and read no table.
     """
+    counted = counted or {}
     parts: list[DataFrame] = []
     order = {c: i for i, c in enumerate(checks)}
     by_table: dict[str, list[Check]] = {}
+    known = [_summary(c, F.lit(counted[c])).withField("_order", F.lit(order[c])) for c in checks if c in counted]
+    if known:
+        spark = tables[checks[0].table].sparkSession
+        parts.append(spark.range(1).select(F.explode(F.array(*known)).alias("s")).select("s.*"))
     for c in checks:
+        if c in counted:
+            continue
         if c.check in ROW_LEVEL:
             by_table.setdefault(c.table, []).append(c)
         else:
-            counted = c.violations(tables).agg(F.count(F.lit(1)).alias("failures"))
+            failing = c.violations(tables).agg(F.count(F.lit(1)).alias("failures"))
             parts.append(
-                counted.select(_summary(c, F.col("failures")).alias("s")).select(
+                failing.select(_summary(c, F.col("failures")).alias("s")).select(
                     "s.*"
                 ).withColumn("_order", F.lit(order[c]))
             )

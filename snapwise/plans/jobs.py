@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapwise.operators.checks import WriteCounts
 from snapwise.plans import (
     analyses, comparisons, delivery_check, ingest, latest_measures, mart_refresh, models, profiles, profiling, quality_checks,
     rejections, reports, staging, trends
@@ -179,28 +180,26 @@ def _suite_tables(p: Pipeline) -> dict[str, DataFrame]:
     }
 
 
-# Stages the check suite reads many times, stored once per run.
-SUITE_SHARED = ("stg_provider", "int_quality_measures")
-
-
 def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Run the 33 declared checks over freshly computed results."""
-    p = Pipeline(spark, folder).materialize(*SUITE_SHARED)
-    return quality_checks.run_suite(_suite_tables(p))
+    counts = WriteCounts(quality_checks.SUITE)
+    p = Pipeline(spark, folder).materialize_counted(counts)
+    return quality_checks.run_suite(_suite_tables(p), counts.failures())
 
 
-def _write_marts(spark: SparkSession, folder: str, p: Pipeline, under: str = "") -> Pipeline:
-    """Write the three marts, each read back by all that follows."""
-    p.materialize(*SUITE_SHARED)
-    p.dim_provider = _written(spark, folder, f"{under}dim_provider", p.dim_provider)
-    p.fct_quality = _written(spark, folder, f"{under}fct_quality", p.fct_quality, ["vintage"])
-    p.mart_cost_vs_quality = _written(spark, folder, f"{under}mart_cost_vs_quality", p.mart_cost_vs_quality)
-    return p
+def _write_marts(spark: SparkSession, folder: str, p: Pipeline, under: str = "") -> WriteCounts:
+    """Write the three marts, each read back by all that follows; return what the writes counted."""
+    counts = WriteCounts(quality_checks.SUITE)
+    p.materialize_counted(counts)
+    for name, partition_by in (("dim_provider", ()), ("fct_quality", ["vintage"]), ("mart_cost_vs_quality", ())):
+        setattr(p, name, _written(spark, folder, f"{under}{name}", counts.watch(name, getattr(p, name)), partition_by))
+    return counts
 
 
 def _build(spark: SparkSession, folder: str, p: Pipeline, under: str = "") -> DataFrame:
     """Write the three marts and check everything built."""
-    return quality_checks.run_suite(_suite_tables(_write_marts(spark, folder, p, under)))
+    counts = _write_marts(spark, folder, p, under)
+    return quality_checks.run_suite(_suite_tables(p), counts.failures())
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,7 +218,8 @@ def build_resolved_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     The resolved marts and the results of their checks are stored under
     ``resolved``, beside the plain marts.
     """
-    plain = _write_marts(spark, folder, Pipeline(spark, folder))
+    plain = Pipeline(spark, folder)
+    _write_marts(spark, folder, plain)
     resolved = ResolvedPipeline(spark, folder).materialize("resolved_measures")
     _written(spark, folder, "resolved/quality_checks", _build(spark, folder, resolved, "resolved/"))
 

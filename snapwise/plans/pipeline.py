@@ -12,6 +12,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapwise.operators.checks import WriteCounts
 from snapwise.plans import intermediate, marts, staging
 from snapwise.sources.raw import RawTables
 from snapwise.sources.sinks import materialize
@@ -20,6 +21,9 @@ from snapwise.sources.sinks import materialize
 class Pipeline:
     """Staging, intermediate and mart plans over ``folder``'s raw tables, or over ``raw``."""
 
+    # Stages whose rows all go into the quality measures, without a shuffle.
+    UNITED = ("stg_complications_deaths", "stg_unplanned_visits", "stg_infections", "stg_spending_per_patient")
+
     def __init__(self, spark: SparkSession, folder: str, rows_per_range: int | None = None, raw: RawTables | None = None):
         self.spark = spark
         self.folder = folder
@@ -38,6 +42,16 @@ class Pipeline:
             self.__dict__[name] = materialize(getattr(self, name), name.replace("_", "-"))
         return self
 
+    def materialize_counted(self, counts: WriteCounts) -> Pipeline:
+        """Store the roster and the quality measures as :meth:`materialize` does,
+        counting the row-level checks of both and of the stages united in the second."""
+        self.stg_provider = counts.watch("stg_provider", self.stg_provider)
+        plain = {name: getattr(self, name) for name in self.UNITED}
+        self.__dict__.update({name: counts.watch(name, df) for name, df in plain.items()})
+        self.int_quality_measures = counts.watch("int_quality_measures", self.int_quality_measures)
+        self.__dict__.update(plain)
+        return self.materialize("stg_provider", "int_quality_measures")
+
     # staging
     @cached_property
     def stg_provider(self) -> DataFrame:

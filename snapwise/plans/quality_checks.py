@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,9 +61,9 @@ SUITE = [
 ]
 
 
-def run_suite(tables: dict[str, DataFrame]) -> DataFrame:
-    """Run the 33 declared checks over the named built tables."""
-    return run_checks(SUITE, tables)
+def run_suite(tables: dict[str, DataFrame], counted: Mapping[Check, int] | None = None) -> DataFrame:
+    """Run the 33 declared checks over the named built tables, except those already ``counted``."""
+    return run_checks(SUITE, tables, counted)
 
 
 def payment_ratio_warnings(costs: DataFrame) -> DataFrame:

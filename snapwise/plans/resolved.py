@@ -25,6 +25,9 @@ def last_loaded(staged: DataFrame, keys: Sequence[str]) -> DataFrame:
 class ResolvedPipeline(Pipeline):
     """All plans of :class:`Pipeline` over resolved staging results."""
 
+    # Here the quality measures come first, and the stages are read from them.
+    UNITED = ()
+
     @cached_property
     def stg_provider(self) -> DataFrame:
         return last_loaded(staging.stg_provider(self.raw.hospital_info, LOADED), ["provider_ccn", "vintage"])
