@@ -21,6 +21,10 @@ from snapwise.sources.raw_store import LOAD, WHOLE, column_names, store, stored_
 from snapwise.sources.sinks import materialize
 
 
+# 4096 registers: a relative standard error of about 1.6 %.
+KEY_SKETCH_BITS = 12
+
+
 def snapshot_files(source_files: DataFrame, known_only: bool = True) -> DataFrame:
     """Snapshot files (``.../<yyyy-MM-dd>/<name>.csv``) with release and table."""
     vintage = F.regexp_extract("path", d.SNAPSHOT_PATH, 1)
@@ -236,6 +240,12 @@ def profile_snapshot_files(source_files: DataFrame) -> DataFrame:
     distinct leniently normalised ids in it, and the largest per-column
     share of missing cells (percent, one decimal).
     """
+    return profile_with_sketches(source_files).drop("key_sketch")
+
+
+def profile_with_sketches(source_files: DataFrame) -> DataFrame:
+    """The profile of each snapshot file, with a HyperLogLog sketch of its provider ids
+    as ``key_sketch`` (NULL without data rows), which can be merged over files."""
     files = snapshot_files(source_files, known_only=False).withColumn("table_name", F.lit(""))
     recs = materialize(d.records(d.decoded(files).select("path", "text")), "delivered-records")
     width = d.header_width(recs)
@@ -257,6 +267,7 @@ def profile_snapshot_files(source_files: DataFrame) -> DataFrame:
     agg = data.groupBy("path").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct(ccn_lenient(key_value)).alias("n_keys"),
+        F.hll_sketch_agg(ccn_lenient(key_value), F.lit(KEY_SKETCH_BITS)).alias("key_sketch"),
         *[F.count_if(F.col("_cells")[i].isNull()).alias(f"_z{i}") for i in range(width)],
     )
     nulls = F.array(*[F.col(f"_z{i}") for i in range(width)])
@@ -274,5 +285,6 @@ def profile_snapshot_files(source_files: DataFrame) -> DataFrame:
         "key_column",
         F.when(F.col("key_column").isNull(), F.lit(0)).otherwise(F.coalesce("n_keys", F.lit(0))).cast("long").alias("n_keys"),
         worst.cast("double").alias("worst_null_pct"),
+        "key_sketch",
     )
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from snapwise.operators.checks import WriteCounts
 from snapwise.plans import (
-    analyses, comparisons, delivery_check, ingest, latest_measures, mart_refresh, models, profiles, profiling, quality_checks,
-    rejections, reports, staging, trends
+    analyses, comparisons, delivery_check, ingest, latest_measures, mart_refresh, models, profile_store, profiles, profiling,
+    quality_checks, rejections, reports, staging, trends
 )
 from snapwise.plans.pipeline import Pipeline
 from snapwise.plans.resolved import ResolvedPipeline
@@ -462,6 +462,12 @@ def profile_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.profile_snapshot_files(Pipeline(spark, folder).raw.source_files)
 
 
+def refresh_file_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per kind of delivered file: files, rows and providers over all releases. Only files not profiled before are read."""
+    path = f"{warehouse_root(spark, folder)}/file_profiles"
+    return profile_store.summarize_profiles(profile_store.refresh_profiles(spark, RawTables(spark, folder).source_files, path))
+
+
 # streaming ------------------------------------------------------------------
 
 

@@ -61,10 +61,11 @@ def read_table(spark: SparkSession, path: str, schema=None, merge_schema: bool =
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table written by :func:`write_table` lies at ``path``.
 
-    Only a missing path counts as absent; any other failure is raised.
+    Only a missing path counts as absent; any other failure is raised. A table
+    without rows may have no file to read columns from, so none is asked for them.
     """
     try:
-        spark.read.option("mergeSchema", "false").parquet(path)
+        spark.read.schema("path string").parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return False
