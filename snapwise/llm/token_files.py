@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60], np.uint64)
 COUNTS = (60 // WIDTHS).astype(np.int64)
 PAGE = "part int, page int, start long, n_ids long, doc_ids array<long>, ends array<long>, blocks binary, words binary"
 MAX_CACHED_WORDS = 1_000_000
+JOINED_WORDS = 200
 
 
 def packed(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,6 +106,10 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        mark = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.closes = np.zeros(max(vocabulary.values(), default=0) + 1, bool)  # tokens that end a word
+        self.closes[[i for token, i in vocabulary.items() if mark and token.endswith(mark)]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -114,7 +120,9 @@ class WordIds:
         """The place of each word in the pool; new words are added to it."""
         if len(self.known) > MAX_CACHED_WORDS:
             self.forget()
-        new = [w for w in words if w not in self.known]
+        places = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(places < 0)
+        new = [words[i] for i in unknown]
         # A mark behind a letter is a token of its own: "word," is "word" and ",".
         ends = {w: w[-1] for w in new if w[-2:-1].isalpha() and w[-1] in ".,;:!?"}
         bare = dict.fromkeys(w[:-1] if w in ends else w for w in new)
@@ -122,18 +130,30 @@ class WordIds:
         if ends:
             self._add([m for m in set(ends.values()) if m not in self.known])
             pairs = np.array([(self.known[w[:-1]], self.known[m]) for w, m in ends.items()])
-            own = pairs.ravel()
-            sizes, starts = self.sizes[own], self.starts[own]
-            ids = self.pool[np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)]
-            self._store(list(ends), ids, self.sizes[pairs].sum(axis=1))
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+            self._store(list(ends), self._ids(pairs.ravel()), self.sizes[pairs].sum(axis=1))
+        places[unknown] = np.fromiter(map(self.known.__getitem__, new), np.int64, len(new))
+        return places
 
     def _add(self, words: list[str]) -> None:
+        """Tokenise new words: those of letters many at a time, others one by one."""
+        letters = [w for w in words if w.isalpha()] if self.closes.any() else []
+        for at in range(0, len(letters), JOINED_WORDS * 50):
+            part = letters[at : at + JOINED_WORDS * 50]
+            lines = [" ".join(part[i : i + JOINED_WORDS]) for i in range(0, len(part), JOINED_WORDS)]
+            found = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+            ids = np.concatenate([np.array(e.ids, np.uint32) for e in found])
+            last = np.flatnonzero(self.closes[ids])
+            # Every word has a closing token; one with several makes the count differ.
+            if len(last) == len(part):
+                self._store(part, ids, np.diff(last, prepend=-1))
+        self._add_singly([w for w in words if w not in self.known] if letters else words)
+
+    def _add_singly(self, words: list[str]) -> None:
         found: list[list[int]] = []
         for at in range(0, len(words), 10_000):  # what the library returns is far larger than the ids
             found += [e.ids for e in self.tokenizer.encode_batch_fast(words[at : at + 10_000], add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self._store(words, np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum())), sizes)
+        self._store(words, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes)
 
     def _store(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
         self.known.update(zip(words, range(len(self.sizes), len(self.sizes) + len(words))))
@@ -144,12 +164,20 @@ class WordIds:
     def encode_all(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text closed by ``end_id``, and where each ends."""
         words, codes, bounds = coded_words(texts, lower=False)
-        own = self.numbers(words.to_pylist())[codes]
+        own = self.numbers(words.to_pylist())
+        # The end id is one more word, which follows the last of each text.
+        codes = np.insert(codes, bounds[1:], len(words))
+        offsets = np.concatenate([[0], np.cumsum(np.append(self.sizes[own], 1))]) * 4
+        pool = np.append(self._ids(own), np.uint32(end_id))
+        listed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(words) + 1, [None, pa.py_buffer(offsets), pa.py_buffer(pool)])
+        _, offsets, ids = listed.take(pa.array(codes)).buffers()
+        ends = np.frombuffer(offsets, np.int64, len(codes) + 1)[bounds[1:] + np.arange(1, len(bounds))] // 4
+        return np.frombuffer(ids, np.uint32, ends[-1] if len(ends) else 0), ends
+
+    def _ids(self, own: np.ndarray) -> np.ndarray:
+        """The ids of words, given by their places in the pool, in a row."""
         sizes = self.sizes[own]
-        total = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.pool[np.arange(total[-1]) + np.repeat(self.starts[own] - total[:-1], sizes)]
-        ends = total[bounds[1:]]
-        return np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)
+        return self.pool[np.arange(sizes.sum()) + np.repeat(self.starts[own] - np.cumsum(sizes) + sizes, sizes)]
 
 
 @lru_cache(maxsize=1)

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from snapwise.llm.token_files import BLOCK, packed, read_token_ids, unpacked, word_ids, write_token_ids
+from snapwise.llm.token_files import BLOCK, WordIds, packed, read_token_ids, unpacked, word_ids, write_token_ids
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 TEXTS = [None, "", " \t\n", "Plain words, it's 12.5!", "ÉCOLE ΣΑΣ é  no-break wide", "a<|endoftext|>b", "<|ENDOFTEXT|>",
@@ -38,6 +38,23 @@ def test_word_by_word_equals_whole_texts():
     assert [ids[a:b].tolist() for a, b in zip([0, *ends], ends)] == [whole(t) for t in TEXTS]
 
 
+def test_new_words_are_tokenised_many_at_a_time(monkeypatch):
+    words = [f"{a}{b}{c}" for a in "bdfgklm" for b in "aeiou" for c in ("x", "ß", "ση")] + ["İstanbul", "it's", "v2", "ﬁne"]
+    tokenizer, lines = WordIds(PATH), []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **settings):
+            lines.extend(texts)
+            return tokenizer_itself.encode_batch_fast(texts, **settings)
+
+    tokenizer_itself = tokenizer.tokenizer
+    monkeypatch.setattr(tokenizer, "tokenizer", Counted())
+    for part in (words[:-4], words):  # the last ones include words of letters with several closing tokens
+        ids, ends = tokenizer.encode_all(pa.array([" ".join(part), None, *part]), 1)
+        assert [ids[a:b].tolist() for a, b in zip([0, *ends], ends)] == [whole(t) for t in [" ".join(part), None, *part]]
+        assert len(lines) < 12
+
+
 def test_files_give_back_every_document_in_order(spark, tmp_path):
     rows = [(1000 - i if i % 7 else None, TEXTS[i % len(TEXTS)], 5) for i in range(60)] + [(3, "same", 5)] * 5
     docs = spark.createDataFrame(rows, "doc_id long, text string, start int").repartition(5)
