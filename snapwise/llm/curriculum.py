@@ -2,9 +2,10 @@
 
 Every source has a weight schedule over training time 0 to 1. Its integral is
 the source's demand in words; a source in short supply repeats, up to a stated
-number of times, and what it cannot deliver is shared among the others. Within
-a source, documents lie end to end in a pseudo-random order. The demand curve is
-inverted at each document's place to give its training position, and a range
+number of times, and what it cannot deliver is shared among the others. A
+pseudo-random order decides which documents a source gives. They lie end to end
+from easy to hard reading, once for each pass over the source. The demand curve
+is inverted at each document's place to give its training position, and a range
 sort by position writes the mix in the order it is trained on.
 
 All work is DataFrame expressions. A source is cut into slots by hash, so its
@@ -33,6 +34,15 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text.cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def reading_grade(text: Column, words: Column) -> Column:
+    """School grade that a text of so many words asks of its reader: the automated
+    readability index, from the lengths of words and sentences. 0 without words."""
+    letters = F.length(text.cast("string")) - words + 1
+    sentences = F.greatest(F.regexp_count(text.cast("string"), F.lit("[.!?]+")), F.lit(1))
+    grade = 4.71 * F.try_divide(letters, words) + 0.5 * words / sentences - 21.43
+    return F.coalesce(F.round(grade), F.lit(0)).cast("long")
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: float) -> DataFrame:
     """``sizes(source, source_size)`` with each source's ``rank`` and ``target``.
 
@@ -81,7 +91,9 @@ def plan_mix(
     ``positions``, the training time of every copy. A source's weight runs
     linearly from ``1 - slope`` to ``1 + slope`` times its mean. A document is
     taken whole each time its middle lies within the target, so a source ends
-    within half a document of it. NULL texts have size 0 and are never taken;
+    within half a document of it. Every pass over a source runs from low to high
+    :func:`reading_grade`; a last, partial pass takes an even sample of the source
+    and is spread over the same order. NULL texts have size 0 and are never taken;
     repeated rows count each; a NULL source is a source; column names of
     ``docs`` that clash with the added ones are replaced.
     """
@@ -91,9 +103,10 @@ def plan_mix(
     order = F.xxhash64(F.lit(seed), F.col("doc_id"), F.coalesce(F.col("text"), F.lit("")))
     # A key that is never NULL, so that the window and the join share one shuffle.
     key = F.when(F.col("source").isNull(), "").otherwise(F.concat(F.lit("="), "source"))
-    rows = docs.withColumns({"size": word_count(F.col("text")), "_order": order, "_key": key})
+    words = word_count(F.col("text"))
+    rows = docs.withColumns({"size": words, "_grade": reading_grade(F.col("text"), words), "_order": order, "_key": key})
     sizes = materialize(
-        rows.groupBy("_key", "source", F.shiftright("_order", 48).alias("_fine")).agg(
+        rows.groupBy("_key", "source", "_grade", F.shiftright("_order", 48).alias("_fine")).agg(
             F.sum("size").alias("words"), F.count(F.lit(1)).alias("rows")
         ),
         "mix-sizes",
@@ -102,18 +115,25 @@ def plan_mix(
     bits = min(16, max(1, (total // SLOT_ROWS).bit_length()))
     per_source = sizes.groupBy("_key", "source").agg(F.sum("words").alias("source_size"))
     targets = source_targets(per_source, weights, max_repeats)
-    earlier = Window.partitionBy("_key").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    # Words of the source that come before a slot, and before a grade's part of a slot when read by grade.
+    earlier = Window.partitionBy("_key").orderBy("_slot").rangeBetween(Window.unboundedPreceding, -1)
+    easier = Window.partitionBy("_key").orderBy("_grade", "_slot").rowsBetween(Window.unboundedPreceding, -1)
     slots = (
-        sizes.groupBy("_key", F.shiftright("_fine", 16 - bits).alias("_slot"))
+        sizes.groupBy("_key", F.shiftright("_fine", 16 - bits).alias("_slot"), "_grade")
         .agg(F.sum("words").alias("words"))
         .withColumn("_base", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
+        .withColumn("_easier", F.coalesce(F.sum("words").over(easier), F.lit(0)))
+        .groupBy("_key", "_slot", "_base")
+        .agg(F.map_from_entries(F.collect_list(F.struct("_grade", "_easier"))).alias("_easier"))
         .join(targets.drop("source"), "_key")
     )
-    slots = materialize(slots.select("_key", "_slot", "_base", "source_size", "rank", "target"), "mix-slots")
+    slots = materialize(slots.select("_key", "_slot", "_base", "_easier", "source_size", "rank", "target"), "mix-slots")
     within = Window.partitionBy("_key", "_slot").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    alike = Window.partitionBy("_key", "_slot", "_grade").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     placed = (
         rows.withColumn("_slot", F.shiftright("_order", 64 - bits))
         .withColumn("_within", F.coalesce(F.sum("size").over(within), F.lit(0)))
+        .withColumn("_alike", F.coalesce(F.sum("size").over(alike), F.lit(0)))
         .join(slots, ["_key", "_slot"])
     )
     middle = F.col("_base") + F.col("_within") + F.col("size") / 2
@@ -121,9 +141,11 @@ def plan_mix(
     copies = F.when(F.col("size") == 0, 0).otherwise(F.greatest(copies, F.lit(0)))
     slope = F.element_at(F.array(*[F.lit(float(s)) for s in slopes]), (F.col("rank") % len(slopes) + 1).cast("int"))
     placed = placed.withColumn("copies", copies.cast("int"))
+    passes = F.try_divide(F.col("target"), F.col("source_size"))
+    read = F.try_divide(F.col("_easier")[F.col("_grade")] + F.col("_alike") + F.col("size") / 2, F.col("source_size"))
     when = F.transform(
-        F.sequence(F.lit(1), F.col("copies")),
-        lambda k: training_position(F.try_divide(middle + (k - 1) * F.col("source_size"), F.col("target")), slope),
+        F.sequence(F.lit(0), F.col("copies") - 1),
+        lambda done: training_position(F.try_divide(done + read * F.least(passes - done, F.lit(1.0)), passes), slope),
     )
     nothing = F.array().cast("array<double>")
     placed = placed.withColumn("positions", F.when(F.col("copies") > 0, when).otherwise(nothing))

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from snapwise.llm.curriculum import mix_sources, plan_mix, source_targets, training_position, word_count
+from snapwise.llm.curriculum import mix_sources, plan_mix, reading_grade, source_targets, training_position, word_count
 
 
 def settled(sizes, weights, most):
@@ -51,6 +51,36 @@ def test_mix_meets_targets_and_repeats(spark):
     assert sorted(map(str, again)) == sorted(map(str, plan))
 
 
+def test_every_pass_runs_from_easy_to_hard(spark):
+    draw = random.Random(3)
+    kinds = ["go on. " * 6, "some plain words here. " * 3, "considerable organisational responsibilities " * 4]
+    rows = [(i, source, draw.choice(kinds)) for i, source in enumerate(["a"] * 40 + ["b"] * 300)]
+    plan = plan_mix(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert {r.copies for r in plan if r.source == "a"} == {3}
+    for source in "ab":
+        own = [r for r in plan if r.source == source]
+        passes = [sorted((r.positions[k], kinds.index(r.text)) for r in own if r.copies > k) for k in range(3)]
+        for read in passes:
+            assert [kind for _, kind in read] == sorted(kind for _, kind in read)
+        assert all(a[-1] < b[0] for a, b in zip(passes, passes[1:]) if b)
+
+
+def test_whole_source_keeps_to_its_schedule(spark):
+    docs = docs_of(spark).where("source = 'big' and doc_id is not null")
+    plan = sorted((r.positions[0], r.size) for r in plan_mix(docs).collect() if r.copies)
+    total, before = sum(size for _, size in plan), 0
+    for t, size in plan:  # the only source: weight 1.5 at first, 0.5 at last
+        assert 1.5 * t - 0.5 * t * t == pytest.approx((before + size / 2) / total)
+        before += size
+
+
+def test_reading_grade(spark):
+    texts = ["", None, " ", "go on. go on.", "considerable organisational responsibilities"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string").orderBy("i")
+    grades = [r[0] for r in rows.select(reading_grade(F.col("text"), word_count(F.col("text")))).collect()]
+    assert grades[:3] == [0, 0, 0] and grades[3] < 0 < grades[4]
+
+
 def test_mix_keeps_columns_and_copies(spark):
     docs = docs_of(spark)
     mixed = mix_sources(docs)
