@@ -5,9 +5,10 @@ nearest of a few pivots, the top level of the tree, and each cell is cut into
 blocks that hold a cover tree: nested levels of centres whose radii halve, each
 centre knowing how far its farthest descendant lies. Two trees are descended
 together; a pair of nodes is dropped as soon as the distance of their centres
-exceeds both covering radii plus the threshold. What remains is compared
-exactly, so no pair is lost. A pair of blocks returns link counts and a spanning
-forest, never pairs.
+exceeds both covering radii plus the threshold. What remains is compared by
+short vectors whose products are never below the cosines, and then exactly, so
+no pair is lost. A pair of blocks returns link counts and a spanning forest,
+never pairs.
 """
 
 from __future__ import annotations
@@ -26,10 +27,12 @@ from snapwise.llm.vectors import as_matrix
 from snapwise.operators.graph import edge_components
 from snapwise.sources.sinks import materialize
 
-BLOCK = 4_096
+BLOCK = 8_192
 MAX_PIVOTS = 256
-ROWS = 512
+ROWS = 128
 RADII = (1.0, 0.5, 0.25)
+SHORT = 24  # length of short vectors
+ROUNDING = 1e-5  # more than single precision can take from a product of short unit vectors
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -41,36 +44,49 @@ def build_tree(points: np.ndarray) -> list[dict[str, np.ndarray]]:
     """Levels from one root down to the points themselves.
 
     Each level has ``centre`` (row of ``points``), ``parent`` (node of the level
-    above) and ``reach`` (distance of the farthest descendant).
+    above) and ``reach`` (distance of the farthest descendant). A level whose
+    nodes would hold fewer than four points on average repeats the one above, as
+    do finer ones: comparing centres would cost about as much as comparing points.
     """
-    chosen = np.zeros(1, np.int64)
-    levels = [{"centre": chosen, "parent": np.zeros(1, np.int64)}]
-    home = np.zeros(len(points), np.int64)  # node of the last level that each point descends from
+    chosen = np.zeros(1, np.int32)
+    levels = [{"centre": chosen, "parent": np.zeros(1, np.int32)}]
+    home = np.zeros(len(points), np.int32)  # node of the last level that each point descends from
+    found = chosen, home
     for radius in RADII:
-        inside = np.full(len(points), -1, np.int64)
-        centres: list[int] = list(chosen)  # nested: a centre stays one further down
-        for start in range(0, len(points), ROWS):
-            rows = np.arange(start, min(start + ROWS, len(points)))
-            far = distances(points[rows], points[centres])
-            best, near = far.argmin(axis=1), far.min(axis=1)
-            for i in np.flatnonzero(near > radius):
-                if near[i] > radius:  # no centre added meanwhile covers it
-                    centres.append(int(rows[i]))
-                    new = distances(points[rows], points[rows[i] : rows[i] + 1])[:, 0]
-                    closer = new < near
-                    best[closer], near[closer] = len(centres) - 1, new[closer]
-            inside[rows] = best
-        chosen = np.array(centres, np.int64)
-        inside[chosen] = np.arange(len(chosen))
+        found = found and _cover(points, chosen, radius)
+        if not found:
+            levels.append({"centre": chosen, "parent": np.arange(len(chosen), dtype=np.int32)})
+            continue
         # A node hangs under its own centre's node; bounds are measured over the true descendants.
-        parent = home[chosen]
+        parent = home[found[0]]
+        chosen, home = found
         levels.append({"centre": chosen, "parent": parent})
-        home = inside
-    levels.append({"centre": np.arange(len(points)), "parent": home})
+    levels.append({"centre": np.arange(len(points), dtype=np.int32), "parent": home})
     _measure(points, levels)
     return levels
 
 
+def _cover(points: np.ndarray, chosen: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray] | None:
+    """Centres, ``chosen`` first, within ``radius`` of all points, and each point's centre; None if they are too many."""
+    inside = np.full(len(points), -1, np.int32)
+    centres: list[int] = list(chosen)  # nested: a centre stays one further down
+    for start in range(0, len(points), ROWS):
+        rows = np.arange(start, min(start + ROWS, len(points)))
+        far = distances(points[rows], points[centres])
+        best, near = far.argmin(axis=1), far.min(axis=1)
+        for i in np.flatnonzero(near > radius):
+            if near[i] > radius:  # no centre added meanwhile covers it
+                centres.append(int(rows[i]))
+                if len(centres) > len(points) / 4:
+                    return None
+                new = distances(points[rows], points[rows[i] : rows[i] + 1])[:, 0]
+                closer = new < near
+                best[closer], near[closer] = len(centres) - 1, new[closer]
+        inside[rows] = best
+    inside[centres] = np.arange(len(centres))
+    return np.array(centres, np.int32), inside
+
+
 def _measure(points: np.ndarray, levels: list[dict[str, np.ndarray]]) -> None:
     """Set ``reach`` to the exact distance of each node's farthest descendant."""
     node = np.arange(len(points))
@@ -82,28 +98,73 @@ def _measure(points: np.ndarray, levels: list[dict[str, np.ndarray]]) -> None:
         node = level["parent"][node]
 
 
+def shortened(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Short vectors for two sets of unit vectors; their products are at least the cosines, but for ``ROUNDING``.
+
+    They hold the parts along the directions in which the vectors vary most,
+    and the length of the rest: the product of two rests is at most that of
+    their lengths. The directions are fitted on up to 512 vectors; any would do.
+    """
+    some = np.concatenate([x[:: -(-len(x) // 256)] for x in (a, b)])
+    along = np.linalg.svd(some, full_matrices=False)[2][: SHORT - 1].T
+    parts = [x @ along for x in (a, b)]
+    rests = [np.sqrt(np.maximum(1 - (x * x).sum(axis=1), 0)) for x in parts]
+    return tuple(np.column_stack([x, rest]).astype(np.float32) for x, rest in zip(parts, rests))
+
+
 def close_pairs(a: np.ndarray, tree_a: list, b: np.ndarray, tree_b: list, threshold: float) -> np.ndarray:
     """Matrix of which points of two trees have a cosine of ``threshold`` or more."""
     limit = np.sqrt(2 - 2 * threshold) + 1e-7
     open_pairs = np.ones((1, 1), bool)
-    for depth, (level_a, level_b) in enumerate(zip(tree_a, tree_b)):
-        last = depth == len(tree_a) - 1
-        below = np.zeros((len(level_a["centre"]), len(level_b["centre"])), bool)
-        for start in range(0, len(below), ROWS):
+    for level_a, level_b in zip(tree_a[:-1], tree_b[:-1]):
+        bound = level_a["reach"][:, None] + level_b["reach"] + limit
+        near = distances(a[level_a["centre"]], b[level_b["centre"]]) <= bound
+        open_pairs = near & open_pairs[np.ix_(level_a["parent"], level_b["parent"])]
+    linked = np.zeros((len(a), len(b)), bool)
+    if not open_pairs.any():
+        return linked
+    short_a, short_b = shortened(a, b)
+    home_a, home_b = tree_a[-1]["parent"], tree_b[-1]["parent"]
+    order = np.argsort(home_a, kind="stable")  # points of a node share what is left to compare
+    space = np.empty(ROWS * len(b), np.float32)
+    for start in range(0, len(a), ROWS):
+        rows = order[start : start + ROWS]
+        columns = np.flatnonzero(open_pairs[np.unique(home_a[rows])].any(axis=0)[home_b])
+        if not len(columns):
+            continue
+        product = space[: len(rows) * len(columns)].reshape(len(rows), -1)
+        np.matmul(short_a[rows], (short_b if len(columns) == len(b) else short_b[columns]).T, out=product)
+        hit = product.max(axis=1) >= threshold - ROUNDING
+        if hit.any():
+            rows, columns = rows[hit], columns[(product[hit] >= threshold - ROUNDING).any(axis=0)]
+            linked[np.ix_(rows, columns)] = a[rows] @ b[columns].T >= threshold
+    return linked
+
+
+def smallest_across(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and each column, the smallest row reachable by links between rows and columns.
+
+    Every row and column has a link.
+    """
+    n = len(linked)
+    label = np.arange(n)
+    while True:
+        column = np.full(linked.shape[1], n)
+        for start in range(0, n, ROWS):
             rows = slice(start, start + ROWS)
-            allowed = open_pairs[level_a["parent"][rows]][:, level_b["parent"]]
-            columns = np.flatnonzero(allowed.any(axis=0))
-            if not len(columns):
-                continue
-            product = a[level_a["centre"][rows]] @ b[level_b["centre"][columns]].T
-            if last:
-                near = product >= threshold
-            else:
-                bound = level_a["reach"][rows, None] + level_b["reach"][columns] + limit
-                near = np.sqrt(np.maximum(2 - 2 * product, 0)) <= bound
-            below[rows, columns] = near & allowed[:, columns]
-        open_pairs = below
-    return open_pairs
+            np.minimum(column, np.where(linked[rows], label[rows, None], n).min(axis=0), out=column)
+        new = np.concatenate([np.where(linked[i : i + ROWS], column, n).min(axis=1) for i in range(0, n, ROWS)])
+        new = new[new]
+        if (new == label).all():
+            return label, column
+        label = new
+
+
+def unpacked(packed: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray, list]:
+    """Ids, unit vectors and tree of a stored block."""
+    ids, rows, tree = pickle.loads(packed.as_buffer())
+    rows = rows.astype(np.float64)
+    return ids, rows / np.linalg.norm(rows, axis=1, keepdims=True), tree
 
 
 def linked_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
@@ -142,9 +203,9 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "tree"):
-            points = as_matrix(group.column("vector"))
-            points /= np.linalg.norm(points, axis=1, keepdims=True)
-            packed = pickle.dumps((group.column("vec_id").to_numpy(), points, build_tree(points)))
+            rows = as_matrix(group.column("vector"))
+            tree = build_tree(rows / np.linalg.norm(rows, axis=1, keepdims=True))
+            packed = pickle.dumps((group.column("vec_id").to_numpy(), rows, tree))
             yield pa.RecordBatch.from_arrays(
                 [group.column("cell")[:1].combine_chunks(), group.column("tree")[:1].combine_chunks(), pa.array([packed], pa.binary())],
                 ["cell", "tree", "packed"],
@@ -159,25 +220,21 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "unit"):
-            sides = [pickle.loads(p) for p in group.column("packed").to_pylist()]
+            sides = [unpacked(p) for p in group.column("packed")]
             (ids_a, a, tree_a), (ids_b, b, tree_b) = sides[0], sides[-1]
             linked = close_pairs(a, tree_a, b, tree_b, threshold)
             if len(sides) == 1:
                 np.fill_diagonal(linked, False)
+            left, right = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+            if not len(left):
+                continue
+            linked, ids_a, ids_b = linked[np.ix_(left, right)], ids_a[left], ids_b[right]
+            if len(sides) == 1:
                 ids, links, label = ids_a, linked.sum(axis=1), smallest_reachable(linked)
             else:
                 ids, links = np.concatenate([ids_a, ids_b]), np.concatenate([linked.sum(axis=1), linked.sum(axis=0)])
-                some = np.flatnonzero(links)
-                if not len(some):
-                    continue
-                n = len(ids_a)
-                left, right = some[some < n], some[some >= n] - n
-                both = np.zeros((len(some), len(some)), bool)
-                both[: len(left), len(left) :] = linked[np.ix_(left, right)]
-                label = np.arange(len(ids))
-                label[some] = some[smallest_reachable(both | both.T)]
-            hit = links > 0
-            yield pa.RecordBatch.from_arrays([pa.array(c[hit]) for c in (ids, ids[label], links)], ["vec_id", "linked", "links"])
+                label = np.concatenate(smallest_across(linked))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids, ids_a[label], links)], ["vec_id", "linked", "links"])
 
     found = pairs.repartition("unit").sortWithinPartitions("unit").mapInArrow(traverse, "vec_id long, linked long, links long")
     found = materialize(found, "vector-links")

@@ -70,6 +70,33 @@ def test_tree_prunes_without_loss():
         assert set(above["centre"]) <= set(below["centre"])
 
 
+def test_levels_that_group_nothing_are_not_compared():
+    even = np.random.default_rng(5).normal(size=(1_000, 64))
+    even /= np.linalg.norm(even, axis=1, keepdims=True)
+    assert [len(level["centre"]) for level in build_tree(even)] == [1, 1, 1, 1, 1_000]
+    near = even[:10].repeat(100, axis=0) + 0.001 * even
+    near /= np.linalg.norm(near, axis=1, keepdims=True)
+    assert [len(level["centre"]) for level in build_tree(near)] == [1, 10, 10, 10, 1_000]
+
+
+@pytest.mark.parametrize("d", [3, 24, 200])
+def test_short_vectors_never_hide_a_link(d):
+    a, b = np.random.default_rng(d).normal(size=(2, 400, d)) * np.linspace(0.1, 2, d)
+    b[:200] = a[:200] + 0.2 * b[:200]
+    a, b = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (a, b))
+    short_a, short_b = cover_tree.shortened(a, b)
+    assert short_a.shape[1] <= cover_tree.SHORT
+    assert (short_a @ short_b.T >= a @ b.T - cover_tree.ROUNDING).all()
+
+
+def test_smallest_row_across_a_matrix():
+    linked = np.zeros((5, 5), bool)
+    for row, column in [(4, 0), (4, 1), (2, 1), (2, 2), (0, 2), (1, 3), (3, 4)]:
+        linked[row, column] = True
+    rows, columns = cover_tree.smallest_across(linked)
+    assert rows.tolist() == [0, 1, 0, 3, 0] and columns.tolist() == [0, 0, 0, 1, 3]
+
+
 @pytest.mark.parametrize("block", [16_384, 50])
 def test_neighbours_against_brute_force(vectors, monkeypatch, block):
     monkeypatch.setattr(rotated_codes, "VECTOR_BLOCK", block)
