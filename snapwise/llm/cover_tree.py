@@ -9,6 +9,10 @@ exceeds both covering radii plus the threshold. What remains is compared by
 short vectors whose products are never below the cosines, and then exactly, so
 no pair is lost. A pair of blocks returns link counts and a spanning forest,
 never pairs.
+
+Where vectors lie evenly in many dimensions no ball can be ruled out, and the
+work grows with the square of the table. Its disk does not: blocks meet in
+rounds, each of which ships a few copies of the table.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from snapwise.llm.groups import sorted_groups
 from snapwise.llm.ngram_join import smallest_reachable
 from snapwise.llm.vectors import as_matrix
 from snapwise.operators.graph import edge_components
-from snapwise.sources.sinks import materialize
+from snapwise.sources.sinks import materialize, materialize_parts
 
 BLOCK = 8_192
 MAX_PIVOTS = 256
@@ -33,6 +37,8 @@ ROWS = 128
 RADII = (1.0, 0.5, 0.25)
 SHORT = 24  # length of short vectors
 ROUNDING = 1e-5  # more than single precision can take from a product of short unit vectors
+COPIES = 2  # of every tree that a round ships on average,
+SHIPPED = 256  # unless these are fewer trees than this
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -204,8 +210,10 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "tree"):
             rows = as_matrix(group.column("vector"))
+            single = rows.astype(np.float32)
             tree = build_tree(rows / np.linalg.norm(rows, axis=1, keepdims=True))
-            packed = pickle.dumps((group.column("vec_id").to_numpy(), rows, tree))
+            # Half the size where single precision holds the same values.
+            packed = pickle.dumps((group.column("vec_id").to_numpy(), single if (single == rows).all() else rows, tree))
             yield pa.RecordBatch.from_arrays(
                 [group.column("cell")[:1].combine_chunks(), group.column("tree")[:1].combine_chunks(), pa.array([packed], pa.binary())],
                 ["cell", "tree", "packed"],
@@ -236,8 +244,14 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
                 label = np.concatenate(smallest_across(linked))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids, ids_a[label], links)], ["vec_id", "linked", "links"])
 
-    found = pairs.repartition("unit").sortWithinPartitions("unit").mapInArrow(traverse, "vec_id long, linked long, links long")
-    found = materialize(found, "vector-links")
+    # Each round takes a share of the pairs, and its shuffle files are freed before the next.
+    shipped = sum(blocks[c] * blocks[o] for c in cells for o in near[c])
+    rounds = -(-shipped // max(COPIES * sum(blocks.values()), SHIPPED))
+    shares = (pairs.where(F.pmod("unit", F.lit(rounds)) == i) for i in range(rounds))
+    found = materialize_parts(
+        (s.repartition("unit").sortWithinPartitions("unit").mapInArrow(traverse, "vec_id long, linked long, links long") for s in shares),
+        "vector-links",
+    )
     groups = edge_components(found.select(F.col("vec_id").alias("src"), F.col("linked").alias("dst")))
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     return counts.join(groups.withColumnRenamed("node", "vec_id"), "vec_id").select("vec_id", "n_links", F.col("component").alias("component_id"))

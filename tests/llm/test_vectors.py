@@ -70,6 +70,26 @@ def test_tree_prunes_without_loss():
         assert set(above["centre"]) <= set(below["centre"])
 
 
+def test_blocks_meet_in_rounds_that_ship_few_copies(vectors, monkeypatch):
+    monkeypatch.setattr(cover_tree, "BLOCK", 20)
+    monkeypatch.setattr(cover_tree, "SHIPPED", 1)
+    rounds = []
+
+    def counted(parts, purpose):
+        parts = list(parts)
+        rounds.append(len(parts))
+        return store(parts, purpose)
+
+    store = cover_tree.materialize_parts
+    monkeypatch.setattr(cover_tree, "materialize_parts", counted)
+    linked = cosine_matrix() >= 0.95
+    np.fill_diagonal(linked, False)
+    found = {r.vec_id: r.n_links for r in linked_vectors(vectors[0]).collect()}
+    assert found == {i: int(n) for i, n in enumerate(linked.sum(axis=1)) if n}
+    # At least 15 blocks of 20 vectors, each of which meets all: 15 copies of the table, 2 a round.
+    assert rounds[0] >= 7
+
+
 def test_levels_that_group_nothing_are_not_compared():
     even = np.random.default_rng(5).normal(size=(1_000, 64))
     even /= np.linalg.norm(even, axis=1, keepdims=True)
