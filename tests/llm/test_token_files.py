@@ -3,8 +3,9 @@ import os
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from snapwise.llm.token_files import BLOCK, WordIds, packed, read_token_ids, unpacked, word_ids, write_token_ids
 
@@ -38,6 +39,34 @@ def test_word_by_word_equals_whole_texts():
     assert [ids[a:b].tolist() for a, b in zip([0, *ends], ends)] == [whole(t) for t in TEXTS]
 
 
+@settings(deadline=None)  # the first example loads the vocabulary
+@given(st.lists(st.one_of(st.text("aZéÉİक़ßſµªsStTreΣσѢ字ǅ½1٣'.,=_)<|>\u0301\u0338\u00a0 \n"), st.sampled_from(["<|endoftext|>", "It'S", "'re.'"]))))
+def test_any_mix_of_letters_and_marks_equals_whole_texts(parts):
+    ids, ends = word_ids(PATH).encode_all(pa.array(["".join(parts), " ".join(parts)]), 1)
+    assert ids.tolist() == whole("".join(parts)) + whole(" ".join(parts))
+
+
+def test_case_and_closing_marks_share_a_word():
+    tokenizer, text = WordIds(PATH), "apple Apple, APPLE... apple?) été! ÉTÉ; \tapple's."
+    assert tokenizer.encode_all(pa.array([text]), 1)[0].tolist() == whole(text)
+    assert set(tokenizer.known) == {"apple", "été", "apple's", ",", "...", "?)", "!", ";", "."}
+
+
+def test_marks_behind_every_letter():
+    texts = [f"{chr(i)}." for i in range(0x110000) if chr(i).isalpha()]
+    expected = word_ids(PATH).tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    ids, ends = WordIds(PATH).encode_all(pa.array(texts), 1)
+    assert ids.tolist() == [i for e in expected for i in [*e.ids, 1]]
+
+
+def test_other_vocabularies_keep_case_and_marks(tmp_path):
+    own = Tokenizer(models.WordLevel({"?": 0, "apple": 1, "Apple": 2, "apple,": 3, ",": 4}, unk_token="?"))
+    own.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    own.save(str(tmp_path / "own.json"))
+    ids, _ = WordIds(str(tmp_path / "own.json")).encode_all(pa.array(["apple, Apple apple", "APPLE ,"]), 9)
+    assert ids.tolist() == [3, 2, 1, 9, 0, 4, 9]
+
+
 def test_new_words_are_tokenised_many_at_a_time(monkeypatch):
     words = [f"{a}{b}{c}" for a in "bdfgklm" for b in "aeiou" for c in ("x", "ß", "ση")] + ["İstanbul", "it's", "v2", "ﬁne"]
     tokenizer, lines = WordIds(PATH), []
